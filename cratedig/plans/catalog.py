@@ -44,6 +44,13 @@ class Catalog:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Catalog":
         return cls.from_raw(tables.responses(spark, folder))
 
+    @classmethod
+    def from_current(cls, current: DataFrame) -> "Catalog":
+        """From a table of current documents alone (enough for the enrichment chain)."""
+        cat = cls(current.limit(0))
+        cat.current = current
+        return cat
+
     @classmethod
     def from_landed(cls, landed: DataFrame) -> "Catalog":
         """From the landing table, already free of copies and labelled."""
