@@ -41,7 +41,7 @@ def response_outcomes(labelled: DataFrame) -> DataFrame:
                            "attempts", "outcome")
 
 
-def current_documents(rows: DataFrame) -> DataFrame:
+def current_documents(rows: DataFrame, with_versions: bool = True) -> DataFrame:
     """Each resource's current document: its latest ok response.
 
     Latest is by ``requested_at``, ties to the greater ``response_id``.
@@ -51,22 +51,26 @@ def current_documents(rows: DataFrame) -> DataFrame:
     rows to one row per task before the shuffle.  ``versions`` counts distinct
     ok response ids in a second, body-free aggregation; both results are
     hash-partitioned on the resource key, so joining them adds no exchange.
-    Failed responses never replace a good one because only ok rows take part.
+    Consumers that only need the document pass ``with_versions=False`` and
+    skip that aggregation.  Failed responses never replace a good one
+    because only ok rows take part.
     """
     ok = rows.filter((F.col("outcome") == oc.OK) & F.col("resource_id").isNotNull())
     keys = ["endpoint", "resource_id"]
     latest = ok.groupBy(*keys).agg(
         F.max(F.struct("requested_at", "response_id", "crawl_id", "body")).alias("cur"))
-    versions = (ok.select(*keys, "response_id").distinct()
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")))
-    return latest.join(versions, keys).select(
+    columns = [
         "endpoint", "resource_id",
         F.col("cur.response_id").alias("response_id"),
         F.col("cur.crawl_id").alias("crawl_id"),
         F.col("cur.requested_at").alias("requested_at"),
         F.col("cur.body").alias("body"),
-        "versions",
-    )
+    ]
+    if not with_versions:
+        return latest.select(*columns)
+    versions = (ok.select(*keys, "response_id").distinct()
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")))
+    return latest.join(versions, keys).select(*columns, "versions")
 
 
 def documents_of(current: DataFrame, endpoint: str) -> DataFrame:

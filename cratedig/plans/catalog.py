@@ -49,6 +49,7 @@ class Catalog:
         """From a table of current documents alone (enough for the enrichment chain)."""
         cat = cls(current.limit(0))
         cat.current = current
+        cat.documents = current
         return cat
 
     @classmethod
@@ -62,19 +63,25 @@ class Catalog:
 
     @cached_property
     def current(self) -> DataFrame:
+        """Current documents with their version counts."""
         return responses.current_documents(self.rows)
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        """Current documents without version counts: what the catalog chain reads."""
+        return responses.current_documents(self.rows, with_versions=False)
+
     @cached_property
     def album_docs(self) -> DataFrame:
-        return documents.album_documents(self.current)
+        return documents.album_documents(self.documents)
 
     @cached_property
     def track_docs(self) -> DataFrame:
-        return documents.track_documents(self.current)
+        return documents.track_documents(self.documents)
 
     @cached_property
     def pages(self) -> DataFrame:
-        return playlists.playlist_pages(self.current)
+        return playlists.playlist_pages(self.documents)
 
     @cached_property
     def checks(self) -> DataFrame:
@@ -102,7 +109,7 @@ class Catalog:
 
     @cached_property
     def album_tracks(self) -> DataFrame:
-        return albums.album_tracks(self.current)
+        return albums.album_tracks(self.documents)
 
     @cached_property
     def expanded(self) -> DataFrame:
@@ -131,4 +138,4 @@ class Catalog:
 
     @cached_property
     def dead_letters(self) -> DataFrame:
-        return responses.dead_letters(self.labelled, self.current)
+        return responses.dead_letters(self.labelled, self.documents)

@@ -39,7 +39,9 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "resp
     if _exists(path):
         present = spark.read.schema(rows.schema).parquet(path).select(key, *partition_by)
         rows = rows.join(present, [key, *partition_by], "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    # Rebalance lets AQE size the write tasks per partition folder: no folder
+    # full of tiny files, and a hot landing day is split over several tasks.
+    rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def landed_rows(raw: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def refetch_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_documents(spark: SparkSession, folder: str) -> DataFrame:
     cat = _catalog(spark, folder)
-    return responses.stale_documents(cat.current, cat.labelled)
+    return responses.stale_documents(cat.documents, cat.labelled)
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,23 +190,23 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artist_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return artists.artist_credit_counts(_catalog(spark, folder).current)
+    return artists.artist_credit_counts(_catalog(spark, folder).documents)
 
 
 def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return artists.artist_name_variants(_catalog(spark, folder).current)
+    return artists.artist_name_variants(_catalog(spark, folder).documents)
 
 
 def duplicate_track_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return artists.duplicate_track_candidates(_catalog(spark, folder).current)
+    return artists.duplicate_track_candidates(_catalog(spark, folder).documents)
 
 
 def artist_collaboration_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return artists.artist_collaboration_pairs(_catalog(spark, folder).current)
+    return artists.artist_collaboration_pairs(_catalog(spark, folder).documents)
 
 
 def artist_components(spark: SparkSession, folder: str) -> DataFrame:
-    return artists.artist_components(_catalog(spark, folder).current)
+    return artists.artist_components(_catalog(spark, folder).documents)
 
 
 def album_popularity_changes(spark: SparkSession, folder: str) -> DataFrame:
