@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.operators import crawl
+from cratedig.operators import albums, crawl
 from cratedig.plans.catalog import Catalog
 from cratedig.sources import storage, tables
 
@@ -76,21 +76,24 @@ def enrich(spark: SparkSession, raw_responses: DataFrame, submissions: DataFrame
     validation = crawl.submission_validation(submissions)
     wanted = crawl.submitted_playlists(validation)
     cat = Catalog.from_raw(raw_responses)
+    # Current documents feed every output: materialise them once in the shared
+    # checkpoint folder instead of re-reading and re-aggregating all bodies
+    # for each table written below.
+    storage.checkpoint_root(spark)
+    cat.documents = cat.documents.checkpoint()
     cat.pages = cat.pages.join(wanted, "playlist_id", "left_semi")
 
     verdicts = (wanted.join(cat.checks, "playlist_id", "left")
                 .select("playlist_id", F.coalesce("verdict", F.lit("fetch_failed")).alias("verdict"),
                         "entries", "usable"))
-    outputs = {
-        "verdicts": verdicts,
-        "dead_letters": cat.dead_letters,
-        "track_details": cat.details,
-        "track_features": cat.features,
-    }
-    for name, frame in outputs.items():
-        frame.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    details = spark.read.parquet(os.path.join(out_dir, "track_details"))
-    features = spark.read.parquet(os.path.join(out_dir, "track_features"))
+    path = {name: os.path.join(out_dir, name)
+            for name in ("verdicts", "dead_letters", "track_details", "track_features")}
+    verdicts.write.mode("overwrite").parquet(path["verdicts"])
+    cat.dead_letters.write.mode("overwrite").parquet(path["dead_letters"])
+    cat.details.write.mode("overwrite").parquet(path["track_details"])
+    details = spark.read.parquet(path["track_details"])
+    albums.track_features(details).write.mode("overwrite").parquet(path["track_features"])
+    features = spark.read.parquet(path["track_features"])
     publish_views(details, features)
     return features
 
