@@ -31,3 +31,38 @@ def test_dead_letters_are_failures_only(spark, data_root):
     assert dead.filter(F.col("outcome") == "ok").filter(F.col("resource_id").isNotNull()).count() == 0
     missing = dead.filter(F.col("outcome") == "missing")
     assert missing.filter(F.col("response_id").isNotNull() | (F.col("failures") != 0)).count() == 0
+
+
+def _same(a, b):
+    assert sorted(a.collect()) == sorted(b.select(*a.columns).collect())
+
+
+def test_merged_tables_equal_batch_documents(spark, data_root):
+    from cratedig.plans import upserts
+    from cratedig.plans.catalog import Catalog
+
+    folder = os.path.join(data_root, "sf0.01")
+    cat = Catalog.from_folder(spark, folder)
+    meta = cat.current.filter(F.col("endpoint") == "albums").select(
+        "resource_id", F.col("response_id").alias("version_response_id"),
+        F.col("requested_at").alias("version_requested_at"), "versions")
+    _same(upserts.album_catalog_upsert(spark, folder), cat.album_docs.join(meta, "resource_id"))
+    snaps = upserts.playlist_snapshot_upsert(spark, folder)
+    entries = cat.entries.select("playlist_id", "position", F.col("response_id").alias("snapshot_response_id"),
+                                 F.col("requested_at").alias("snapshot_requested_at"))
+    _same(snaps, cat.playlist_tracks.join(entries, ["playlist_id", "position"]))
+
+
+def test_incremental_and_streams_equal_batch_runs(spark, data_root):
+    from cratedig.plans import incremental, landing
+    from cratedig.plans.catalog import Catalog
+    from cratedig.streaming import landing as streams
+
+    folder = os.path.join(data_root, "sf0.01")
+    cat = Catalog.from_folder(spark, folder)
+    _same(incremental.incremental_track_details(spark, folder), cat.details)
+    _same(streams.response_stream_landing(spark, folder), landing.response_landing(spark, folder))
+    counts = cat.outcomes.groupBy("endpoint", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+    _same(streams.outcome_counts_stream(spark, folder), counts)
+    failed = cat.labelled.filter(F.col("outcome") != "ok")
+    _same(streams.dead_letter_stream(spark, folder), failed)
