@@ -157,3 +157,23 @@ def album_name_collisions(album_docs: DataFrame) -> DataFrame:
              .select("album_name", "album_id").distinct())
     return (pairs.groupBy("album_name").agg(F.count(F.lit(1)).alias("albums"))
             .filter(F.col("albums") >= 2))
+
+
+def playlist_album_coverage(expanded: DataFrame, playlist_tracks: DataFrame) -> DataFrame:
+    """Per playlist and album it touches: listed tracks, how many the playlist holds, and the share.
+
+    Shows how much the album expansion adds to each playlist: an album at
+    coverage 1.0 is on the playlist whole, one at 0.1 contributes mostly
+    tracks the playlist never listed.  Counts are over distinct non-NULL
+    track ids; both inputs are reduced to distinct keys before the join.
+    """
+    listed = (expanded.filter(F.col("track_id").isNotNull())
+              .select("playlist_id", "album_id", "album_name", "track_id").distinct())
+    held = (playlist_tracks.filter(F.col("track_id").isNotNull())
+            .select("playlist_id", "track_id", F.lit(True).alias("held")).distinct())
+    per_album = (listed.join(held, ["playlist_id", "track_id"], "left")
+                 .groupBy("playlist_id", "album_id", "album_name")
+                 .agg(F.count(F.lit(1)).alias("listed_tracks"),
+                      F.count("held").alias("on_playlist")))
+    return per_album.withColumn(
+        "coverage", (F.col("on_playlist") / F.col("listed_tracks")).cast("double"))

@@ -235,3 +235,8 @@ def heavy_hitter_albums(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_quantiles_by_album_type(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.popularity_quantiles_by_album_type(_catalog(spark, folder).album_docs)
+
+
+def playlist_album_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    cat = _catalog(spark, folder)
+    return albums.playlist_album_coverage(cat.expanded, cat.playlist_tracks)

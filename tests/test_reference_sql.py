@@ -68,6 +68,7 @@ JOBS = {
     "playlist_membership_changes": reports.playlist_membership_changes,
     "response_landing": landing.response_landing,
     "playlist_jaccard_pairs": reports.playlist_jaccard_pairs,
+    "playlist_album_coverage": reports.playlist_album_coverage,
 }
 
 TABLES = ["catalog_responses", "fetch_attempts", "playlist_submissions", "crawl_runs"]
