@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cratedig.operators import albums, crawl
 from cratedig.plans.catalog import Catalog
 from cratedig.sources import storage, tables
+from cratedig.sources.storage import VersionedTable
 
 STAGES = ("tracks", "albums", "album_tracks", "details")
 
@@ -68,7 +69,8 @@ def enrich(spark: SparkSession, raw_responses: DataFrame, submissions: DataFrame
            out_dir: str) -> DataFrame:
     """Enrich every validly submitted playlist and write the job's tables.
 
-    Writes, each replaced on a re-run: ``verdicts`` (one per submitted
+    Writes a new version of each table on every run, so a re-run replaces
+    what readers see and never adds rows twice: ``verdicts`` (one per submitted
     playlist, ``fetch_failed`` when never answered usably), ``dead_letters``,
     ``track_details`` and ``track_features``.  Publishes the two views over the
     written tables and returns the features table.
@@ -86,14 +88,13 @@ def enrich(spark: SparkSession, raw_responses: DataFrame, submissions: DataFrame
     verdicts = (wanted.join(cat.checks, "playlist_id", "left")
                 .select("playlist_id", F.coalesce("verdict", F.lit("fetch_failed")).alias("verdict"),
                         "entries", "usable"))
-    path = {name: os.path.join(out_dir, name)
-            for name in ("verdicts", "dead_letters", "track_details", "track_features")}
-    verdicts.write.mode("overwrite").parquet(path["verdicts"])
-    cat.dead_letters.write.mode("overwrite").parquet(path["dead_letters"])
-    cat.details.write.mode("overwrite").parquet(path["track_details"])
-    details = spark.read.parquet(path["track_details"])
-    albums.track_features(details).write.mode("overwrite").parquet(path["track_features"])
-    features = spark.read.parquet(path["track_features"])
+    tables_out = {name: VersionedTable(spark, os.path.join(out_dir, name))
+                  for name in ("verdicts", "dead_letters", "track_details", "track_features")}
+    tables_out["verdicts"].write(verdicts)
+    tables_out["dead_letters"].write(cat.dead_letters)
+    details = tables_out["track_details"].read(tables_out["track_details"].write(cat.details))
+    features_table = tables_out["track_features"]
+    features = features_table.read(features_table.write(albums.track_features(details)))
     publish_views(details, features)
     return features
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from cratedig.operators import responses
 from cratedig.plans.catalog import Catalog
-from cratedig.plans.upserts import VersionedTable, _fresh_folder, _newest
+from cratedig.plans.upserts import _fresh_folder, _newest
+from cratedig.sources.storage import VersionedTable
 from cratedig.sources import tables
 
 CURRENT_COLUMNS = ["endpoint", "resource_id", "response_id", "crawl_id", "requested_at", "body"]
@@ -32,20 +33,32 @@ class IncrementalTrackDetails:
         self.path = path
         self.current = VersionedTable(spark, os.path.join(path, "current"))
         self.details = VersionedTable(spark, os.path.join(path, "track_details"))
-        self.marker = os.path.join(path, "progress.json")
+
+    def _markers(self) -> list[str]:
+        if not os.path.isdir(self.path):
+            return []
+        return sorted(n for n in os.listdir(self.path)
+                      if n.startswith("progress-") and n.endswith(".json"))
 
     def progress(self) -> dict:
-        """The durable progress marker: last cut-off processed and its table version."""
-        if not os.path.exists(self.marker):
+        """The durable progress marker: last cut-off processed and its table version.
+
+        Markers are numbered files written once each; the newest complete one
+        wins, so moving the marker never overwrites or deletes anything.
+        """
+        markers = self._markers()
+        if not markers:
             return {"landed_through": None, "version": 0}
-        with open(self.marker) as fh:
+        with open(os.path.join(self.path, markers[-1])) as fh:
             return json.load(fh)
 
     def _save_progress(self, cutoff: dt.datetime, version: int) -> None:
-        tmp = self.marker + ".tmp"
-        with open(tmp, "w") as fh:
+        number = len(self._markers()) + 1
+        final = os.path.join(self.path, f"progress-{number:08d}.json")
+        tmp = final + ".partial"
+        with open(tmp, "x") as fh:
             json.dump({"landed_through": cutoff.isoformat(), "version": version}, fh)
-        os.replace(tmp, self.marker)
+        os.rename(tmp, final)
 
     def run(self, raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
         """Process records landed after the marker and at or before ``cutoff``."""
@@ -55,14 +68,13 @@ class IncrementalTrackDetails:
             window = window & (F.col("landed_at") > F.lit(dt.datetime.fromisoformat(since)))
         fresh = (responses.current_documents(responses.with_outcome(raw.filter(window)))
                  .select(*CURRENT_COLUMNS))
-        version = self.current.latest() + 1
         old = self.current.read()
         merged = fresh if old is None else old.select(*CURRENT_COLUMNS).unionByName(fresh)
-        self.current.write(_newest(merged, ["endpoint", "resource_id"], ["requested_at", "response_id"]),
-                           version)
+        version = self.current.write(
+            _newest(merged, ["endpoint", "resource_id"], ["requested_at", "response_id"]))
         cat = Catalog.from_current(self.current.read(version))
-        self.details.write(cat.details, version)
-        self._save_progress(cutoff, version)
+        details_version = self.details.write(cat.details)
+        self._save_progress(cutoff, details_version)
         return self.table()
 
     def table(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.operators import responses
 from cratedig.sources import storage, tables
+from cratedig.sources.storage import VersionedTable
 
 PARTITIONS = ["endpoint", "landed_date"]
 
@@ -61,17 +62,12 @@ def response_landing(spark: SparkSession, folder: str) -> DataFrame:
     return land(spark, tables.responses(spark, folder), path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def written(spark: SparkSession, df: DataFrame, job: str, folder: str) -> DataFrame:
-    """Write ``df`` as the output table of ``job`` over ``folder``; return the table."""
-    path = storage.job_folder(spark, job, folder)
-    write_table(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    """Write ``df`` as the next version of ``job``'s output over ``folder``; return it.
 
+    The output folder is fixed by the job and its input, and each run adds a
+    version, so a re-run replaces what readers see without deleting files.
+    """
+    table = VersionedTable(spark, storage.job_folder(spark, job, folder))
+    version = table.write(df)
+    return table.read(version).select(*df.columns)

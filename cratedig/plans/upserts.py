@@ -1,10 +1,9 @@
 """Tables kept current by merging batches of landed responses.
 
-Each table is a sequence of immutable versions ``v00000001``, ``v00000002``
-... in its folder; a version counts once Spark's commit wrote its
-``_SUCCESS`` marker, so a merge that dies midway leaves the previous version
-in force.  A merge reads the latest version, combines it with the batch and
-writes the next one.  Merges are order-free and idempotent: the newest
+Each table is a sequence of immutable versions (see
+:class:`cratedig.sources.storage.VersionedTable`); a merge that dies midway
+leaves the previous version in force.  A merge reads the latest version,
+combines it with the batch and writes the next one.  Merges are order-free and idempotent: the newest
 version of a resource wins by (requested_at, response_id), the set of seen
 response ids is a set union, and failed responses never take part.
 """
@@ -12,7 +11,6 @@ response ids is a set union, and failed responses never take part.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,40 +19,7 @@ from pyspark.sql import functions as F
 from cratedig.functions import outcomes as oc
 from cratedig.operators import documents, playlists, responses
 from cratedig.sources import storage, tables
-
-_VERSION = re.compile(r"^v(\d{8})$")
-
-
-class VersionedTable:
-    """A folder of committed table versions; the highest committed one is current."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def versions(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        found = []
-        for name in os.listdir(self.path):
-            m = _VERSION.match(name)
-            if m and os.path.exists(os.path.join(self.path, name, "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def latest(self) -> int:
-        v = self.versions()
-        return v[-1] if v else 0
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest() if version is None else version
-        if version == 0:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v{version:08d}"))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{version:08d}"))
-
+from cratedig.sources.storage import VersionedTable
 
 def _newest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order`` (partial aggregation, skew-safe)."""
@@ -93,18 +58,16 @@ class DocumentCatalog:
         """Merge one batch of raw landed records."""
         rows = responses.with_outcome(batch.filter(F.col("endpoint") == self.endpoint))
         ok = rows.filter((F.col("outcome") == oc.OK) & F.col("resource_id").isNotNull())
-        version = max(self.docs.latest(), self.seen.latest()) + 1
         seen = ok.select("resource_id", "response_id")
         old_seen = self.seen.read()
         if old_seen is not None:
             seen = old_seen.unionByName(seen)
-        self.seen.write(seen.distinct(), version)
+        self.seen.write(seen.distinct())
         fresh = self._parse(responses.current_documents(rows))
         old = self.docs.read()
         if old is not None:
             fresh = old.select(*fresh.columns).unionByName(fresh)
-        self.docs.write(_newest(fresh, ["resource_id"], ["version_requested_at", "version_response_id"]),
-                        version)
+        self.docs.write(_newest(fresh, ["resource_id"], ["version_requested_at", "version_response_id"]))
 
     def table(self) -> DataFrame:
         docs = self.docs.read()
@@ -151,16 +114,15 @@ class PlaylistSnapshots:
             ["playlist_id", "position"]).select(
             "playlist_id", "position", "track_id", "album_id", "snapshot_response_id",
             "snapshot_requested_at")
-        version = max(self.heads.latest(), self.members.latest()) + 1
         old_heads, old_members = self.heads.read(), self.members.read()
         if old_heads is not None:
             heads = old_heads.unionByName(heads)
             members = old_members.unionByName(members)
         newest = _newest(heads, ["playlist_id"], ["snapshot_requested_at", "snapshot_response_id"])
         keep = newest.filter(F.col("verdict") == "ok").select("playlist_id", "snapshot_response_id")
-        self.heads.write(newest, version)
+        self.heads.write(newest)
         self.members.write(members.join(keep, ["playlist_id", "snapshot_response_id"], "left_semi")
-                           .dropDuplicates(["playlist_id", "position", "snapshot_response_id"]), version)
+                           .dropDuplicates(["playlist_id", "position", "snapshot_response_id"]))
 
     def table(self) -> DataFrame:
         return self.members.read().select(*SNAPSHOT_COLUMNS)

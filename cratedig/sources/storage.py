@@ -58,3 +58,49 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(table_root(spark), job, tag)
+
+
+class VersionedTable:
+    """A table kept as numbered, immutable versions ``v00000001``, ``v00000002`` ...
+
+    Writing never deletes: each write goes to a fresh version folder, and a
+    version counts once Spark's commit wrote its ``_SUCCESS`` marker, so a
+    write that dies midway leaves the previous version in force.  Readers
+    take the newest committed version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _numbers(self, committed: bool) -> list[int]:
+        if not os.path.isdir(self.path):
+            return []
+        found = []
+        for name in os.listdir(self.path):
+            if len(name) == 9 and name[0] == "v" and name[1:].isdigit():
+                done = os.path.exists(os.path.join(self.path, name, "_SUCCESS"))
+                if done or not committed:
+                    found.append(int(name[1:]))
+        return sorted(found)
+
+    def latest(self) -> int:
+        """Newest committed version, 0 when there is none."""
+        numbers = self._numbers(committed=True)
+        return numbers[-1] if numbers else 0
+
+    def read(self, version: int | None = None):
+        version = self.latest() if version is None else version
+        if version == 0:
+            return None
+        return self.spark.read.parquet(os.path.join(self.path, f"v{version:08d}"))
+
+    def write(self, df, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as a new version; returns its number."""
+        numbers = self._numbers(committed=False)
+        version = (numbers[-1] if numbers else 0) + 1
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(os.path.join(self.path, f"v{version:08d}"))
+        return version

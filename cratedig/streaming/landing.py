@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cratedig.functions import outcomes as oc
 from cratedig.plans.landing import append_new, landed_rows, read_landed
 from cratedig.sources import storage, tables
+from cratedig.sources.storage import VersionedTable
 
 QUARANTINE_COLUMNS = ["response_id", "crawl_id", "endpoint", "resource_id", "outcome", "status",
                       "error", "body"]
@@ -66,7 +67,7 @@ def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str,
     Copies carry the landing time of their original, so de-duplication state
     is kept only ``copy_delay`` behind the newest landing time seen; the count
     state holds one row per (endpoint, outcome).  Each batch rewrites the
-    small result table with the complete counts.
+    small result table with the complete counts as a new version.
     """
     counts = (stream.withColumn("outcome", oc.outcome(F.col("status"), F.col("body")))
               .withWatermark("landed_at", copy_delay)
@@ -74,8 +75,10 @@ def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str,
               .groupBy("endpoint", "outcome")
               .agg(F.count(F.lit(1)).alias("responses")))
 
+    versions = VersionedTable(stream.sparkSession, table)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        versions.write(batch)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -125,7 +128,7 @@ def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "outcome_counts_stream", folder)
     stream_outcome_counts(_folder_stream(spark, folder), table, checkpoint)
-    return spark.read.parquet(table).select("endpoint", "outcome", "responses")
+    return VersionedTable(spark, table).read().select("endpoint", "outcome", "responses")
 
 
 def hourly_outcomes_watermarked(spark: SparkSession, folder: str) -> DataFrame:

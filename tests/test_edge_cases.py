@@ -10,6 +10,7 @@ from cratedig.functions.text import normalise_name
 from cratedig.operators import crawl, documents, playlists
 from cratedig.plans.catalog import Catalog
 
+# Made-up status and body pairs, including deliberately broken JSON.
 OUTCOME_CASES = [
     (None, '{"a":1}', "io_error"),
     (429, '{"a":1}', "rate_limited"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cratedig.operators import crawl
 from cratedig.plans import enrichment, jobs, reports
 from cratedig.sources import tables
+from cratedig.sources.storage import VersionedTable
 
 
 def test_enrichment_covers_exactly_the_submitted_playlists(spark, data_root, scratch):
@@ -20,7 +21,7 @@ def test_enrichment_covers_exactly_the_submitted_playlists(spark, data_root, scr
     # A re-run replaces the tables (readers of the first run must re-read).
     again = enrichment.enrich(spark, tables.responses(spark, folder), tables.submissions(spark, folder), out)
     assert again.count() == len(rows)
-    verdicts = spark.read.parquet(os.path.join(out, "verdicts"))
+    verdicts = VersionedTable(spark, os.path.join(out, "verdicts")).read()
     assert verdicts.count() == wanted.count()
     assert spark.sql("SELECT count(*) FROM full_albums_with_tracks_features").collect()[0][0] == len(rows)
 

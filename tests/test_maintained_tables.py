@@ -9,6 +9,7 @@ from cratedig.plans.catalog import Catalog
 from cratedig.plans.incremental import IncrementalTrackDetails
 from cratedig.plans.landing import land
 from cratedig.plans.upserts import ALBUM_TABLE_COLUMNS, DocumentCatalog, PlaylistSnapshots
+from cratedig.sources.storage import VersionedTable
 from cratedig.streaming.landing import response_stream, stream_landing, stream_outcome_counts
 
 
@@ -108,5 +109,6 @@ def test_stream_landing_survives_restart(spark, scratch):
     assert sorted(r.response_id for r in landed.collect()) == sorted(ids)
     counts_table = os.path.join(scratch, "counts")
     stream_outcome_counts(response_stream(spark, flat), counts_table, os.path.join(scratch, "ck2"))
-    counts = {(r.endpoint, r.outcome): r.responses for r in spark.read.parquet(counts_table).collect()}
+    latest = VersionedTable(spark, counts_table).read()
+    counts = {(r.endpoint, r.outcome): r.responses for r in latest.collect()}
     assert sum(counts.values()) == len(ids)
