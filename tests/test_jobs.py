@@ -34,8 +34,12 @@ def test_dead_letters_are_failures_only(spark, data_root):
     assert missing.filter(F.col("response_id").isNotNull() | (F.col("failures") != 0)).count() == 0
 
 
+def _key(row):
+    return tuple((v is None, "" if v is None else str(v)) for v in row)
+
+
 def _same(a, b):
-    assert sorted(a.collect()) == sorted(b.select(*a.columns).collect())
+    assert sorted(a.collect(), key=_key) == sorted(b.select(*a.columns).collect(), key=_key)
 
 
 def test_merged_tables_equal_batch_documents(spark, data_root):
@@ -67,3 +71,16 @@ def test_incremental_and_streams_equal_batch_runs(spark, data_root):
     _same(streams.outcome_counts_stream(spark, folder), counts)
     failed = cat.labelled.filter(F.col("outcome") != "ok")
     _same(streams.dead_letter_stream(spark, folder), failed)
+
+
+def test_landed_table_gives_the_same_catalog(spark, data_root, scratch):
+    from cratedig.plans.catalog import Catalog
+    from cratedig.plans.landing import land
+
+    folder = os.path.join(data_root, "sf0.01")
+    landed = land(spark, tables.responses(spark, folder), os.path.join(scratch, "landed"))
+    from_raw = Catalog.from_folder(spark, folder)
+    from_landed = Catalog.from_landed(landed)
+    _same(from_landed.features, from_raw.features)
+    _same(from_landed.current, from_raw.current)
+    _same(from_landed.dead_letters, from_raw.dead_letters)
