@@ -11,25 +11,34 @@ from cratedig.functions.times import days
 from cratedig.operators.sequences import consecutive_pairs
 
 
-def ok_versions(labelled: DataFrame, endpoint: str) -> DataFrame:
-    """Distinct ok responses of one endpoint with their parsed document."""
-    return (labelled
-            .filter((F.col("endpoint") == endpoint) & (F.col("outcome") == oc.OK)
-                    & F.col("resource_id").isNotNull())
-            .select("resource_id", "response_id", "requested_at",
-                    F.explode(F.array(F.try_parse_json(F.col("body")))).alias("doc")))
+def ok_versions(rows: DataFrame, endpoint: str, fields) -> DataFrame:
+    """Distinct ok responses of one endpoint with the fields ``fields(doc)`` returns.
+
+    ``rows`` may hold redelivered copies.  Fields are read from the parsed
+    body on the map side and copies are dropped afterwards, so only the few
+    extracted values cross the de-duplication shuffle, never the bodies.
+    """
+    parsed = (rows
+              .filter((F.col("endpoint") == endpoint) & (F.col("outcome") == oc.OK)
+                      & F.col("resource_id").isNotNull())
+              .select("resource_id", "response_id", "requested_at",
+                      F.explode(F.array(F.try_parse_json(F.col("body")))).alias("doc")))
+    return (parsed.select("resource_id", "response_id", "requested_at", *fields(F.col("doc")))
+            .dropDuplicates(["response_id"]))
+
+
+def _popularity(doc):
+    return [typed(doc, "$.popularity", "bigint").alias("popularity")]
 
 
-def album_popularity_changes(labelled: DataFrame) -> DataFrame:
+def album_popularity_changes(rows: DataFrame) -> DataFrame:
     """Every change of an album's popularity between consecutive successful fetches.
 
     A change between NULL and a value counts; NULL to NULL does not.  Pairs
     come from :func:`consecutive_pairs`, so the chart-hit album, fetched once
     per playlist entry leading to it, is spread over many tasks.
     """
-    versions = ok_versions(labelled, "albums").select(
-        "resource_id", "requested_at", "response_id",
-        typed(F.col("doc"), "$.popularity", "bigint").alias("popularity"))
+    versions = ok_versions(rows, "albums", _popularity)
     pairs = consecutive_pairs(versions, "resource_id", ["requested_at", "response_id"], ["popularity"])
     return (pairs.filter(~F.col("prev_popularity").eqNullSafe(F.col("popularity")))
             .select("resource_id",
@@ -40,17 +49,14 @@ def album_popularity_changes(labelled: DataFrame) -> DataFrame:
                     F.col("popularity").alias("new_popularity")))
 
 
-def track_popularity_trend(labelled: DataFrame) -> DataFrame:
+def track_popularity_trend(rows: DataFrame) -> DataFrame:
     """Per track: fetches with a popularity, first and last value, and OLS slope per day.
 
     All parts are plain aggregates with a partial step, so a hot track
     reduces to one row per task before the shuffle.  ``regr_slope`` is NULL
     when every fetch has the same time.
     """
-    versions = (ok_versions(labelled, "tracks")
-                .select("resource_id", "requested_at", "response_id",
-                        typed(F.col("doc"), "$.popularity", "bigint").alias("popularity"))
-                .filter(F.col("popularity").isNotNull()))
+    versions = ok_versions(rows, "tracks", _popularity).filter(F.col("popularity").isNotNull())
     trend = versions.groupBy("resource_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("requested_at", "response_id", "popularity")).alias("first"),

@@ -180,9 +180,13 @@ def main_artist_entries(metadata: DataFrame) -> DataFrame:
         F.sum("n").alias("entries"), F.count(F.lit(1)).alias("playlists"))
 
 
-def snapshot_sets(labelled: DataFrame) -> DataFrame:
-    """Every ok playlist snapshot that would get verdict ok, with its track-id set."""
-    pages = (labelled
+def snapshot_sets(rows: DataFrame) -> DataFrame:
+    """Every ok playlist snapshot that would get verdict ok, with its track-id set.
+
+    ``rows`` may hold redelivered copies; sets are built on the map side and
+    copies dropped afterwards, so no page body crosses a shuffle.
+    """
+    pages = (rows
              .filter((F.col("endpoint") == "playlists") & (F.col("outcome") == "ok")
                      & F.col("resource_id").isNotNull())
              .select(F.col("resource_id").alias("playlist_id"), "response_id", "requested_at",
@@ -193,7 +197,8 @@ def snapshot_sets(labelled: DataFrame) -> DataFrame:
         lambda x: x.isNotNull())
     return (pages.filter(page_verdict(F.col("doc")) == "ok")
             .select("playlist_id", "response_id", "requested_at",
-                    F.array_distinct(ids).alias("tracks")))
+                    F.array_sort(F.array_distinct(ids)).alias("tracks"))
+            .dropDuplicates(["response_id"]))
 
 
 def playlist_membership_changes(snapshots: DataFrame) -> DataFrame:

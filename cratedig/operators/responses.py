@@ -102,19 +102,20 @@ def needed_resources(current: DataFrame) -> DataFrame:
             .distinct())
 
 
-def dead_letters(labelled: DataFrame, current: DataFrame) -> DataFrame:
+def dead_letters(labelled: DataFrame, current: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Every requested or needed resource that never yielded a usable document.
 
     The row carries the outcome, status and unchanged body of the resource's
     latest response, or ``missing`` when it was needed but never requested.
-    Responses without a resource id are quarantined one by one.
+    Responses without a resource id are quarantined one by one.  The
+    per-resource aggregation reads no bodies; bodies are fetched afterwards,
+    for the failed latest responses only, from ``rows`` (which may hold
+    copies; defaults to ``labelled``).
     """
+    rows = labelled if rows is None else rows
     keyed = labelled.filter(F.col("resource_id").isNotNull())
     per_resource = keyed.groupBy("endpoint", "resource_id").agg(
-        F.max(F.struct(
-            "requested_at", "response_id", "outcome", "status",
-            F.when(F.col("outcome") != oc.OK, F.col("body")).alias("body"),
-        )).alias("last"),
+        F.max(F.struct("requested_at", "response_id", "outcome", "status")).alias("last"),
         F.count(F.lit(1)).alias("failures"),
         F.count_if(F.col("outcome") == oc.OK).alias("oks"),
     )
@@ -123,9 +124,12 @@ def dead_letters(labelled: DataFrame, current: DataFrame) -> DataFrame:
         F.col("last.response_id").alias("response_id"),
         F.col("last.outcome").alias("outcome"),
         F.col("last.status").alias("status"),
-        F.col("last.body").alias("body"),
         "failures",
     )
+    failed_bodies = (rows.filter(F.col("outcome") != oc.OK)
+                     .select("response_id", "body").dropDuplicates(["response_id"]))
+    failed = failed.join(failed_bodies, "response_id", "left").select(
+        "endpoint", "resource_id", "response_id", "outcome", "status", "body", "failures")
     missing = (needed_resources(current)
                .join(keyed.select("endpoint", "resource_id"), ["endpoint", "resource_id"], "left_anti")
                .select("endpoint", "resource_id",
@@ -134,9 +138,9 @@ def dead_letters(labelled: DataFrame, current: DataFrame) -> DataFrame:
                        F.lit(None).cast("int").alias("status"),
                        F.lit(None).cast("string").alias("body"),
                        F.lit(0).cast("bigint").alias("failures")))
-    unnamed = labelled.filter(F.col("resource_id").isNull()).select(
-        "endpoint", "resource_id", "response_id", "outcome", "status", "body",
-        F.lit(1).cast("bigint").alias("failures"))
+    unnamed = (rows.filter(F.col("resource_id").isNull()).dropDuplicates(["response_id"])
+               .select("endpoint", "resource_id", "response_id", "outcome", "status", "body",
+                       F.lit(1).cast("bigint").alias("failures")))
     return failed.unionByName(missing).unionByName(unnamed)
 
 
@@ -192,14 +196,24 @@ def stale_documents(current: DataFrame, labelled: DataFrame, max_age_days: int =
 def redelivered_records(raw: DataFrame) -> DataFrame:
     """Response ids landed more than once, and whether all copies agree.
 
-    Copies agree when the smallest and largest full row of the group are
-    equal, NULLs counting as equal, which is exact (no hashing).
+    Each row is reduced on the map side to two independent 64-bit hashes of
+    every column (with a NULL flag per column, so NULLs in different places
+    never hash alike); copies agree when both hashes are equal across the
+    group.  Only three longs per row cross the shuffle instead of the bodies,
+    and two differing rows pass as equal with probability about 2^-128.
     """
-    row = F.struct(*RESPONSE_COLUMNS)
+    parts = []
+    for c in RESPONSE_COLUMNS:
+        parts += [F.col(c), F.col(c).isNull()]
+    h1 = F.xxhash64(F.lit("copy-a"), *parts)
+    h2 = F.xxhash64(F.lit("copy-b"), *parts)
     return (raw.groupBy("response_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.min(h1).alias("lo1"), F.max(h1).alias("hi1"),
+                 F.min(h2).alias("lo2"), F.max(h2).alias("hi2"))
             .filter(F.col("copies") > 1)
-            .select("response_id", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
+            .select("response_id", "copies",
+                    ((F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))).alias("identical")))
 
 
 def late_landings(labelled: DataFrame, max_delay_s: int = 3600) -> DataFrame:

@@ -138,4 +138,4 @@ class Catalog:
 
     @cached_property
     def dead_letters(self) -> DataFrame:
-        return responses.dead_letters(self.labelled, self.documents)
+        return responses.dead_letters(self.labelled, self.documents, self.rows)

@@ -149,7 +149,7 @@ def main_artist_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def playlist_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
-    snaps = playlists.snapshot_sets(_catalog(spark, folder).labelled)
+    snaps = playlists.snapshot_sets(_catalog(spark, folder).rows)
     return playlists.playlist_membership_changes(snaps)
 
 
@@ -210,11 +210,11 @@ def artist_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def album_popularity_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return history.album_popularity_changes(_catalog(spark, folder).labelled)
+    return history.album_popularity_changes(_catalog(spark, folder).rows)
 
 
 def track_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return history.track_popularity_trend(_catalog(spark, folder).labelled)
+    return history.track_popularity_trend(_catalog(spark, folder).rows)
 
 
 def playlist_jaccard_pairs(spark: SparkSession, folder: str) -> DataFrame:
