@@ -58,11 +58,6 @@ def is_object(doc: Column, path: str = "$") -> Column:
     return F.try_variant_get(doc, path, "struct<>").isNotNull()
 
 
-def is_null(doc: Column, path: str = "$") -> Column:
-    """True when the value at ``path`` is JSON null; NULL when absent."""
-    return F.is_variant_null(node(doc, path))
-
-
 def array(doc: Column, path: str = "$") -> Column:
     """The JSON array at ``path`` as ``array<variant>``; NULL for any other value."""
     return F.try_variant_get(doc, path, "array<variant>")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions import outcomes as oc
@@ -17,7 +17,9 @@ def submission_validation(submissions: DataFrame) -> DataFrame:
 
     Verdicts: null_ref, empty_ref, bad_ref, duplicate (an earlier submission to
     the same crawl, by submitted_at then submission_id, named the same id) or
-    ok.  The window is per (crawl, playlist), a handful of rows each.
+    ok.  The first submission of each (crawl, playlist) comes from an
+    aggregation with a map-side step, joined back, so a playlist submitted in
+    a third of all rows never lands whole in one task.
     """
     ref = clean_ref(F.col("playlist_ref"))
     parsed = submissions.select(
@@ -25,14 +27,16 @@ def submission_validation(submissions: DataFrame) -> DataFrame:
         ref_verdict(F.col("playlist_ref"), ref).alias("rejected"),
         playlist_id_of(ref).alias("pid"),
     )
-    order = Window.partitionBy("crawl_id", "pid").orderBy("submitted_at", "submission_id")
-    ranked = parsed.withColumn(
-        "nth", F.when(F.col("pid").isNotNull(), F.row_number().over(order)))
+    named = parsed.filter(F.col("pid").isNotNull())
+    first = (named.groupBy("crawl_id", "pid")
+             .agg(F.min(F.struct("submitted_at", "submission_id"))["submission_id"].alias("first_id")))
+    ranked = parsed.join(first, ["crawl_id", "pid"], "left")
     return ranked.select(
         "submission_id", "crawl_id",
         F.when(F.col("rejected").isNull(), F.col("pid")).alias("playlist_id"),
         F.coalesce(F.col("rejected"),
-                   F.when(F.col("nth") > 1, F.lit("duplicate")).otherwise(F.lit("ok"))).alias("verdict"),
+                   F.when(F.col("submission_id") == F.col("first_id"), F.lit("ok"))
+                   .otherwise(F.lit("duplicate"))).alias("verdict"),
     )
 
 

@@ -78,11 +78,3 @@ def track_documents(current: DataFrame) -> DataFrame:
     docs = documents_of(current, "tracks")
     return docs.select("resource_id", *track_fields(F.col("doc")))
 
-
-def parsed_versions(labelled: DataFrame, endpoint: str) -> DataFrame:
-    """Every ok response of an endpoint, parsed into ``doc`` (all versions, not just current)."""
-    return (labelled
-            .filter((F.col("endpoint") == endpoint) & (F.col("outcome") == "ok")
-                    & F.col("resource_id").isNotNull())
-            .select("resource_id", "response_id", "requested_at",
-                    F.explode(F.array(F.try_parse_json(F.col("body")))).alias("doc")))

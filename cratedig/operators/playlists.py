@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cratedig.functions.json import array, first_name, is_object, node, read_fields, typed
 from cratedig.operators.documents import count_of
 from cratedig.operators.responses import documents_of
+from cratedig.operators.sequences import consecutive_pairs
 
 VERDICTS = ("missing_items", "null_items", "not_array", "empty_items", "no_tracks", "ok")
 
@@ -204,23 +205,15 @@ def snapshot_sets(rows: DataFrame) -> DataFrame:
 def playlist_membership_changes(snapshots: DataFrame) -> DataFrame:
     """Track ids added to or removed from a playlist between consecutive snapshots.
 
-    Each snapshot holds at most one page of ids, so the sets are small and are
-    compared as arrays; the window is per playlist, ordered by request time.
+    Consecutive snapshots come from :func:`consecutive_pairs` (range
+    partitioned, so a much-fetched playlist is split over tasks); each
+    snapshot holds one page of ids, so the sets are compared as arrays.
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("playlist_id").orderBy("requested_at", "response_id")
-    paired = snapshots.select(
-        "playlist_id", "response_id", "requested_at", "tracks",
-        F.lag("response_id").over(order).alias("from_response_id"),
-        F.lag("tracks").over(order).alias("prev"),
-    ).filter(F.col("from_response_id").isNotNull())
-    added = paired.select("playlist_id", "from_response_id", F.col("response_id").alias("to_response_id"),
-                          F.col("requested_at").alias("to_requested_at"),
-                          F.explode(F.array_except("tracks", "prev")).alias("track_id"),
+    paired = consecutive_pairs(snapshots, "playlist_id", ["requested_at", "response_id"], ["tracks"])
+    base = [F.col("playlist_id"), F.col("prev_response_id").alias("from_response_id"),
+            F.col("response_id").alias("to_response_id"), F.col("requested_at").alias("to_requested_at")]
+    added = paired.select(*base, F.explode(F.array_except("tracks", "prev_tracks")).alias("track_id"),
                           F.lit("added").alias("change"))
-    removed = paired.select("playlist_id", "from_response_id", F.col("response_id").alias("to_response_id"),
-                            F.col("requested_at").alias("to_requested_at"),
-                            F.explode(F.array_except("prev", "tracks")).alias("track_id"),
+    removed = paired.select(*base, F.explode(F.array_except("prev_tracks", "tracks")).alias("track_id"),
                             F.lit("removed").alias("change"))
     return added.unionByName(removed)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratedig.operators import (
     albums, artists, history, playlists, rankings, responses, similarity, sketches,
 )
+from cratedig.plans import enrichment
 from cratedig.plans.catalog import Catalog
 from cratedig.sources import tables
 
@@ -183,9 +184,7 @@ def landing_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from cratedig.plans.enrichment import stage_counts as counts
-
-    return counts(_catalog(spark, folder))
+    return enrichment.stage_counts(_catalog(spark, folder))
 
 
 
