@@ -27,7 +27,7 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Seq
     The first row of each key has no predecessor and gives no row.
     """
     cols = [key, *order, *values]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.select(*cols).repartitionByRange(n, *[F.col(c) for c in [key, *order]]) \
         .sortWithinPartitions(key, *order)
     fields = {f.name: f for f in ordered.schema.fields}
