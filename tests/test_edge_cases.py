@@ -145,3 +145,14 @@ def test_name_normalisation():
     assert normalise_name("  Ｈｅｌｌｏ   World ") == "hello world"
     assert normalise_name("STRASSE") == normalise_name("straße")
     assert normalise_name("Song - Remastered") == "song - remastered"
+
+
+def test_json_documents_declared_and_inferred(spark):
+    # Made-up documents with a field missing from one and a nested array.
+    df = spark.createDataFrame([('{"id": "a", "n": 1, "xs": [{"k": "p"}]}',), ('{"id": "b"}',), ("{bad",)],
+                               "body string")
+    declared = documents.json_documents(df, schema="id string, n bigint").select("doc.id", "doc.n").collect()
+    assert [tuple(r) for r in declared] == [("a", 1), ("b", None), (None, None)]
+    inferred = documents.json_documents(df)
+    rows = inferred.select("doc.id", "doc.n", F.col("doc.xs")[0]["k"].alias("k")).collect()
+    assert [tuple(r) for r in rows] == [("a", 1, "p"), ("b", None, None), (None, None, None)]
