@@ -50,14 +50,23 @@ def playlist_pages(current: DataFrame) -> DataFrame:
     )
 
 
-def playlist_checks(labelled: DataFrame, pages: DataFrame) -> DataFrame:
-    """One verdict per requested playlist; ``fetch_failed`` when it has no current page."""
+def playlist_checks(labelled: DataFrame, pages: DataFrame, strict: bool = False) -> DataFrame:
+    """One verdict per requested playlist; ``fetch_failed`` when it has no current page.
+
+    With ``strict=True`` the query fails on the first playlist that is not
+    ok.  The guard sits in a filter, where it cannot be pruned away.
+    """
     requested = (labelled.filter((F.col("endpoint") == "playlists") & F.col("resource_id").isNotNull())
                  .select(F.col("resource_id").alias("playlist_id")).distinct())
-    return (requested.join(pages.select("playlist_id", "verdict", "entries", "usable"),
-                           "playlist_id", "left")
-            .select("playlist_id", F.coalesce("verdict", F.lit("fetch_failed")).alias("verdict"),
-                    "entries", "usable"))
+    checks = (requested.join(pages.select("playlist_id", "verdict", "entries", "usable"),
+                             "playlist_id", "left")
+              .select("playlist_id", F.coalesce("verdict", F.lit("fetch_failed")).alias("verdict"),
+                      "entries", "usable"))
+    if strict:
+        guard = F.when(F.col("verdict") != "ok", F.raise_error(
+            F.concat(F.lit("playlist "), F.col("playlist_id"), F.lit(" is "), F.col("verdict"))))
+        checks = checks.filter(guard.isNull())
+    return checks
 
 
 def json_array_rows(pages: DataFrame) -> DataFrame:

@@ -25,12 +25,14 @@ from cratedig.sources import tables
 class Catalog:
     """All derived catalog relations of one set of landed responses."""
 
-    def __init__(self, labelled: DataFrame, rows: DataFrame | None = None):
+    def __init__(self, labelled: DataFrame | None, rows: DataFrame | None = None):
         """``labelled``: one row per response_id with ``outcome``.
 
         ``rows``: the same records with ``outcome`` but possibly with
         redelivered copies; current documents are picked from it directly,
         which saves a shuffle of every body.  Defaults to ``labelled``.
+        A catalog built from current documents alone has neither; only the
+        relations derived from documents are available then.
         """
         self.labelled = labelled
         self.rows = labelled if rows is None else rows
@@ -47,7 +49,7 @@ class Catalog:
     @classmethod
     def from_current(cls, current: DataFrame) -> "Catalog":
         """From a table of current documents alone (enough for the enrichment chain)."""
-        cat = cls(current.limit(0))
+        cat = cls(None)
         cat.current = current
         cat.documents = current
         return cat
