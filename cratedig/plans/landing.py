@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratedig.operators import responses
 from cratedig.sources import storage, tables
@@ -32,13 +33,24 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "resp
                partition_by: list[str] | None = None) -> None:
     """Append rows whose ``key`` is not in the table at ``path`` yet.
 
-    Re-running on the same or overlapping input adds nothing twice.  The
-    anti-join also matches on the partition columns (copies agree on them),
-    so dynamic partition pruning reads only the folders the batch touches.
+    Re-running on the same or overlapping input adds nothing twice.  Copies
+    agree on the partition columns, so the anti-join reads only the folders
+    the batch touches: their values (a handful per batch, bounded by the
+    partition count) are collected and turned into a partition filter.
     """
     partition_by = PARTITIONS if partition_by is None else partition_by
     if _exists(path):
+        touched = rows.select(*partition_by).distinct().collect()
         present = spark.read.schema(rows.schema).parquet(path).select(key, *partition_by)
+        if touched:
+            match = None
+            for values in touched:
+                cond = None
+                for c, v in zip(partition_by, values):
+                    term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
+                    cond = term if cond is None else cond & term
+                match = cond if match is None else match | cond
+            present = present.filter(match)
         rows = rows.join(present, [key, *partition_by], "left_anti")
     # Rebalance lets AQE size the write tasks per partition folder: no folder
     # full of tiny files, and a hot landing day is split over several tasks.
