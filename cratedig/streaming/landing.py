@@ -19,6 +19,8 @@ from cratedig.plans.landing import append_new, landed_rows, read_landed
 from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
 
+HOURLY_SCHEMA = "hour timestamp, endpoint string, outcome string, responses bigint"
+
 QUARANTINE_COLUMNS = ["response_id", "crawl_id", "endpoint", "resource_id", "outcome", "status",
                       "error", "body"]
 
@@ -88,8 +90,10 @@ def stream_hourly_outcomes(stream: DataFrame, table: str, checkpoint: str,
     """Outcome counts per hour of request time, dropping rows more than ``lateness`` late.
 
     The watermark trails the newest ``requested_at`` by ``lateness``; an hour
-    is appended to ``table`` once the watermark passes its end, and rows for
-    an hour already behind the watermark are dropped.
+    is appended to ``table`` once the watermark passes its end.  A row is
+    dropped when its request time is behind the watermark that the previous
+    micro-batch set (Spark's rule for late events), so each hour is written
+    once and never revised.
     """
     hourly = (stream.withColumn("outcome", oc.outcome(F.col("status"), F.col("body")))
               .withWatermark("requested_at", lateness)
@@ -99,11 +103,45 @@ def stream_hourly_outcomes(stream: DataFrame, table: str, checkpoint: str,
               .select(F.col("w.start").alias("hour"), "endpoint", "outcome", "responses"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
+        write_batch_once(batch, table, batch_id)
 
     _run(hourly.writeStream.outputMode("append").foreachBatch(append), checkpoint)
 
 
+def _committed_batches(table: str) -> dict[int, str]:
+    """Batch id to its first committed folder; a replayed batch may have left more."""
+    found: dict[int, str] = {}
+    if not os.path.isdir(table):
+        return found
+    for name in sorted(os.listdir(table)):
+        if name.startswith("batch-") and os.path.exists(os.path.join(table, name, "_SUCCESS")):
+            found.setdefault(int(name.split("-")[1]), os.path.join(table, name))
+    return found
+
+
+def write_batch_once(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write a micro-batch under its id unless a committed copy exists already.
+
+    ``foreachBatch`` may run a batch again after a failure; the second run
+    finds the first one's commit and writes nothing, and a run that died
+    mid-write is retried in a fresh attempt folder.
+    """
+    if batch_id in _committed_batches(table):
+        return
+    attempt = 0
+    while os.path.exists(os.path.join(table, f"batch-{batch_id:08d}-{attempt:02d}")):
+        attempt += 1
+    batch.write.mode("errorifexists").parquet(os.path.join(table, f"batch-{batch_id:08d}-{attempt:02d}"))
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All committed micro-batches of ``table``, one folder per batch id."""
+    folders = list(_committed_batches(table).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def _stream_folders(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     base = storage.job_folder(spark, job, folder)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
@@ -134,7 +172,5 @@ def outcome_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_outcomes_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "hourly_outcomes_watermarked", folder)
     stream_hourly_outcomes(_folder_stream(spark, folder), table, checkpoint)
-    if not os.path.isdir(table):
-        return spark.createDataFrame([], "hour timestamp, endpoint string, outcome string, responses bigint")
-    return spark.read.parquet(table).select("hour", "endpoint", "outcome", "responses")
+    return read_batches(spark, table, HOURLY_SCHEMA)
 

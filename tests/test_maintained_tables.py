@@ -112,3 +112,33 @@ def test_stream_landing_survives_restart(spark, scratch):
     latest = VersionedTable(spark, counts_table).read()
     counts = {(r.endpoint, r.outcome): r.responses for r in latest.collect()}
     assert sum(counts.values()) == len(ids)
+
+
+def test_hourly_stream_drops_late_rows_and_writes_batches_once(spark, scratch):
+    from cratedig.streaming.landing import HOURLY_SCHEMA, read_batches, stream_hourly_outcomes, write_batch_once
+
+    flat = os.path.join(scratch, "arrivals")
+    os.makedirs(flat)
+    # Made-up arrivals, one file each, in landing order; request minutes after T0.
+    arrivals = [[600], [850], [860], [630, 795], [1080]]
+    rid = 0
+    for i, minutes in enumerate(arrivals):
+        rows = []
+        for m in minutes:
+            rid += 1
+            rows.append({"endpoint": "albums", "resource_id": f"a{rid}", "response_id": rid,
+                         "minutes": m, "body": {"id": f"a{rid}"}})
+        part = os.path.join(scratch, f"part{i}")
+        responses_df(spark, rows).coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(part, name), os.path.join(flat, f"{i:03d}.parquet"))
+    table = os.path.join(scratch, "hourly")
+    stream_hourly_outcomes(response_stream(spark, flat), table, os.path.join(scratch, "ck"))
+    got = sorted((r.hour.hour, r.responses) for r in read_batches(spark, table, HOURLY_SCHEMA).collect())
+    # 10:30 arrives after the previous batch moved the watermark to 12:10 and is
+    # dropped; 13:15 is within two hours; 18:00 is not final yet.
+    assert got == [(10, 1), (13, 1), (14, 2)]
+    before = read_batches(spark, table, HOURLY_SCHEMA).count()
+    write_batch_once(spark.createDataFrame([], HOURLY_SCHEMA), table, 1)
+    assert read_batches(spark, table, HOURLY_SCHEMA).count() == before
