@@ -76,10 +76,13 @@ def track_lookup(track_docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def track_details(expanded: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Album tracks joined to their track documents.
+    """Album tracks joined to their track documents on the document's own id.
 
-    The track document's popularity replaces the album's; milliseconds become
-    seconds as a double (integer division by 1000 in floating point).
+    ``lookup`` may be :func:`track_lookup`'s result or all current track
+    documents: the inner join keeps only needed ids either way, and passing
+    the documents directly saves computing the album expansion a second time
+    for the id list.  The track document's popularity replaces the album's;
+    milliseconds become seconds as a double.
     """
     docs = lookup.select(
         "track_id",

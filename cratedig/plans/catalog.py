@@ -128,7 +128,7 @@ class Catalog:
 
     @cached_property
     def details(self) -> DataFrame:
-        return albums.track_details(self.expanded, self.lookup)
+        return albums.track_details(self.expanded, self.track_docs)
 
     @cached_property
     def features(self) -> DataFrame:
