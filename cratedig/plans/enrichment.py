@@ -34,22 +34,27 @@ GROUP BY release_year
 
 
 def stage_counts(cat: Catalog) -> DataFrame:
-    """Rows per ok playlist at each enrichment stage, zero included."""
-    stage_frames = {
-        "tracks": cat.playlist_tracks,
-        "albums": cat.album_ids,
-        "album_tracks": cat.expanded,
-        "details": cat.details,
-    }
-    counted = None
-    for stage, frame in stage_frames.items():
-        part = frame.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("rows")) \
-            .withColumn("stage", F.lit(stage))
-        counted = part if counted is None else counted.unionByName(part)
-    grid = (cat.pages.filter(F.col("verdict") == "ok")
-            .select("playlist_id", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage")))
-    return (grid.join(counted, ["playlist_id", "stage"], "left")
-            .select("playlist_id", "stage", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    """Rows per ok playlist at each enrichment stage, zero included.
+
+    Two aggregations cover the four stages: entries give ``tracks`` and
+    ``albums`` (distinct non-NULL album ids), and album tracks joined to a
+    per-id count of current track documents give ``album_tracks`` and
+    ``details`` (an id held by two documents yields two detail rows).
+    """
+    per_entry = cat.playlist_metadata.groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("tracks"), F.count_distinct("album_id").alias("albums"))
+    docs_per_id = (cat.track_docs.filter(F.col("track_id").isNotNull())
+                   .groupBy("track_id").agg(F.count(F.lit(1)).alias("docs")))
+    per_album_track = (cat.expanded.join(docs_per_id, "track_id", "left")
+                       .groupBy("playlist_id")
+                       .agg(F.count(F.lit(1)).alias("album_tracks"),
+                            F.sum(F.coalesce("docs", F.lit(0))).alias("details")))
+    # Every ok playlist has at least one entry, so the entry counts list them all.
+    wide = per_entry.join(per_album_track, "playlist_id", "left")
+    stages = F.array(*[F.struct(F.lit(s).alias("stage"),
+                                F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("rows"))
+                       for s in STAGES])
+    return wide.select("playlist_id", F.inline(stages))
 
 
 def publish_views(details: DataFrame, features: DataFrame) -> None:
