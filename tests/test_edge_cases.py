@@ -29,6 +29,7 @@ OUTCOME_CASES = [
     (200, "{bad", "malformed"),
     (200, '{"id": "x", "name": "trunc', "malformed"),
     (200, '[{"a":1}]', "malformed"),
+    (200, '{"a": 1} trailing', "malformed"),
     (200, '  {"a": 1}\n', "ok"),
     (204, '{"a": 1}', "ok"),
 ]
