@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_tracks_approx(labelled: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct track ids requested per crawl (HyperLogLog++, ~1% error)."""
-    return (labelled.filter((F.col("endpoint") == "tracks") & F.col("resource_id").isNotNull())
+def distinct_tracks_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct track ids requested per crawl (HyperLogLog++, ~1% error).
+
+    A distinct count is blind to redelivered copies, so ``rows`` may hold them
+    and no de-duplication shuffle is needed; the sketch merges map-side.
+    """
+    return (rows.filter((F.col("endpoint") == "tracks") & F.col("resource_id").isNotNull())
             .groupBy("crawl_id")
             .agg(F.approx_count_distinct("resource_id", rsd).cast("double").alias("distinct_tracks")))
 

@@ -225,7 +225,7 @@ def similar_playlists_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_tracks_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.distinct_tracks_approx(_catalog(spark, folder).labelled)
+    return sketches.distinct_tracks_approx(tables.responses(spark, folder))
 
 
 def heavy_hitter_albums(spark: SparkSession, folder: str) -> DataFrame:
