@@ -34,3 +34,24 @@ def test_top_k_operators(spark, data_root):
     assert "TakeOrderedAndProject" in _plan(rankings.top_albums(cat.global_album_tracks), "simple")
     per_playlist = rankings.top_albums_per_playlist(cat.expanded)
     assert "WindowGroupLimit" in _plan(per_playlist, "simple")
+
+
+def test_current_documents_aggregate_before_the_shuffle(spark, data_root):
+    plan = _plan(reports.batch_documents(spark, os.path.join(data_root, "sf0.01")), "simple")
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(endpoint" in line)
+    assert any("partial_max(struct(requested_at" in line for line in lines[exchange:])
+
+
+def test_hot_key_is_split_by_range_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from cratedig.operators.sequences import consecutive_pairs
+
+    rows = [("hot", i, i) for i in range(3000)] + [(f"k{i}", i, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t bigint, v bigint")
+    pairs = consecutive_pairs(df, "k", ["t"], ["v"], partitions=6)
+    assert pairs.filter(F.col("k") == "hot").count() == 2999
+    spread = (df.repartitionByRange(6, "k", "t").filter(F.col("k") == "hot")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread > 1

@@ -62,3 +62,54 @@ def test_popularity_quartiles_within_rank_error(spark, data_root):
         assert r.albums == len(values)
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             assert v in values and _rank_ok(values, v, q)
+
+
+def _track_docs_python(spark, data_root):
+    import json
+
+    cat = Catalog.from_folder(spark, _folder(data_root))
+    rows = cat.documents.filter(F.col("endpoint") == "tracks").select("resource_id", "body").collect()
+    return [(r.resource_id, json.loads(r.body)) for r in rows]
+
+
+def test_duplicate_candidates_match_python(spark, data_root):
+    from cratedig.functions.text import normalise_name
+
+    groups = {}
+    for _, doc in _track_docs_python(spark, data_root):
+        arts = doc.get("artists")
+        first = arts[0] if isinstance(arts, list) and arts and isinstance(arts[0], dict) else {}
+        tid, name, aid = doc.get("id"), doc.get("name"), first.get("id")
+        if isinstance(tid, str) and isinstance(name, str) and isinstance(aid, str):
+            groups.setdefault((normalise_name(name), aid), set()).add(tid)
+    want = {k: (len(v), min(v)) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.norm_name, r.artist_id): (r.tracks, r.min_track_id)
+           for r in reports.duplicate_track_candidates(spark, _folder(data_root)).collect()}
+    assert got == want
+
+
+def test_artist_components_match_python(spark, data_root):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent.setdefault(parent[x], parent[x])
+            x = parent[x]
+        return x
+
+    for _, doc in _track_docs_python(spark, data_root):
+        arts = doc.get("artists") if isinstance(doc.get("artists"), list) else []
+        ids = [a.get("id") for a in arts if isinstance(a, dict) and isinstance(a.get("id"), str)]
+        for a in ids:
+            find(a)
+        for a, b in zip(ids, ids[1:]):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in list(parent):
+        members.setdefault(find(v), []).append(v)
+    want = {v: (min(m), len(m)) for m in members.values() for v in m}
+    got = {r.artist_id: (r.component, r.size)
+           for r in reports.artist_components(spark, _folder(data_root)).collect()}
+    assert got == want
