@@ -19,6 +19,11 @@ from cratedig.sources.storage import VersionedTable
 PARTITIONS = ["endpoint", "landed_date"]
 
 
+def exists(path: str) -> bool:
+    """True when ``path`` holds a landed table."""
+    return _exists(path)
+
+
 def _exists(path: str) -> bool:
     return os.path.exists(os.path.join(path, "_SUCCESS")) or (
         os.path.isdir(path) and any(name.startswith("endpoint=") for name in os.listdir(path)))

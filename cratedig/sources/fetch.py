@@ -23,8 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FETCHED_SCHEMA = ("endpoint string, resource_id string, attempts int, status int, "
-                  "error string, body string, waited_s double")
+FETCHED_SCHEMA = ("endpoint string, resource_id string, requested_at timestamp, attempts int, "
+                  "status int, error string, body string, waited_s double")
+FETCHED_COLUMNS = ["endpoint", "resource_id", "requested_at", "attempts", "status", "error", "body",
+                   "waited_s"]
 
 
 @dataclass
@@ -49,16 +51,21 @@ def fetch_one(transport: Transport, endpoint: str, resource_id: str, context: di
               max_attempts: int = 3, default_wait_s: float = 3.0,
               sleep: Callable[[float], None] = time.sleep) -> dict:
     """Request one resource, retrying only rate-limited answers."""
+    import datetime as dt
+
+    started = dt.datetime.now(dt.timezone.utc)
     waited = 0.0
     for attempt in range(1, max_attempts + 1):
         try:
             reply = transport(endpoint, resource_id, context)
         except OSError as exc:
-            return dict(endpoint=endpoint, resource_id=resource_id, attempts=attempt, status=None,
-                        error=f"{type(exc).__name__}: {exc}", body=None, waited_s=waited)
+            return dict(endpoint=endpoint, resource_id=resource_id, requested_at=started,
+                        attempts=attempt, status=None, error=f"{type(exc).__name__}: {exc}",
+                        body=None, waited_s=waited)
         if reply.status != 429 or attempt == max_attempts:
-            return dict(endpoint=endpoint, resource_id=resource_id, attempts=attempt,
-                        status=reply.status, error=None, body=reply.body, waited_s=waited)
+            return dict(endpoint=endpoint, resource_id=resource_id, requested_at=started,
+                        attempts=attempt, status=reply.status, error=None, body=reply.body,
+                        waited_s=waited)
         pause = wait_for(reply.retry_after, default_wait_s)
         sleep(pause)
         waited += pause
@@ -72,8 +79,8 @@ def fetch_by_id(ids: DataFrame, endpoint: str, transport_factory: Callable[[], T
     """One fetched response per distinct non-NULL id of ``ids``.
 
     Extra columns of ``ids`` (first row per id) are handed to the transport
-    as request context.  Returns ``endpoint, resource_id, attempts, status,
-    error, body, waited_s``.
+    as request context.  Returns ``endpoint, resource_id, requested_at,
+    attempts, status, error, body, waited_s``.
     """
     keyed = ids.withColumnRenamed(id_column, "resource_id").filter(F.col("resource_id").isNotNull())
     requests = keyed.dropDuplicates(["resource_id"]).repartition(partitions, "resource_id")
@@ -87,7 +94,6 @@ def fetch_by_id(ids: DataFrame, endpoint: str, transport_factory: Callable[[], T
             rows = [fetch_one(transport, endpoint, rec["resource_id"], rec, max_attempts,
                               default_wait_s, sleep)
                     for rec in pdf[columns].to_dict("records")]
-            yield pd.DataFrame(rows, columns=["endpoint", "resource_id", "attempts", "status",
-                                              "error", "body", "waited_s"])
+            yield pd.DataFrame(rows, columns=FETCHED_COLUMNS)
 
     return requests.mapInPandas(run, FETCHED_SCHEMA)

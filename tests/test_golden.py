@@ -92,3 +92,36 @@ def test_repeated_entries_do_not_change_expansion(spark, cat):
     assert sorted(other.expanded.collect()) == sorted(cat.expanded.collect())
     assert sorted(other.details.collect()) == sorted(cat.details.collect())
     assert other.playlist_tracks.count() == 8
+
+
+def test_live_enrichment_fetches_each_id_once(spark, scratch):
+    import os
+
+    from cratedig.plans.live import live_enrichment
+    from cratedig.sources.fetch import Reply
+
+    # Made-up catalog service: the golden documents by id, a 404 for a3, a 500 for t3.
+    docs = {("playlists", "p1"): PAGE, ("albums", "a1"): A1, ("albums", "a2"): A2,
+            ("tracks", "t1"): T1, ("tracks", "t2"): T2, ("tracks", "t4"): T4}
+    failing = {("albums", "a3"): 404, ("tracks", "t3"): 500}
+
+    def factory():
+        import json
+
+        def transport(endpoint, resource_id, context):
+            if (endpoint, resource_id) in failing:
+                return Reply(failing[(endpoint, resource_id)], '{"error": "no"}')
+            return Reply(200, json.dumps(docs[(endpoint, resource_id)]))
+        return transport
+
+    ids = spark.createDataFrame([("p1",), ("p1",)], "playlist_id string")
+    landing = os.path.join(scratch, "landing")
+    cat = live_enrichment(spark, ids, factory, landing, crawl_id=7, partitions=2)
+    features = cat.features.orderBy("track_id").collect()
+    assert [r.track_id for r in features] == ["t1", "t2", "t4"]
+    assert [r.release_year for r in features] == [2020, 2020, 1999]
+    first = cat.labelled.count()
+    assert first == 8  # 1 playlist, 3 albums, 4 tracks, each requested once
+    # A second run fetches only what is still unusable (a3 and t3) and lands nothing twice.
+    again = live_enrichment(spark, ids, factory, landing, crawl_id=7, partitions=2)
+    assert again.labelled.count() == first
