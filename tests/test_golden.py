@@ -125,3 +125,33 @@ def test_live_enrichment_fetches_each_id_once(spark, scratch):
     # A second run fetches only what is still unusable (a3 and t3) and lands nothing twice.
     again = live_enrichment(spark, ids, factory, landing, crawl_id=7, partitions=2)
     assert again.labelled.count() == first
+
+
+def test_restart_requests_only_the_backlog(spark, scratch):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cratedig.plans.landing import land
+    from cratedig.plans.live import restart_crawl
+    from cratedig.sources.fetch import Reply
+    from cratedig.sources.tables import CRAWL_RUNS, SUBMISSIONS
+
+    done, todo = "A" * 22, "B" * 22
+    landing = os.path.join(scratch, "landing")
+    # Made-up crawl 5: one submitted playlist answered before the stop, one not.
+    land(spark, responses_df(spark, [{"endpoint": "playlists", "resource_id": done, "crawl_id": 5,
+                                      "body": {"items": []}}]), landing)
+    t = dt.datetime(2026, 6, 1)
+    subs = spark.createDataFrame([(1, 5, done, "ops", t), (2, 5, todo, "ops", t)], SUBMISSIONS)
+    runs = spark.createDataFrame([(5, t, None, "aborted", 3, 3, None)], CRAWL_RUNS)
+
+    def factory():
+        def transport(endpoint, resource_id, context):
+            return Reply(200, '{"items": []}')
+        return transport
+
+    cat = restart_crawl(spark, 5, subs, runs, factory, landing, partitions=2)
+    asked = sorted(r.resource_id for r in cat.labelled.filter(F.col("endpoint") == "playlists").collect())
+    assert asked == [done, todo]
