@@ -7,6 +7,12 @@ Spark samples the composite key, so a hot key is split over many tasks.  Each
 task pairs rows with their predecessor inside its partition, and the few pairs
 that straddle a partition boundary are stitched from one head and one tail row
 per partition, a relation bounded by the partition count.
+
+The pairing pass is checkpointed to the shared checkpoint folder before its
+two consumers read it: evaluated twice, the range partitioning could sample
+different bounds each time and lose the pairs on a boundary, and the Python
+pass would run twice.  Calling :func:`consecutive_pairs` therefore runs that
+one job eagerly.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from cratedig.sources import storage
+
 
 def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                       partitions: int | None = None) -> DataFrame:
@@ -72,7 +80,8 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Seq
                 out["edge"] = edge
                 yield out[[f.name for f in out_schema.fields]]
 
-    mixed = ordered.mapInPandas(pair_up, out_schema)
+    storage.checkpoint_root(df.sparkSession)
+    mixed = ordered.mapInPandas(pair_up, out_schema).checkpoint()
     inner = mixed.filter(F.col("edge").isNull()).select(*[f.name for f in pair_schema.fields])
     edges = mixed.filter(F.col("edge").isNotNull()).select(*[f.name for f in edge_schema.fields])
     # At most two rows per partition: a global window over them is tiny.
