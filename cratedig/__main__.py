@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cratedig.plans import crawl_reports, enrichment, incremental, jobs, landing, reports, upserts
@@ -44,7 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.report not in jobs_by_name or not args.folder or not args.output:
         parser.error("give a report name (see --list), a folder and an output folder")
-    spark = SparkSession.builder.appName(f"cratedig {args.report}").getOrCreate()
+    builder = SparkSession.builder.appName(f"cratedig {args.report}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch run needs no web UI unless the submitter asks for one.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     jobs_by_name[args.report](spark, args.folder).write.mode("errorifexists").parquet(args.output)
 
 
