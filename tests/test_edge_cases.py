@@ -157,3 +157,32 @@ def test_json_documents_declared_and_inferred(spark):
     inferred = documents.json_documents(df)
     rows = inferred.select("doc.id", "doc.n", F.col("doc.xs")[0]["k"].alias("k")).collect()
     assert [tuple(r) for r in rows] == [("a", 1, "p"), ("b", None, None), (None, None, None)]
+
+
+def test_all_failed_batch_keeps_its_schema(spark):
+    rows = [{"endpoint": "albums", "resource_id": "a", "status": 500, "body": "x"}]
+    cat = Catalog.from_raw(responses_df(spark, rows))
+    docs = cat.album_docs
+    assert docs.count() == 0
+    assert docs.columns == documents.ALBUM_COLUMNS
+
+
+def test_needed_but_never_requested_is_missing(spark):
+    # Made-up album listing a track that was never requested.
+    body = {"id": "a", "tracks": {"items": [{"id": "t_never"}]}}
+    cat = Catalog.from_raw(responses_df(spark, [{"endpoint": "albums", "resource_id": "a", "body": body}]))
+    dead = [(r.endpoint, r.resource_id, r.outcome, r.failures) for r in cat.dead_letters.collect()]
+    assert dead == [("tracks", "t_never", "missing", 0)]
+
+
+def test_counts_with_null_track_ids_and_ties(spark):
+    from cratedig.operators import rankings
+
+    rows = [("a0", "Zero", "t1"), ("a0", "Zero", None)]
+    rows += [(f"a{i}", f"Album {i}", f"t{i}") for i in range(6, 0, -1)]
+    cols = "album_id string, album_name string, track_id string"
+    tracks = spark.createDataFrame(rows, cols).withColumn("popularity", F.lit(None).cast("bigint"))
+    counts = {r.album_id: r["count"] for r in rankings.album_track_counts(tracks).collect()}
+    top = [(r.album_id, r.track_count) for r in rankings.top_albums(tracks).collect()]
+    assert counts["a0"] == 2
+    assert top == [("a0", 1), ("a1", 1), ("a2", 1), ("a3", 1), ("a4", 1)]
