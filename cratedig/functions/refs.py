@@ -26,7 +26,7 @@ _FORMS = (
 
 
 def clean_ref(raw: Column) -> Column:
-    """The reference without surrounding spaces and tabs."""
+    """The submitted playlist reference without surrounding spaces and tabs."""
     return F.btrim(raw, F.lit(" \t"))
 
 
