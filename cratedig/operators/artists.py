@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.json import array, node, typed
 from cratedig.functions.text import norm_name
+from cratedig.operators.graph import connected_components, spread_join
 from cratedig.operators.responses import documents_of
-from cratedig.sources import storage
 
 
 def credits(docs: DataFrame, artists_path: str = "$.artists") -> DataFrame:
@@ -81,40 +81,17 @@ def artist_collaboration_pairs(current: DataFrame) -> DataFrame:
             .groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("tracks")))
 
 
-def artist_components(current: DataFrame, max_rounds: int = 100) -> DataFrame:
+def artist_components(current: DataFrame) -> DataFrame:
     """Connected components of the co-credit graph, labelled by their smallest artist id.
 
-    Each document links its artists to its smallest one (a star, linear in the
-    credits, with the same components as all pairs).  Labels then shrink by
-    min-propagation along edges plus one pointer jump per round
-    (label := label of label), which roughly halves path lengths each round.
-    Every round is checkpointed to the shared checkpoint folder, which cuts
-    the lineage and survives lost executors; a small count tells when no
-    label moved.
+    Each document links its artists to its smallest one: a star, linear in the
+    credits, with the same components as all pairs.
     """
-    spark = current.sparkSession
-    storage.checkpoint_root(spark)
     sets = _artist_sets(current).filter(F.size("ids") > 0)
-    star = sets.select(F.array_min("ids").alias("hub"), F.explode("ids").alias("v"))
-    edges = (star.filter(F.col("hub") != F.col("v"))
-             .select(F.col("hub").alias("src"), F.col("v").alias("dst")))
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = star.select(F.col("v").alias("id")).distinct().select("id", F.col("id").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        pulled = (edges.join(labels.withColumnRenamed("id", "src"), "src")
-                  .select(F.col("dst").alias("id"), "label"))
-        step = labels.unionByName(pulled).groupBy("id").agg(F.min("label").alias("label"))
-        hop = step.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = (step.join(hop, "label", "left")
-                  .select("id", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        moved = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                 .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("artist_id"), F.col("label").alias("component"), "size")
+    star = sets.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst"))
+    artists = star.select(F.col("dst").alias("node")).distinct()
+    found = connected_components(star)
+    labels = (artists.join(found, "node", "left")
+              .select(F.col("node").alias("artist_id"), F.coalesce("component", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return spread_join(labels, sizes, "component").select("artist_id", "component", "size")

@@ -7,7 +7,6 @@ on its own page and the albums it touches.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +92,7 @@ def enrich(spark: SparkSession, raw_responses: DataFrame, submissions: DataFrame
     verdicts = (wanted.join(cat.checks, "playlist_id", "left")
                 .select("playlist_id", F.coalesce("verdict", F.lit("fetch_failed")).alias("verdict"),
                         "entries", "usable"))
-    tables_out = {name: VersionedTable(spark, os.path.join(out_dir, name))
+    tables_out = {name: VersionedTable(spark, storage.join(out_dir, name))
                   for name in ("verdicts", "dead_letters", "track_details", "track_features")}
     tables_out["verdicts"].write(verdicts)
     tables_out["dead_letters"].write(cat.dead_letters)

@@ -11,18 +11,16 @@ repeated: merging the same records again changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import responses
 from cratedig.plans.catalog import Catalog
-from cratedig.plans.upserts import _fresh_folder, _newest
+from cratedig.plans.upserts import _newest
+from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
-from cratedig.sources import tables
 
 CURRENT_COLUMNS = ["endpoint", "resource_id", "response_id", "crawl_id", "requested_at", "body"]
 
@@ -31,14 +29,12 @@ class IncrementalTrackDetails:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.current = VersionedTable(spark, os.path.join(path, "current"))
-        self.details = VersionedTable(spark, os.path.join(path, "track_details"))
+        self.current = VersionedTable(spark, storage.join(path, "current"))
+        self.details = VersionedTable(spark, storage.join(path, "track_details"))
 
     def _markers(self) -> list[str]:
-        if not os.path.isdir(self.path):
-            return []
-        return sorted(n for n in os.listdir(self.path)
-                      if n.startswith("progress-") and n.endswith(".json"))
+        return [n for n in storage.names(self.spark, self.path)
+                if n.startswith("progress-") and n.endswith(".json")]
 
     def progress(self) -> dict:
         """The durable progress marker: last cut-off processed and its table version.
@@ -49,23 +45,25 @@ class IncrementalTrackDetails:
         markers = self._markers()
         if not markers:
             return {"landed_through": None, "version": 0}
-        with open(os.path.join(self.path, markers[-1])) as fh:
-            return json.load(fh)
+        return json.loads(storage.read_text(self.spark, storage.join(self.path, markers[-1])))
 
-    def _save_progress(self, cutoff: dt.datetime, version: int) -> None:
+    def _save_progress(self, cutoff: int, version: int) -> None:
         number = len(self._markers()) + 1
-        final = os.path.join(self.path, f"progress-{number:08d}.json")
-        tmp = final + ".partial"
-        with open(tmp, "x") as fh:
-            json.dump({"landed_through": cutoff.isoformat(), "version": version}, fh)
-        os.rename(tmp, final)
-
-    def run(self, raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
-        """Process records landed after the marker and at or before ``cutoff``."""
+        storage.write_text(self.spark, storage.join(self.path, f"progress-{number:08d}.json"),
+                           json.dumps({"landed_through": cutoff, "version": version}))
+
+    def run(self, raw: DataFrame, cutoff: int) -> DataFrame:
+        """Process records landed after the marker and at or before ``cutoff``.
+
+        Both are microseconds since 1970 in UTC, so a job that moves to a machine
+        in another time zone neither skips nor repeats records.
+        """
         since = self.progress()["landed_through"]
-        window = F.col("landed_at") <= F.lit(cutoff)
+        if since is not None and cutoff <= since:
+            return self.table()
+        window = F.col("landed_at") <= F.timestamp_micros(F.lit(cutoff))
         if since is not None:
-            window = window & (F.col("landed_at") > F.lit(dt.datetime.fromisoformat(since)))
+            window = window & (F.col("landed_at") > F.timestamp_micros(F.lit(since)))
         fresh = (responses.current_documents(responses.with_outcome(raw.filter(window)))
                  .select(*CURRENT_COLUMNS))
         old = self.current.read()
@@ -82,12 +80,18 @@ class IncrementalTrackDetails:
 
 
 def incremental_track_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the incremental job once per landing month over the folder's records."""
+    """Bring the folder's track details up to date, one landing month at a time.
+
+    The table and its progress marker stay in a folder of their own, so a later
+    call only processes what has landed since, and a stopped call resumes.
+    """
     raw = tables.responses(spark, folder)
-    job = IncrementalTrackDetails(spark, _fresh_folder(spark, "incremental_track_details", folder))
-    month_end = F.add_months(F.date_trunc("month", F.col("landed_at")), 1)
-    cutoffs = sorted(r[0] for r in raw.select(month_end.cast("timestamp").alias("c")).distinct().collect())
-    result = None
+    job = IncrementalTrackDetails(spark, storage.job_folder(spark, "incremental_track_details", folder))
+    since = job.progress()["landed_through"]
+    fresh = raw if since is None else raw.filter(F.col("landed_at") > F.timestamp_micros(F.lit(since)))
+    ends = fresh.groupBy(F.date_trunc("month", F.col("landed_at"))).agg(F.max(F.unix_micros("landed_at")))
+    cutoffs = sorted(r[1] for r in ends.collect())
+    result = job.table() if since is not None else None
     for cutoff in cutoffs:
         result = job.run(raw, cutoff)
     return result

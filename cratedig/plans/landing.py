@@ -7,8 +7,6 @@ are computed once, and a filter on endpoint prunes whole folders.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +17,9 @@ from cratedig.sources.storage import VersionedTable
 PARTITIONS = ["endpoint", "landed_date"]
 
 
-def exists(path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a landed table."""
-    return _exists(path)
-
-
-def _exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS")) or (
-        os.path.isdir(path) and any(name.startswith("endpoint=") for name in os.listdir(path)))
+    return any(name == "_SUCCESS" or "=" in name for name in storage.names(spark, path))
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +37,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "resp
     partition count) are collected and turned into a partition filter.
     """
     partition_by = PARTITIONS if partition_by is None else partition_by
-    if _exists(path):
+    if exists(spark, path):
         touched = rows.select(*partition_by).distinct().collect()
         present = spark.read.schema(rows.schema).parquet(path).select(key, *partition_by)
         if touched:

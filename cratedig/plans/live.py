@@ -55,7 +55,7 @@ def fetch_round(spark: SparkSession, ids: DataFrame, endpoint: str,
     The answers are checkpointed once before landing, so every request is
     sent once even though landing reads its input twice.
     """
-    if landing_exists(landing_path):
+    if landing_exists(spark, landing_path):
         ids = ids.join(_usable(read_landed(spark, landing_path), endpoint), "resource_id", "left_anti")
     storage.checkpoint_root(spark)
     fetched = fetch_by_id(ids, endpoint, transport_factory, **fetch_options).checkpoint()

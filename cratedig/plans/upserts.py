@@ -10,7 +10,6 @@ response ids is a set union, and failed responses never take part.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +39,8 @@ class DocumentCatalog:
         self.spark = spark
         self.endpoint = endpoint
         self.columns = columns
-        self.docs = VersionedTable(spark, os.path.join(path, "docs"))
-        self.seen = VersionedTable(spark, os.path.join(path, "seen"))
+        self.docs = VersionedTable(spark, storage.join(path, "docs"))
+        self.seen = VersionedTable(spark, storage.join(path, "seen"))
 
     def _parse(self, current: DataFrame) -> DataFrame:
         if self.endpoint == "albums":
@@ -99,8 +98,8 @@ class PlaylistSnapshots:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.heads = VersionedTable(spark, os.path.join(path, "heads"))
-        self.members = VersionedTable(spark, os.path.join(path, "members"))
+        self.heads = VersionedTable(spark, storage.join(path, "heads"))
+        self.members = VersionedTable(spark, storage.join(path, "members"))
 
     def merge(self, batch: DataFrame) -> None:
         rows = responses.with_outcome(batch.filter(F.col("endpoint") == "playlists"))
@@ -145,29 +144,21 @@ def merge_all(target, batches: Iterable[DataFrame]) -> DataFrame:
     return target.table()
 
 
-def _fresh_folder(spark: SparkSession, job: str, folder: str) -> str:
-    base = storage.job_folder(spark, job, folder)
-    run = 1
-    while os.path.exists(os.path.join(base, f"run{run:04d}")):
-        run += 1
-    return os.path.join(base, f"run{run:04d}")
-
-
 def album_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.responses(spark, folder)
-    target = DocumentCatalog(spark, _fresh_folder(spark, "album_catalog", folder), "albums",
+    target = DocumentCatalog(spark, storage.job_folder(spark, "album_catalog", folder), "albums",
                              ALBUM_TABLE_COLUMNS)
     return merge_all(target, [b for _, b in landed_batches(raw)])
 
 
 def track_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.responses(spark, folder)
-    target = DocumentCatalog(spark, _fresh_folder(spark, "track_catalog", folder), "tracks",
+    target = DocumentCatalog(spark, storage.job_folder(spark, "track_catalog", folder), "tracks",
                              TRACK_TABLE_COLUMNS)
     return merge_all(target, [b for _, b in landed_batches(raw)])
 
 
 def playlist_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.responses(spark, folder)
-    target = PlaylistSnapshots(spark, _fresh_folder(spark, "playlist_snapshots", folder))
+    target = PlaylistSnapshots(spark, storage.job_folder(spark, "playlist_snapshots", folder))
     return merge_all(target, [b for _, b in landed_batches(raw)])

@@ -4,15 +4,18 @@ Written tables and checkpoints go to the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only a local session without that setting gets a
 fresh folder of its own; a cluster session without it is an error, because a
 machine-local folder does not survive the loss of an executor.
+
+Folders may be plain paths or URIs of any store Spark can write to: all file
+operations go through Hadoop's ``FileSystem``.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,20 +36,60 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+def join(folder: str, *names: str) -> str:
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def _at(spark: SparkSession, path: str):
+    """The path and the file system that holds it."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), there
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, there = _at(spark, path)
+    return fs.exists(there)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what ``folder`` holds; nothing when it does not exist."""
+    fs, there = _at(spark, folder)
+    if not fs.exists(there):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(there))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, there = _at(spark, path)
+    stream = fs.open(there)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the file in one step: readers see all of it or nothing."""
+    fs, there = _at(spark, path)
+    _, draft = _at(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(draft, there):
+        raise FileExistsError(path)
 
 
 def table_root(spark: SparkSession) -> str:
     """Folder for tables written by jobs, beside the checkpoints."""
-    root = checkpoint_root(spark)
-    base = os.path.dirname(_local_path(root).rstrip("/")) if _is_spark_subdir(root) else _local_path(root)
-    return os.path.join(base, "cratedig-tables")
+    root = checkpoint_root(spark).rstrip("/")
+    return join(root.rpartition("/")[0] if _is_spark_subdir(root) else root, "cratedig-tables")
 
 
 def _is_spark_subdir(root: str) -> bool:
     # SparkContext.setCheckpointDir appends a per-application UUID folder.
-    name = os.path.basename(root.rstrip("/"))
+    name = root.rpartition("/")[2]
     return len(name) == 36 and name.count("-") == 4
 
 
@@ -56,8 +99,20 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     The same job over the same input always writes to the same folder, so a
     re-run replaces its output instead of adding a second copy.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(table_root(spark), job, tag)
+    _, there = _at(spark, source)
+    full = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(there).toString()
+    return join(table_root(spark), job, hashlib.sha1(full.encode()).hexdigest()[:12])
+
+
+def materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back.
+
+    Like ``checkpoint()``, but as Parquet: smaller, and Spark knows its size when
+    it plans a join.
+    """
+    path = join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class VersionedTable:
@@ -73,34 +128,29 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def _numbers(self, committed: bool) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        found = []
-        for name in os.listdir(self.path):
-            if len(name) == 9 and name[0] == "v" and name[1:].isdigit():
-                done = os.path.exists(os.path.join(self.path, name, "_SUCCESS"))
-                if done or not committed:
-                    found.append(int(name[1:]))
-        return sorted(found)
+    def _numbers(self) -> list[int]:
+        return [int(name[1:]) for name in names(self.spark, self.path)
+                if len(name) == 9 and name[0] == "v" and name[1:].isdigit()]
+
+    def _folder(self, version: int) -> str:
+        return join(self.path, f"v{version:08d}")
 
     def latest(self) -> int:
         """Newest committed version, 0 when there is none."""
-        numbers = self._numbers(committed=True)
-        return numbers[-1] if numbers else 0
+        for version in reversed(self._numbers()):
+            if exists(self.spark, join(self._folder(version), "_SUCCESS")):
+                return version
+        return 0
 
     def read(self, version: int | None = None):
         version = self.latest() if version is None else version
-        if version == 0:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v{version:08d}"))
+        return self.spark.read.parquet(self._folder(version)) if version else None
 
     def write(self, df, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as a new version; returns its number."""
-        numbers = self._numbers(committed=False)
-        version = (numbers[-1] if numbers else 0) + 1
+        version = max(self._numbers(), default=0) + 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(os.path.join(self.path, f"v{version:08d}"))
+        writer.parquet(self._folder(version))
         return version

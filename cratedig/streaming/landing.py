@@ -9,8 +9,6 @@ stream continues where it stopped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,14 +106,12 @@ def stream_hourly_outcomes(stream: DataFrame, table: str, checkpoint: str,
     _run(hourly.writeStream.outputMode("append").foreachBatch(append), checkpoint)
 
 
-def _committed_batches(table: str) -> dict[int, str]:
+def _committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
     """Batch id to its first committed folder; a replayed batch may have left more."""
     found: dict[int, str] = {}
-    if not os.path.isdir(table):
-        return found
-    for name in sorted(os.listdir(table)):
-        if name.startswith("batch-") and os.path.exists(os.path.join(table, name, "_SUCCESS")):
-            found.setdefault(int(name.split("-")[1]), os.path.join(table, name))
+    for name in storage.names(spark, table):
+        if name.startswith("batch-") and storage.exists(spark, storage.join(table, name, "_SUCCESS")):
+            found.setdefault(int(name.split("-")[1]), storage.join(table, name))
     return found
 
 
@@ -126,17 +122,16 @@ def write_batch_once(batch: DataFrame, table: str, batch_id: int) -> None:
     finds the first one's commit and writes nothing, and a run that died
     mid-write is retried in a fresh attempt folder.
     """
-    if batch_id in _committed_batches(table):
+    spark = batch.sparkSession
+    if batch_id in _committed_batches(spark, table):
         return
-    attempt = 0
-    while os.path.exists(os.path.join(table, f"batch-{batch_id:08d}-{attempt:02d}")):
-        attempt += 1
-    batch.write.mode("errorifexists").parquet(os.path.join(table, f"batch-{batch_id:08d}-{attempt:02d}"))
+    attempts = [n for n in storage.names(spark, table) if n.startswith(f"batch-{batch_id:08d}-")]
+    batch.write.mode("errorifexists").parquet(storage.join(table, f"batch-{batch_id:08d}-{len(attempts):02d}"))
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed micro-batches of ``table``, one folder per batch id."""
-    folders = list(_committed_batches(table).values())
+    folders = list(_committed_batches(spark, table).values())
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
@@ -144,7 +139,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def _stream_folders(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     base = storage.job_folder(spark, job, folder)
-    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    return storage.join(base, "table"), storage.join(base, "checkpoint")
 
 
 def _folder_stream(spark: SparkSession, folder: str) -> DataFrame:

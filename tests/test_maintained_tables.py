@@ -57,6 +57,10 @@ def test_playlist_snapshots_replace_whole_playlist(spark, scratch):
     assert rows == [(0, "t1"), (1, "t2")]
 
 
+def micros(moment):
+    return int(moment.timestamp() * 1_000_000)
+
+
 def test_incremental_details_equal_full_run(spark, scratch):
     import datetime as dt
 
@@ -64,10 +68,10 @@ def test_incremental_details_equal_full_run(spark, scratch):
     job = IncrementalTrackDetails(spark, os.path.join(scratch, "inc"))
     t0 = dt.datetime(2026, 6, 1)
     for minutes in (15, 45, 45, 10_000):
-        job.run(raw, t0 + dt.timedelta(minutes=minutes))
+        job.run(raw, micros(t0 + dt.timedelta(minutes=minutes)))
     # A fresh job object over the same folder resumes from the marker.
     again = IncrementalTrackDetails(spark, os.path.join(scratch, "inc"))
-    again.run(raw, t0 + dt.timedelta(minutes=20_000))
+    again.run(raw, micros(t0 + dt.timedelta(minutes=20_000)))
     full = Catalog.from_raw(raw).details
     assert sorted(again.table().collect()) == sorted(full.select(*again.table().columns).collect())
 
