@@ -46,15 +46,19 @@ def _encoding(content: bytes) -> tiktoken.Encoding:
 
 
 def _with_ids(rows: DataFrame, ranks: Broadcast) -> DataFrame:
-    """``text`` replaced by ``ids``."""
-    @F.arrow_udf("binary")
+    """``text`` replaced by ``ids`` and ``raw``, the bytes decoded from them; both in one pass through Python."""
+    @F.arrow_udf("struct<ids: binary, raw: binary>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks.value)
         for column in texts:
-            yield pa.array([np.array(encoding.encode_ordinary(t.as_py() or ""), "<u4").tobytes() for t in column],
-                           pa.binary())
+            ids, raw = [], []
+            for text in column:
+                found = encoding.encode_ordinary(text.as_py() or "")
+                ids.append(np.array(found, "<u4").tobytes())
+                raw.append(encoding.decode_bytes(found))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(raw, pa.binary())], names=["ids", "raw"])
 
-    return rows.withColumn("ids", encode("text")).drop("text")
+    return rows.withColumn("tokens", encode("text")).select(*[c for c in rows.columns if c != "text"], "tokens.*")
 
 
 # The library's pattern syntax and this module's differ in which controls count as white space, so it is spelled out.
@@ -102,7 +106,7 @@ def _joints(long: DataFrame, chunk: int, overlap: int) -> DataFrame:
 
 
 def encoded(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """Per document: doc_id and ids."""
+    """Per document: doc_id, ids and ``raw``, the bytes that the ids decode to."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = _with_ids(rows.filter(F.char_length("text") <= chunk), ranks)
     long = rows.filter(F.char_length("text") > chunk)
@@ -115,9 +119,12 @@ def encoded(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int
                       F.concat(F.array(F.lit(0).cast("bigint")), "cuts").alias("s"), ends.alias("e"))).alias("piece", "at"))
               .select("doc_id", "piece", F.substring("text", (F.col("at.s") + 1).cast("int"),
                                                      (F.col("at.e") - F.col("at.s")).cast("int")).alias("text")))
-    parts = F.array_sort(F.collect_list(F.struct("piece", "ids")))
-    whole = _with_ids(pieces.repartition("doc_id", "piece"), ranks).groupBy("doc_id").agg(
-        F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part["ids"])).alias("ids"))
+    parts = F.array_sort(F.collect_list(F.struct("piece", "ids", "raw")))
+
+    def whole_column(name: str) -> Column:
+        return F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part[name])).alias(name)
+
+    whole = _with_ids(pieces.repartition("doc_id", "piece"), ranks).groupBy("doc_id").agg(whole_column("ids"), whole_column("raw"))
     return short.unionByName(whole)
 
 

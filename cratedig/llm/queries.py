@@ -55,7 +55,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
     rows = bpe.encoded(docs, ranks)
     return rows.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                       F.sha2("raw", 256).alias("decoded_sha256"))
 
 
 def bpe_token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,12 +23,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, chunk, overlap):
     library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     loaded = bpe.load_ranks(spark, path)
     rows = bpe.encoded(frame(spark, TEXTS), loaded, chunk, overlap)
-    rows = rows.withColumn("raw", bpe.decoded(rows["ids"], loaded)).collect()
+    again = {r.doc_id: bytes(r.again) for r in rows.select("doc_id", bpe.decoded(rows["ids"], loaded).alias("again")).collect()}
+    rows = rows.collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         text = TEXTS[row.doc_id - 1] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert bytes(row.raw) == text.encode()
+        assert bytes(row.raw) == again[row.doc_id] == text.encode()
 
 
 def test_unigram_counts_equal_the_library(spark):
