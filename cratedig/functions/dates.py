@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = "^[0-9]{4}$"
-_MONTH = "^[0-9]{4}-[0-9]{2}$"
-_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_YEAR = "^[0-9]{4}\\z"
+_MONTH = "^[0-9]{4}-[0-9]{2}\\z"
+_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def _valid_month(text: Column) -> Column:

@@ -26,6 +26,19 @@ def parse(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+def is_one_value(body: Column) -> Column:
+    """True when the text is exactly one JSON value.
+
+    The parser stops after the first complete value and ignores what follows, so
+    the text is parsed inside an array and inside an object: whatever follows the
+    value breaks one of them.
+    """
+    listed = parse(F.concat(F.lit("["), body, F.lit("]")))
+    named = parse(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+            & F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull())
+
+
 def node(doc: Column, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``), NULL when absent."""
     if path == "$":

@@ -31,17 +31,13 @@ def outcome(status: Column, body: Column) -> Column:
     """
     text = json.trimmed(body)
     head = F.substring(text, 1, 1)
-    tail = F.substring(text, -1, 1)
     ws = "[ \\t\\n\\r]*"
     return (
         F.when(status.isNull(), F.lit(IO_ERROR))
         .when(status == 429, F.lit(RATE_LIMITED))
         .when((status < 200) | (status > 299), F.lit(HTTP_ERROR))
-        .when(body.isNull() | (text == ""), F.lit(EMPTY))
-        .when(json.parse(body).isNull(), F.lit(MALFORMED))
-        # Spark's parser stops after the first complete value; text after it
-        # ({"a": 1} xyz) makes the body malformed.
-        .when(((head == "{") & (tail != "}")) | ((head == "[") & (tail != "]")), F.lit(MALFORMED))
+        .when(body.isNull() | body.rlike("(?U)\\A\\s*\\z"), F.lit(EMPTY))
+        .when(~json.is_one_value(body), F.lit(MALFORMED))
         .when(head == "{", F.when(text.rlike("^\\{" + ws + "\\}$"), F.lit(EMPTY)).otherwise(F.lit(OK)))
         .when(head == "[", F.when(text.rlike("^\\[" + ws + "\\]$"), F.lit(EMPTY)).otherwise(F.lit(MALFORMED)))
         .otherwise(F.lit(EMPTY))

@@ -21,7 +21,7 @@ LINK_PREFIX = "https://open.musiccat.example/playlist/"
 _FORMS = (
     "(?s)^(?:(" + ID_PATTERN + ")"
     "|catalog:playlist:(" + ID_PATTERN + ")"
-    "|https://open\\.musiccat\\.example/playlist/(" + ID_PATTERN + ")(?:\\?.*)?)$"
+    "|https://open\\.musiccat\\.example/playlist/(" + ID_PATTERN + ")(?:\\?.*)?)\\z"
 )
 
 

@@ -18,8 +18,8 @@ def submission_validation(submissions: DataFrame) -> DataFrame:
     Verdicts: null_ref, empty_ref, bad_ref, duplicate (an earlier submission to
     the same crawl, by submitted_at then submission_id, named the same id) or
     ok.  The first submission of each (crawl, playlist) comes from an
-    aggregation with a map-side step, joined back, so a playlist submitted in
-    a third of all rows never lands whole in one task.
+    aggregation with a map-side step and is joined back by its unique id, so a
+    playlist submitted in a third of all rows never lands whole in one task.
     """
     ref = clean_ref(F.col("playlist_ref"))
     parsed = submissions.select(
@@ -30,12 +30,12 @@ def submission_validation(submissions: DataFrame) -> DataFrame:
     named = parsed.filter(F.col("pid").isNotNull())
     first = (named.groupBy("crawl_id", "pid")
              .agg(F.min(F.struct("submitted_at", "submission_id"))["submission_id"].alias("first_id")))
-    ranked = parsed.join(first, ["crawl_id", "pid"], "left")
+    ranked = parsed.join(first.select("first_id"), F.col("submission_id") == F.col("first_id"), "left")
     return ranked.select(
         "submission_id", "crawl_id",
         F.when(F.col("rejected").isNull(), F.col("pid")).alias("playlist_id"),
         F.coalesce(F.col("rejected"),
-                   F.when(F.col("submission_id") == F.col("first_id"), F.lit("ok"))
+                   F.when(F.col("first_id").isNotNull(), F.lit("ok"))
                    .otherwise(F.lit("duplicate"))).alias("verdict"),
     )
 

@@ -23,7 +23,7 @@ RESPONSE_COLUMNS = ["response_id", "crawl_id", "endpoint", "resource_id", "reque
 # of them (not just response_id) gives the same rows, because copies are exact,
 # but lets filters on endpoint, resource, crawl or outcome run below the
 # de-duplication shuffle, down to the Parquet scan.
-COPY_KEYS = ["response_id", "endpoint", "resource_id", "crawl_id", "outcome"]
+COPY_KEYS = ["response_id", "endpoint", "resource_id", "crawl_id"]
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
@@ -32,7 +32,12 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 
 def label(raw: DataFrame) -> DataFrame:
     """Labelled responses: one row per response_id, with ``outcome``."""
-    return with_outcome(raw).dropDuplicates(COPY_KEYS)
+    return with_outcome(raw).dropDuplicates([*COPY_KEYS, "outcome"])
+
+
+def distinct_requests(raw: DataFrame) -> DataFrame:
+    """One row per response_id without its body: enough for reports on times, attempts and status."""
+    return raw.drop("body").dropDuplicates(COPY_KEYS)
 
 
 def response_outcomes(labelled: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def dead_letters(labelled: DataFrame, current: DataFrame, rows: DataFrame | None
     failed = failed.join(failed_bodies, "response_id", "left").select(
         "endpoint", "resource_id", "response_id", "outcome", "status", "body", "failures")
     missing = (needed_resources(current)
-               .join(keyed.select("endpoint", "resource_id"), ["endpoint", "resource_id"], "left_anti")
+               .join(keyed.select("endpoint", "resource_id").distinct(), ["endpoint", "resource_id"], "left_anti")
                .select("endpoint", "resource_id",
                        F.lit(None).cast("bigint").alias("response_id"),
                        F.lit("missing").alias("outcome"),
@@ -184,9 +189,9 @@ def refetch_queue(labelled: DataFrame) -> DataFrame:
     )
 
 
-def stale_documents(current: DataFrame, labelled: DataFrame, max_age_days: int = 30) -> DataFrame:
+def stale_documents(current: DataFrame, requests: DataFrame, max_age_days: int = 30) -> DataFrame:
     """Current documents requested more than ``max_age_days`` before the newest request."""
-    newest = labelled.select(F.max("requested_at")).scalar()
+    newest = requests.select(F.max("requested_at")).scalar()
     age = seconds_between(F.col("requested_at"), newest)
     return (current.select("endpoint", "resource_id", "requested_at")
             .filter(age > max_age_days * 86_400)
@@ -216,28 +221,28 @@ def redelivered_records(raw: DataFrame) -> DataFrame:
                     ((F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))).alias("identical")))
 
 
-def late_landings(labelled: DataFrame, max_delay_s: int = 3600) -> DataFrame:
+def late_landings(requests: DataFrame, max_delay_s: int = 3600) -> DataFrame:
     """Responses landed more than ``max_delay_s`` after their request, per crawl and endpoint."""
     delay = seconds_between(F.col("requested_at"), F.col("landed_at"))
-    return (labelled.select("crawl_id", "endpoint", delay.alias("delay"))
+    return (requests.select("crawl_id", "endpoint", delay.alias("delay"))
             .filter(F.col("delay") > max_delay_s)
             .groupBy("crawl_id", "endpoint")
             .agg(F.count(F.lit(1)).alias("late"), F.max("delay").alias("max_delay_s")))
 
 
-def hourly_request_volume(labelled: DataFrame) -> DataFrame:
+def hourly_request_volume(requests: DataFrame) -> DataFrame:
     """Requests, attempts and rate-limited answers per endpoint and UTC hour."""
-    return (labelled.groupBy(utc_hour(F.col("requested_at")).alias("hour"), "endpoint")
+    return (requests.groupBy(utc_hour(F.col("requested_at")).alias("hour"), "endpoint")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum("attempts").cast("bigint").alias("attempts_sum"),
-                 F.count_if(F.col("outcome") == oc.RATE_LIMITED).alias("rate_limited")))
+                 F.count_if(F.col("status") == 429).alias("rate_limited")))
 
 
-def landing_delay_quantiles(labelled: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def landing_delay_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 landing delay per endpoint (rank error about n/accuracy)."""
     delay = seconds_between(F.col("requested_at"), F.col("landed_at"))
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
-    return (labelled.groupBy("endpoint")
+    return (requests.groupBy("endpoint")
             .agg(F.count(F.lit(1)).alias("responses"), q.alias("q"))
             .select("endpoint", "responses",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))

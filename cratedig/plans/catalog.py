@@ -25,22 +25,26 @@ from cratedig.sources import tables
 class Catalog:
     """All derived catalog relations of one set of landed responses."""
 
-    def __init__(self, labelled: DataFrame | None, rows: DataFrame | None = None):
+    def __init__(self, labelled: DataFrame | None, rows: DataFrame | None = None,
+                 requests: DataFrame | None = None):
         """``labelled``: one row per response_id with ``outcome``.
 
         ``rows``: the same records with ``outcome`` but possibly with
         redelivered copies; current documents are picked from it directly,
         which saves a shuffle of every body.  Defaults to ``labelled``.
+        ``requests``: one row per response_id, without bodies and outcomes, for
+        reports that need neither.  Defaults to ``labelled``.
         A catalog built from current documents alone has neither; only the
         relations derived from documents are available then.
         """
         self.labelled = labelled
         self.rows = labelled if rows is None else rows
+        self.requests = labelled if requests is None else requests
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> "Catalog":
         """From raw landed records, which may contain redelivered copies."""
-        return cls(responses.label(raw), responses.with_outcome(raw))
+        return cls(responses.label(raw), responses.with_outcome(raw), responses.distinct_requests(raw))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Catalog":

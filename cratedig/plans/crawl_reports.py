@@ -28,7 +28,7 @@ def crawl_restart_backlog(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_folder(spark, folder)
     subs = tables.submissions(spark, folder)
     return crawl.crawl_restart_backlog(tables.crawl_runs(spark, folder),
-                                       crawl.submission_validation(subs), subs, cat.outcomes)
+                                       crawl.submission_validation(subs), subs, cat.requests)
 
 
 def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_folder(spark, folder)
-    return crawl.retry_rule_violations(cat.labelled, tables.attempts(spark, folder),
+    return crawl.retry_rule_violations(cat.requests, tables.attempts(spark, folder),
                                        tables.crawl_runs(spark, folder))
 
 
@@ -52,4 +52,4 @@ def attempt_latency_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_path_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_folder(spark, folder)
-    return crawl.request_path_mismatches(tables.attempts(spark, folder), cat.labelled)
+    return crawl.request_path_mismatches(tables.attempts(spark, folder), cat.requests)

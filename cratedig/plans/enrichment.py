@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import albums, crawl
+from cratedig.operators.graph import spread_join
 from cratedig.plans.catalog import Catalog
 from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
@@ -44,7 +45,7 @@ def stage_counts(cat: Catalog) -> DataFrame:
         F.count(F.lit(1)).alias("tracks"), F.count_distinct("album_id").alias("albums"))
     docs_per_id = (cat.track_docs.filter(F.col("track_id").isNotNull())
                    .groupBy("track_id").agg(F.count(F.lit(1)).alias("docs")))
-    per_album_track = (cat.expanded.join(docs_per_id, "track_id", "left")
+    per_album_track = (spread_join(cat.expanded, docs_per_id, "track_id", "left")
                        .groupBy("playlist_id")
                        .agg(F.count(F.lit(1)).alias("album_tracks"),
                             F.sum(F.coalesce("docs", F.lit(0))).alias("details")))

@@ -11,14 +11,13 @@ repeated: merging the same records again changes nothing.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import responses
 from cratedig.plans.catalog import Catalog
-from cratedig.plans.upserts import _newest
+from cratedig.plans.upserts import _newest, landed_between, landing_months
 from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
 
@@ -28,29 +27,13 @@ CURRENT_COLUMNS = ["endpoint", "resource_id", "response_id", "crawl_id", "reques
 class IncrementalTrackDetails:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.marker = storage.Progress(spark, path)
         self.current = VersionedTable(spark, storage.join(path, "current"))
         self.details = VersionedTable(spark, storage.join(path, "track_details"))
 
-    def _markers(self) -> list[str]:
-        return [n for n in storage.names(self.spark, self.path)
-                if n.startswith("progress-") and n.endswith(".json")]
-
     def progress(self) -> dict:
-        """The durable progress marker: last cut-off processed and its table version.
-
-        Markers are numbered files written once each; the newest complete one
-        wins, so moving the marker never overwrites or deletes anything.
-        """
-        markers = self._markers()
-        if not markers:
-            return {"landed_through": None, "version": 0}
-        return json.loads(storage.read_text(self.spark, storage.join(self.path, markers[-1])))
-
-    def _save_progress(self, cutoff: int, version: int) -> None:
-        number = len(self._markers()) + 1
-        storage.write_text(self.spark, storage.join(self.path, f"progress-{number:08d}.json"),
-                           json.dumps({"landed_through": cutoff, "version": version}))
+        """The last cut-off processed and its table version."""
+        return self.marker.read() or {"landed_through": None, "version": 0}
 
     def run(self, raw: DataFrame, cutoff: int) -> DataFrame:
         """Process records landed after the marker and at or before ``cutoff``.
@@ -61,10 +44,7 @@ class IncrementalTrackDetails:
         since = self.progress()["landed_through"]
         if since is not None and cutoff <= since:
             return self.table()
-        window = F.col("landed_at") <= F.timestamp_micros(F.lit(cutoff))
-        if since is not None:
-            window = window & (F.col("landed_at") > F.timestamp_micros(F.lit(since)))
-        fresh = (responses.current_documents(responses.with_outcome(raw.filter(window)))
+        fresh = (responses.current_documents(responses.with_outcome(landed_between(raw, since, cutoff)))
                  .select(*CURRENT_COLUMNS))
         old = self.current.read()
         merged = fresh if old is None else old.select(*CURRENT_COLUMNS).unionByName(fresh)
@@ -72,7 +52,7 @@ class IncrementalTrackDetails:
             _newest(merged, ["endpoint", "resource_id"], ["requested_at", "response_id"]))
         cat = Catalog.from_current(self.current.read(version))
         details_version = self.details.write(cat.details)
-        self._save_progress(cutoff, details_version)
+        self.marker.write(landed_through=cutoff, version=details_version)
         return self.table()
 
     def table(self) -> DataFrame:
@@ -88,9 +68,7 @@ def incremental_track_details(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.responses(spark, folder)
     job = IncrementalTrackDetails(spark, storage.job_folder(spark, "incremental_track_details", folder))
     since = job.progress()["landed_through"]
-    fresh = raw if since is None else raw.filter(F.col("landed_at") > F.timestamp_micros(F.lit(since)))
-    ends = fresh.groupBy(F.date_trunc("month", F.col("landed_at"))).agg(F.max(F.unix_micros("landed_at")))
-    cutoffs = sorted(r[1] for r in ends.collect())
+    cutoffs = landing_months(raw, since)
     result = job.table() if since is not None else None
     for cutoff in cutoffs:
         result = job.run(raw, cutoff)

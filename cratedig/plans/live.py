@@ -27,16 +27,18 @@ from cratedig.sources.fetch import Transport, fetch_by_id
 def fetched_records(fetched: DataFrame, crawl_id: int) -> DataFrame:
     """Fetch results as landing records of ``crawl_id``.
 
-    The response id is a hash of (crawl, endpoint, resource), so a task
-    retried after a failure lands the same id and the landing anti-join keeps
-    one copy.
+    The response id is a hash of (crawl, endpoint, resource, request time).
+    ``fetched`` is stored before it lands, so a retried task lands the same id
+    and the landing anti-join keeps one copy, while a resource that failed and
+    is requested again gets a new id.
     """
     now = F.lit(dt.datetime.now(dt.timezone.utc))
+    requested_at = F.coalesce(F.col("requested_at"), now)
     return fetched.select(
-        F.xxhash64(F.lit(crawl_id), "endpoint", "resource_id").alias("response_id"),
+        F.xxhash64(F.lit(crawl_id), "endpoint", "resource_id", requested_at).alias("response_id"),
         F.lit(crawl_id).cast("bigint").alias("crawl_id"),
         "endpoint", "resource_id",
-        F.coalesce(F.col("requested_at"), now).alias("requested_at"),
+        requested_at.alias("requested_at"),
         now.alias("landed_at"),
         "attempts", "status", "error", "body",
     ).select(*[F.col(f.name).cast(f.dataType) for f in tables.RESPONSES.fields])

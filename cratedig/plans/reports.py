@@ -164,7 +164,7 @@ def refetch_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_documents(spark: SparkSession, folder: str) -> DataFrame:
     cat = _catalog(spark, folder)
-    return responses.stale_documents(cat.documents, cat.labelled)
+    return responses.stale_documents(cat.documents, cat.requests)
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,15 +172,15 @@ def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.late_landings(_catalog(spark, folder).labelled)
+    return responses.late_landings(_catalog(spark, folder).requests)
 
 
 def hourly_request_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.hourly_request_volume(_catalog(spark, folder).labelled)
+    return responses.hourly_request_volume(_catalog(spark, folder).requests)
 
 
 def landing_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.landing_delay_quantiles(_catalog(spark, folder).labelled)
+    return responses.landing_delay_quantiles(_catalog(spark, folder).requests)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +229,7 @@ def distinct_tracks_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_hitter_albums(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitter_albums(_catalog(spark, folder).labelled)
+    return sketches.heavy_hitter_albums(_catalog(spark, folder).requests)
 
 
 def popularity_quantiles_by_album_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,6 @@ response ids is a set union, and failed responses never take part.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,38 +125,44 @@ class PlaylistSnapshots:
         return self.members.read().select(*SNAPSHOT_COLUMNS)
 
 
-def landed_batches(raw: DataFrame) -> list[tuple[object, DataFrame]]:
-    """Split records into batches by UTC landing month, oldest first.
+def landed_between(raw: DataFrame, since: int | None, cutoff: int) -> DataFrame:
+    """Records landed after ``since`` and up to ``cutoff``, in UTC microseconds; the range reaches the scan."""
+    rows = raw.filter(F.col("landed_at") <= F.timestamp_micros(F.lit(cutoff)))
+    return rows if since is None else rows.filter(F.col("landed_at") > F.timestamp_micros(F.lit(since)))
 
-    Only the handful of month starts reach the driver; the batches stay
-    DataFrames.
-    """
-    month = F.date_trunc("month", F.col("landed_at"))
-    starts = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect())
-    return [(s, raw.filter(month == F.lit(s))) for s in starts]
+
+def landing_months(raw: DataFrame, since: int | None) -> list[int]:
+    """The last landing time of each month with records after ``since``, oldest first."""
+    fresh = raw if since is None else raw.filter(F.col("landed_at") > F.timestamp_micros(F.lit(since)))
+    ends = fresh.groupBy(F.date_trunc("month", F.col("landed_at"))).agg(F.max(F.unix_micros("landed_at")))
+    return sorted(r[1] for r in ends.collect())
 
 
-def merge_all(target, batches: Iterable[DataFrame]) -> DataFrame:
-    for batch in batches:
-        target.merge(batch)
+def merge_new(target, raw: DataFrame, path: str) -> DataFrame:
+    """Merge what has landed since the last call, month by month, and return the table.
+
+    The marker moves after each merge.  A call that stops midway is resumed by the
+    next one, and a call without new records writes nothing.
+    """
+    progress = storage.Progress(raw.sparkSession, path)
+    since = progress.read().get("landed_through")
+    for cutoff in landing_months(raw, since):
+        target.merge(landed_between(raw, since, cutoff))
+        progress.write(landed_through=cutoff)
+        since = cutoff
     return target.table()
 
 
 def album_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.responses(spark, folder)
-    target = DocumentCatalog(spark, storage.job_folder(spark, "album_catalog", folder), "albums",
-                             ALBUM_TABLE_COLUMNS)
-    return merge_all(target, [b for _, b in landed_batches(raw)])
+    path = storage.job_folder(spark, "album_catalog", folder)
+    return merge_new(DocumentCatalog(spark, path, "albums", ALBUM_TABLE_COLUMNS), tables.responses(spark, folder), path)
 
 
 def track_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.responses(spark, folder)
-    target = DocumentCatalog(spark, storage.job_folder(spark, "track_catalog", folder), "tracks",
-                             TRACK_TABLE_COLUMNS)
-    return merge_all(target, [b for _, b in landed_batches(raw)])
+    path = storage.job_folder(spark, "track_catalog", folder)
+    return merge_new(DocumentCatalog(spark, path, "tracks", TRACK_TABLE_COLUMNS), tables.responses(spark, folder), path)
 
 
 def playlist_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.responses(spark, folder)
-    target = PlaylistSnapshots(spark, storage.job_folder(spark, "playlist_snapshots", folder))
-    return merge_all(target, [b for _, b in landed_batches(raw)])
+    path = storage.job_folder(spark, "playlist_snapshots", folder)
+    return merge_new(PlaylistSnapshots(spark, path), tables.responses(spark, folder), path)

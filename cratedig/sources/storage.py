@@ -12,6 +12,7 @@ operations go through Hadoop's ``FileSystem``.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
 
@@ -115,6 +116,24 @@ def materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Progress:
+    """A durable marker of how far a job has come: numbered files, each written once; the newest counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _markers(self) -> list[str]:
+        return [n for n in names(self.spark, self.path) if n.startswith("progress-") and n.endswith(".json")]
+
+    def read(self) -> dict:
+        markers = self._markers()
+        return json.loads(read_text(self.spark, join(self.path, markers[-1]))) if markers else {}
+
+    def write(self, **state: int) -> None:
+        write_text(self.spark, join(self.path, f"progress-{len(self._markers()) + 1:08d}.json"), json.dumps(state))
+
+
 class VersionedTable:
     """A table kept as numbered, immutable versions ``v00000001``, ``v00000002`` ...
 

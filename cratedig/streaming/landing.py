@@ -60,40 +60,36 @@ def stream_dead_letters(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(stream.writeStream.foreachBatch(quarantine_batch), checkpoint)
 
 
-def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str,
-                          copy_delay: str = "1 day") -> None:
+def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Keep live counts of distinct responses per endpoint and outcome in ``table``.
 
-    Copies carry the landing time of their original, so de-duplication state
-    is kept only ``copy_delay`` behind the newest landing time seen; the count
-    state holds one row per (endpoint, outcome).  Each batch rewrites the
-    small result table with the complete counts as a new version.
+    The outcomes seen are themselves a table that each batch extends with the
+    responses it does not hold yet, so files may arrive in any order and as late
+    as they like.  Each batch writes the complete counts as a new version.
     """
-    counts = (stream.withColumn("outcome", oc.outcome(F.col("status"), F.col("body")))
-              .withWatermark("landed_at", copy_delay)
-              .dropDuplicates(["response_id", "landed_at"])
-              .groupBy("endpoint", "outcome")
-              .agg(F.count(F.lit(1)).alias("responses")))
-
-    versions = VersionedTable(stream.sparkSession, table)
+    spark = stream.sparkSession
+    versions, seen = VersionedTable(spark, table), storage.join(table, "seen")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        versions.write(batch)
+        rows = landed_rows(batch).select("response_id", "endpoint", "outcome")
+        append_new(spark, rows, seen, partition_by=["endpoint"])
+        versions.write(spark.read.schema(rows.schema).parquet(seen).groupBy("endpoint", "outcome")
+                       .agg(F.count(F.lit(1)).alias("responses")))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(stream.writeStream.foreachBatch(publish), checkpoint)
 
 
 def stream_hourly_outcomes(stream: DataFrame, table: str, checkpoint: str,
                            lateness: str = "2 hours") -> None:
     """Outcome counts per hour of request time, dropping rows more than ``lateness`` late.
 
-    The watermark trails the newest ``requested_at`` by ``lateness``; an hour
-    is appended to ``table`` once the watermark passes its end.  A row is
-    dropped when its request time is behind the watermark that the previous
-    micro-batch set (Spark's rule for late events), so each hour is written
-    once and never revised.
+    A row that landed later than that after its request is dropped by its own two
+    times, however the stream is cut into batches.  The watermark only closes
+    hours: it trails the newest ``requested_at`` by ``lateness``, and an hour is appended to
+    ``table`` once the watermark passes its end.
     """
-    hourly = (stream.withColumn("outcome", oc.outcome(F.col("status"), F.col("body")))
+    hourly = (stream.filter(F.expr(f"landed_at <= requested_at + interval {lateness}"))
+              .withColumn("outcome", oc.outcome(F.col("status"), F.col("body")))
               .withWatermark("requested_at", lateness)
               .dropDuplicates(["response_id", "requested_at"])
               .groupBy(F.window("requested_at", "1 hour").alias("w"), "endpoint", "outcome")
