@@ -116,6 +116,11 @@ def joined(texts: list[bytes], gap: int = 1) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer((b"\n" * gap).join([*texts, b""]), np.uint8), offsets
 
 
+def once(function):
+    """Keep the optimizer from copying a costly function into filters and projections that use its result."""
+    return function.asNondeterministic()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a Spark schema given as DDL."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.blocks import arrow_schema
+from cratedig.llm.blocks import arrow_schema, once
 from cratedig.sources import storage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,7 +58,7 @@ def _with_ids(rows: DataFrame, ranks: Broadcast) -> DataFrame:
                 raw.append(encoding.decode_bytes(found))
             yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(raw, pa.binary())], names=["ids", "raw"])
 
-    return rows.withColumn("tokens", encode("text")).select(*[c for c in rows.columns if c != "text"], "tokens.*")
+    return rows.withColumn("tokens", once(encode)("text")).select(*[c for c in rows.columns if c != "text"], "tokens.*")
 
 
 # The library's pattern syntax and this module's differ in which controls count as white space, so it is spelled out.

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratedig.llm.blocks import once
+
 
 TRAINING_PAGES = 200
 
@@ -288,4 +290,4 @@ def extracted(pages: DataFrame, limit: int = TRAINING_PAGES) -> DataFrame:
         for column in pages:
             yield pa.array([main_text(html.as_py() or "", chain) for html in column], pa.string())
 
-    return pages.select("page_id", "url", extract("html").alias("text"))
+    return pages.select("page_id", "url", once(extract)("html").alias("text"))

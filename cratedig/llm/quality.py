@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.llm.blocks import (
-    NON_SPACE, RangeHash, arrow_schema, blocks, byte_table, joined, mix, word_bounds)
+    NON_SPACE, RangeHash, arrow_schema, blocks, byte_table, joined, mix, once, word_bounds)
 from cratedig.sources import storage
 
 ORDER, BITS = 4, 5
@@ -189,7 +189,7 @@ def scored(docs: DataFrame, model: Broadcast) -> DataFrame:
             yield pa.StructArray.from_arrays(
                 [pa.array(a, f.type) for a, f in zip(arrays, kind)], fields=list(kind))
 
-    return docs.withColumn("quality_facts", measure(F.col("text").cast("binary")))
+    return docs.withColumn("quality_facts", once(measure)(F.col("text").cast("binary")))
 
 
 def base_failed(fact: Column) -> Column:

@@ -24,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cratedig.llm.blocks import once
+
 MARK = "▁"
 REMEMBERED = 1_000_000
 _UNKNOWN_COST = 10.0
@@ -106,4 +108,4 @@ def token_count(text: Column, pieces: Broadcast) -> Column:
         for column in texts:
             yield pa.array([counter(t.as_py() or "") for t in column], pa.int64())
 
-    return count(text)
+    return once(count)(text)
