@@ -37,6 +37,8 @@ from cratedig.operators.graph import connected_components, spread_join
 from cratedig.sources import storage
 
 GROUPS, CELL = 8, 20_000
+#: Fingerprints whose cells one task lists; each falls in 70.
+SHARE = 20_000
 _LINKS = "src bigint, dst bigint"
 _LOW, _ONE = np.uint64(0x5555555555555555), np.uint64(1)
 
@@ -146,7 +148,8 @@ def _ended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]
 
 def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Links between distinct fingerprints (``fingerprint``, ``node``): src, dst, enough to connect each group."""
-    placed = prints.select(F.explode(_cells(distance)).alias("cell"), "fingerprint", "node")
+    dealt = prints.repartition(prints.count() // SHARE + 1, "fingerprint")
+    placed = dealt.select(F.explode(_cells(distance)).alias("cell"), "fingerprint", "node")
     # A crowded cell is cut into slices by fingerprint; every pair of slices meets in a cell of its own.
     crowded = (placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CELL)
                .select("cell", F.ceil(F.col("n") / CELL).alias("slices")))
