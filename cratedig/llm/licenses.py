@@ -144,7 +144,7 @@ def _detections(spaced: Column) -> Column:
 
 
 def _resolved(detections: Column) -> Column:
-    """Labels of the detections that no better one contains, and the best rank among them."""
+    """Labels of the detections that no better one contains, and the confidence in the best of them."""
     nothing = F.lit(-1)
     start = F.struct(*[nothing.alias(f"reach{r}") for r in CONFIDENCE], F.lit(9).alias("rank"),
                      F.array().cast("array<string>").alias("labels"))
@@ -158,7 +158,13 @@ def _resolved(detections: Column) -> Column:
             F.least(state["rank"], d["rank"]).alias("rank"), F.array_union(state["labels"], F.array(d["label"])).alias("labels"))
         return F.when(covered, state).otherwise(kept)
 
-    return F.aggregate(detections, start, step, lambda s: F.struct(s["rank"].alias("rank"), s["labels"].alias("labels")))
+    def finish(state: Column) -> Column:
+        score = F.lit(0.0)
+        for rank, confidence in CONFIDENCE.items():
+            score = F.when(state["rank"] == rank, F.lit(confidence)).otherwise(score)
+        return F.struct(score.alias("score"), state["labels"].alias("labels"))
+
+    return F.aggregate(detections, start, step, finish)
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -173,9 +179,6 @@ def license_scan(docs: DataFrame) -> DataFrame:
     base = F.array_sort(F.array_distinct(F.transform("base_places", lambda p: p["label"])))
     rows = rows.withColumn("base_labels", base)
     own = F.coalesce("found.labels", F.array().cast("array<string>"))
-    score = F.lit(0.0)
-    for rank, confidence in CONFIDENCE.items():
-        score = F.when(F.col("found.rank") == rank, F.lit(confidence)).otherwise(score)
     return rows.select("doc_id", "n_words", "base_places", "base_labels",
                        F.array_sort(F.array_union("base_labels", own)).alias("labels"),
-                       F.greatest(score, F.when(F.size("base_labels") > 0, F.lit(0.8)).otherwise(F.lit(0.0))).alias("score"))
+                       F.greatest(F.coalesce("found.score", F.lit(0.0)), F.when(F.size("base_labels") > 0, F.lit(0.8)).otherwise(F.lit(0.0))).alias("score"))
