@@ -122,9 +122,10 @@ def test_live_enrichment_fetches_each_id_once(spark, scratch):
     assert [r.release_year for r in features] == [2020, 2020, 1999]
     first = cat.labelled.count()
     assert first == 8  # 1 playlist, 3 albums, 4 tracks, each requested once
-    # A second run fetches only what is still unusable (a3 and t3) and lands nothing twice.
+    # A second run requests only what is still unusable, and each new answer lands beside the old one.
     again = live_enrichment(spark, ids, factory, landing, crawl_id=7, partitions=2)
-    assert again.labelled.count() == first
+    landed = {r.resource_id: r["count"] for r in again.labelled.groupBy("resource_id").count().collect()}
+    assert landed == {"p1": 1, "a1": 1, "a2": 1, "a3": 2, "t1": 1, "t2": 1, "t3": 2, "t4": 1}
 
 
 def test_restart_requests_only_the_backlog(spark, scratch):
