@@ -1,7 +1,7 @@
 """Licence statements in documents, found by ordered signature rules.
 
 A text is reduced to its lower-cased words, one space apart.  Each rule is a regular
-expression over such text with a keyword that must occur before the expression is
+expression over such text with keywords that must occur before the expression is
 tried, a label and a rank.  The rules come from hand-written name patterns of the
 licence families, each put into the phrasings in ``PHRASINGS``.  Where detections overlap, one whose
 words lie inside another's gives way, unless it has the better rank; with
@@ -22,58 +22,58 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases whose every place is reported, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, a word that every statement of the licence has, and the ways to write its name.
+#: Label, the keywords (one of them is in every statement of the licence), and the ways to write its name.
 FAMILIES = [
-    ("mit", "mit", "mit|expat"),
-    ("mit-0", "mit", "mit 0|mit no attribution"),
-    ("x11", "x11", "x11|x consortium"),
-    ("apache-1", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version)? 1(?: [01])?"),
-    ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version)? 2(?: 0)?|apache2"),
-    ("bsd-0", "bsd", "0bsd|bsd zero clause|zero clause bsd"),
-    ("bsd-2", "bsd", "bsd 2(?: clause)?|2 clause bsd|two clause bsd|simplified bsd|freebsd"),
-    ("bsd-3", "bsd", "bsd 3(?: clause)?|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd"),
-    ("bsd-4", "bsd", "bsd 4(?: clause)?|4 clause bsd|original bsd"),
-    ("gpl-1", "", "(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?(?:v)?1(?: 0)?"),
-    ("gpl-2", "", "(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?(?:v)?2(?: 0)?"),
-    ("gpl-3", "", "(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?(?:v)?3(?: 0)?"),
-    ("gpl", "", "gnu gpl|gpl|gnu general public licen[sc]e"),
-    ("lgpl-2", "", "(?:gnu )?(?:lgpl|(?:library|lesser) general public licen[sc]e)(?: version| v)? ?(?:v)?2(?: [01])?"),
-    ("lgpl-3", "", "(?:gnu )?(?:lgpl|lesser general public licen[sc]e)(?: version| v)? ?(?:v)?3(?: 0)?"),
-    ("lgpl", "", "gnu lgpl|lgpl|gnu (?:library|lesser) general public licen[sc]e"),
-    ("agpl-3", "", "(?:gnu )?(?:agpl|affero general public licen[sc]e)(?: version| v)? ?(?:v)?3(?: 0)?"),
-    ("agpl", "", "gnu agpl|agpl|(?:gnu )?affero general public licen[sc]e"),
-    ("gfdl", "", "gfdl|gnu free documentation licen[sc]e(?: version 1(?: [123])?)?"),
-    ("mpl-1", "", "(?:mozilla public licen[sc]e|mpl)(?: version)? 1(?: [01])?"),
-    ("mpl-2", "", "(?:mozilla public licen[sc]e|mpl)(?: version)? 2(?: 0)?"),
-    ("epl-1", "", "(?:eclipse public licen[sc]e|epl)(?: version| v)? 1(?: 0)?"),
-    ("epl-2", "", "(?:eclipse public licen[sc]e|epl)(?: version| v)? 2(?: 0)?"),
-    ("eupl", "", "european union public licen[sc]e(?: version 1(?: [012])?)?|eupl(?: 1 [012])?"),
-    ("cddl", "", "common development and distribution licen[sc]e(?: version)?(?: 1 [01])?|cddl(?: 1 [01])?"),
-    ("cpl", "common", "common public licen[sc]e(?: version)?(?: 1 0)?"),
-    ("artistic-1", "artistic", "artistic licen[sc]e(?: version)? 1(?: 0)?|artistic 1 0"),
-    ("artistic-2", "artistic", "artistic licen[sc]e(?: version)? 2(?: 0)?|artistic 2 0"),
-    ("isc", "isc", "isc"),
-    ("zlib", "zlib", "zlib|zlib libpng"),
-    ("libpng", "libpng", "libpng(?: version)?(?: 2)?"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("wtfpl", "", "wtfpl|do what the fuck you want to public licen[sc]e"),
-    ("boost", "", "boost software licen[sc]e(?: version)?(?: 1 0)?|bsl 1 0"),
-    ("python", "", "(?:psf|python software foundation|python)(?: licen[sc]e)(?: version)?(?: 2)?"),
-    ("php", "php", "php(?: licen[sc]e)?(?: version)? 3(?: 0[01]?)?"),
-    ("ruby", "ruby", "ruby"),
-    ("openssl", "openssl", "openssl"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("ofl", "", "(?:sil )?open font licen[sc]e(?: version)?(?: 1 [01])?|ofl(?: 1 [01])?"),
-    ("odbl", "", "open database licen[sc]e|odbl(?: 1 0)?"),
-    ("odc-by", "", "open data commons attribution licen[sc]e|odc by(?: 1 0)?"),
-    ("pddl", "", "public domain dedication and licen[sc]e|pddl(?: 1 0)?"),
-    ("cc0", "", "cc0(?: 1 0)?(?: universal)?|cc zero|creative commons zero"),
-    ("cc-by", "", "(?:cc|creative commons) (?:by|attribution)(?: [1-4] [05])?"),
-    ("cc-by-sa", "", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nc", "", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)(?: [1-4] [05])?"),
-    ("cc-by-nd", "", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
+    ("mit", " mit | expat ", "mit|expat"),
+    ("mit-0", " mit ", "mit 0|mit no attribution"),
+    ("x11", " x11 | x consortium ", "x11|x consortium"),
+    ("apache-1", " apache ", "apache(?: software)?(?: licen[sc]e)?(?: version)? 1(?: [01])?"),
+    ("apache-2", " apache", "apache(?: software)?(?: licen[sc]e)?(?: version)? 2(?: 0)?|apache2"),
+    ("bsd-0", "bsd ", "0bsd|bsd zero clause|zero clause bsd"),
+    ("bsd-2", "bsd ", "bsd 2(?: clause)?|2 clause bsd|two clause bsd|simplified bsd|freebsd"),
+    ("bsd-3", "bsd ", "bsd 3(?: clause)?|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd"),
+    ("bsd-4", "bsd ", "bsd 4(?: clause)?|4 clause bsd|original bsd"),
+    ("gpl-1", " gpl| general public ", "(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?(?:v)?1(?: 0)?"),
+    ("gpl-2", " gpl| general public ", "(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?(?:v)?2(?: 0)?"),
+    ("gpl-3", " gpl| general public ", "(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?(?:v)?3(?: 0)?"),
+    ("gpl", " gpl | general public ", "gnu gpl|gpl|gnu general public licen[sc]e"),
+    ("lgpl-2", " lgpl| general public ", "(?:gnu )?(?:lgpl|(?:library|lesser) general public licen[sc]e)(?: version| v)? ?(?:v)?2(?: [01])?"),
+    ("lgpl-3", " lgpl| general public ", "(?:gnu )?(?:lgpl|lesser general public licen[sc]e)(?: version| v)? ?(?:v)?3(?: 0)?"),
+    ("lgpl", " lgpl | general public ", "gnu lgpl|lgpl|gnu (?:library|lesser) general public licen[sc]e"),
+    ("agpl-3", " agpl| affero ", "(?:gnu )?(?:agpl|affero general public licen[sc]e)(?: version| v)? ?(?:v)?3(?: 0)?"),
+    ("agpl", " agpl | affero ", "gnu agpl|agpl|(?:gnu )?affero general public licen[sc]e"),
+    ("gfdl", " gfdl | free documentation ", "gfdl|gnu free documentation licen[sc]e(?: version 1(?: [123])?)?"),
+    ("mpl-1", " mpl | mozilla ", "(?:mozilla public licen[sc]e|mpl)(?: version)? 1(?: [01])?"),
+    ("mpl-2", " mpl | mozilla ", "(?:mozilla public licen[sc]e|mpl)(?: version)? 2(?: 0)?"),
+    ("epl-1", " epl | eclipse ", "(?:eclipse public licen[sc]e|epl)(?: version| v)? 1(?: 0)?"),
+    ("epl-2", " epl | eclipse ", "(?:eclipse public licen[sc]e|epl)(?: version| v)? 2(?: 0)?"),
+    ("eupl", " eupl | european union ", "european union public licen[sc]e(?: version 1(?: [012])?)?|eupl(?: 1 [012])?"),
+    ("cddl", " cddl | common development ", "common development and distribution licen[sc]e(?: version)?(?: 1 [01])?|cddl(?: 1 [01])?"),
+    ("cpl", " common public ", "common public licen[sc]e(?: version)?(?: 1 0)?"),
+    ("artistic-1", " artistic ", "artistic licen[sc]e(?: version)? 1(?: 0)?|artistic 1 0"),
+    ("artistic-2", " artistic ", "artistic licen[sc]e(?: version)? 2(?: 0)?|artistic 2 0"),
+    ("isc", " isc ", "isc"),
+    ("zlib", " zlib ", "zlib|zlib libpng"),
+    ("libpng", " libpng ", "libpng(?: version)?(?: 2)?"),
+    ("unlicense", " unlicense ", "(?:the )?unlicense"),
+    ("wtfpl", " wtfpl | do what ", "wtfpl|do what the fuck you want to public licen[sc]e"),
+    ("boost", " boost | bsl ", "boost software licen[sc]e(?: version)?(?: 1 0)?|bsl 1 0"),
+    ("python", " psf | python ", "(?:psf|python software foundation|python)(?: licen[sc]e)(?: version)?(?: 2)?"),
+    ("php", " php ", "php(?: licen[sc]e)?(?: version)? 3(?: 0[01]?)?"),
+    ("ruby", " ruby ", "ruby"),
+    ("openssl", " openssl ", "openssl"),
+    ("postgresql", " postgresql ", "postgresql"),
+    ("ofl", " ofl | open font ", "(?:sil )?open font licen[sc]e(?: version)?(?: 1 [01])?|ofl(?: 1 [01])?"),
+    ("odbl", " odbl | open database ", "open database licen[sc]e|odbl(?: 1 0)?"),
+    ("odc-by", " odc by | open data ", "open data commons attribution licen[sc]e|odc by(?: 1 0)?"),
+    ("pddl", " pddl | public domain ", "public domain dedication and licen[sc]e|pddl(?: 1 0)?"),
+    ("cc0", " cc0 | cc zero | creative commons ", "cc0(?: 1 0)?(?: universal)?|cc zero|creative commons zero"),
+    ("cc-by", " cc by | creative commons ", "(?:cc|creative commons) (?:by|attribution)(?: [1-4] [05])?"),
+    ("cc-by-sa", " cc by | creative commons ", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?"),
+    ("cc-by-nc", " cc by | creative commons ", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)(?: [1-4] [05])?"),
+    ("cc-by-nd", " cc by | creative commons ", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", " cc by | creative commons ", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", " cc by | creative commons ", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
 ]
 
 #: Phrasing around a name, a word it always has, and its rank (1 is best).
@@ -95,10 +95,9 @@ CONFIDENCE = {1: 1.0, 2: 0.8, 3: 0.5}
 _GATE = (" licen", " spdx ", " under ", " subject to ", " governed by ")
 
 
-def signature_rules() -> list[tuple[str, str, str, int, str]]:
-    """All rules: the phrasing's word, the name's word (may be empty), the expression, rank and label."""
-    return [(f" {word}", key, f" ({phrase.format(name=name)})(?= )", rank, label)
-            for label, key, name in FAMILIES for phrase, word, rank in PHRASINGS]
+def signature_rules(name: str, label: str) -> list[tuple[str, str, int, str]]:
+    """The rules of one licence: the phrasing's word, the expression, rank and label."""
+    return [(f" {word}", f" ({phrase.format(name=name)})(?= )", rank, label) for phrase, word, rank in PHRASINGS]
 
 
 def spaced_words(text: Column) -> Column:
@@ -133,11 +132,17 @@ def _phrase_places(spaced: Column) -> Column:
 
 def _detections(spaced: Column) -> Column:
     """All matches of all rules whose words occur, first by start, then longest, then best rank."""
-    rules = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(key).alias("key"), F.lit(expression).alias("expression"),
-                               F.lit(rank).alias("rank"), F.lit(label).alias("label"))
-                      for word, key, expression, rank, label in signature_rules()])
-    tried = F.filter(rules, lambda r: F.contains(spaced, r["word"]) & F.contains(spaced, r["key"]))
-    return F.array_sort(F.flatten(F.transform(tried, lambda r: F.transform(
+    families = F.array(*[F.struct(
+        F.array(*[F.lit(keyword) for keyword in keywords.split("|")]).alias("keywords"),
+        F.array(*[F.struct(F.lit(word).alias("word"), F.lit(expression).alias("expression"), F.lit(rank).alias("rank"),
+                           F.lit(label).alias("label"))
+                  for word, expression, rank, label in signature_rules(name, label)]).alias("rules"))
+        for label, keywords, name in FAMILIES])
+    named = F.filter(families, lambda f: F.exists(f["keywords"], lambda keyword: F.contains(spaced, keyword)))
+    # Numbering the words of a text costs far more than a search in it, so only rules that match get there.
+    matching = F.filter(F.flatten(F.transform(named, lambda f: f["rules"])),
+                        lambda r: F.contains(spaced, r["word"]) & F.rlike(spaced, r["expression"]))
+    return F.array_sort(F.flatten(F.transform(matching, lambda r: F.transform(
         places(spaced, r["expression"]),
         lambda p: F.struct(p["first"].alias("first"), (-p["last"]).alias("minus_last"), r["rank"].alias("rank"),
                            r["label"].alias("label"))))))

@@ -116,14 +116,32 @@ def test_links_connect_chains_and_crowds(spark, monkeypatch, cell):
 def test_license_statements(spark):
     texts = [None, "", "x" * 5, "Released under the MIT License.", "Licensed under the Apache License, Version 2.0. Under the MIT license!",
              "This work is licensed under the GNU General Public License, version 3.", "CC BY-NC 4.0; cc_by_nc", "Licensed under CC BY-NC 4.0.",
-             "SPDX-License-Identifier: BSD-3-Clause", "We admit the license was lost under the bridge", "see the ISC license", "under the mit licenses"]
+             "SPDX-License-Identifier: BSD-3-Clause", "We admit the license was lost under the bridge", "see the ISC license", "under the mit licenses", "the Expat license"]
     rows = [r for r in licenses.license_scan(frame(spark, texts)).orderBy("doc_id").collect()]
     assert [(r.n_words, [tuple(p) for p in r.base_places], r.labels) for r in rows] == [
         (0, [], []), (0, [], []), (1, [], []), (5, [(1, "mit")], ["mit"]), (12, [(8, "mit"), (3, "apache-2")], ["apache-2", "mit"]),
         (12, [], ["gpl-3"]), (8, [(0, "cc-by-nc"), (5, "cc-by-nc")], ["cc-by-nc"]), (7, [(2, "cc-by-nc")], ["cc-by-nc"]),
-        (6, [], ["bsd-3"]), (9, [], []), (4, [], ["isc"]), (4, [], [])]
+        (6, [], ["bsd-3"]), (9, [], []), (4, [], ["isc"]), (4, [], []), (3, [], ["mit"])]
     assert all(0 <= r.score <= 1 for r in rows)
-    assert len(licenses.signature_rules()) > 300
+
+
+NAMES = {
+    "mit": "Expat", "mit-0": "MIT-0", "x11": "X Consortium", "apache-1": "Apache 1.1", "apache-2": "Apache2", "bsd-0": "0BSD", "bsd-2": "FreeBSD",
+    "bsd-3": "New BSD", "bsd-4": "original BSD", "gpl-1": "GPLv1", "gpl-2": "GNU General Public License v2", "gpl-3": "GPLv3", "gpl": "GNU GPL",
+    "lgpl-2": "GNU Library General Public License 2.1", "lgpl-3": "LGPLv3", "lgpl": "LGPL", "agpl-3": "AGPLv3", "agpl": "Affero General Public License",
+    "gfdl": "GNU Free Documentation License", "mpl-1": "MPL 1.1", "mpl-2": "Mozilla Public License 2.0", "epl-1": "EPL 1.0",
+    "epl-2": "Eclipse Public License v 2.0", "eupl": "EUPL 1.2", "cddl": "Common Development and Distribution License", "cpl": "Common Public License",
+    "artistic-1": "Artistic 1.0", "artistic-2": "Artistic License 2.0", "isc": "ISC", "zlib": "zlib/libpng", "libpng": "libpng", "unlicense": "Unlicense",
+    "wtfpl": "WTFPL", "boost": "BSL 1.0", "python": "PSF License", "php": "PHP 3.01", "ruby": "Ruby", "openssl": "OpenSSL", "postgresql": "PostgreSQL",
+    "ofl": "SIL Open Font License 1.1", "odbl": "Open Database License", "odc-by": "ODC-By 1.0", "pddl": "Public Domain Dedication and License",
+    "cc0": "CC0 1.0 Universal", "cc-by": "Creative Commons Attribution 4.0", "cc-by-sa": "CC BY-SA 4.0", "cc-by-nc": "CC BY-NC",
+    "cc-by-nd": "Creative Commons Attribution-NoDerivs", "cc-by-nc-sa": "CC-BY-NC-SA", "cc-by-nc-nd": "CC BY-NC-ND 4.0"}
+
+
+def test_each_licence_is_found_by_a_name_of_its_own(spark):
+    assert set(NAMES) == {label for label, _, _ in licenses.FAMILIES}
+    rows = licenses.license_scan(frame(spark, [f"It is licensed under the {name} terms" for name in NAMES.values()])).collect()
+    assert {label: label in rows[i].labels for i, label in enumerate(NAMES)} == dict.fromkeys(NAMES, True)
 
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><header><a href="/">Home</a></header>
