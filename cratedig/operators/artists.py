@@ -11,14 +11,26 @@ from cratedig.operators.graph import connected_components, spread_join
 from cratedig.operators.responses import documents_of
 
 
-def credits(docs: DataFrame, artists_path: str = "$.artists") -> DataFrame:
-    """One row per element of each document's artists array: position, id, name."""
-    return (docs.select("resource_id", F.posexplode(array(F.col("doc"), artists_path)).alias("pos", "a"))
-            .select("resource_id", "pos",
+def credits(docs: DataFrame, artists_path: str = "$.artists", keys: tuple[str, ...] = ("resource_id",)) -> DataFrame:
+    """One row per element of each document's artists array: the document's keys, position, id, name."""
+    return (docs.select(*keys, F.posexplode(array(F.col("doc"), artists_path)).alias("pos", "a"))
+            .select(*keys, "pos",
                     typed(F.col("a"), "$.id", "string").alias("artist_id"),
                     typed(F.col("a"), "$.name", "string").alias("name")))
 
 
+def artist_mentions(current: DataFrame) -> DataFrame:
+    """Every named artist of current albums, tracks and playlist items, with the response that says so."""
+    keys = ("resource_id", "response_id", "requested_at")
+    items = (documents_of(current, "playlists").select(*keys, F.explode(array(F.col("doc"), "$.items")).alias("e"))
+             .select(*keys, node(F.col("e"), "$.item").alias("doc")))
+    return (credits(documents_of(current, "albums"), keys=keys)
+            .unionByName(credits(documents_of(current, "tracks"), keys=keys))
+            .unionByName(credits(items, keys=keys))
+            .filter(F.col("artist_id").isNotNull() & F.col("name").isNotNull())
+            .select("response_id", "requested_at", "artist_id", F.col("name").alias("artist_name")))
+
+
 def artist_credit_counts(current: DataFrame) -> DataFrame:
     """Per artist id: tracks crediting it, tracks where it comes first, distinct names."""
     rows = credits(documents_of(current, "tracks")).filter(F.col("artist_id").isNotNull())
@@ -31,14 +43,7 @@ def artist_credit_counts(current: DataFrame) -> DataFrame:
 
 def artist_name_variants(current: DataFrame) -> DataFrame:
     """Artist ids seen under two or more distinct names in current documents."""
-    pages = documents_of(current, "playlists")
-    entry_items = (pages.select("resource_id", F.explode(array(F.col("doc"), "$.items")).alias("e"))
-                   .select("resource_id", node(F.col("e"), "$.item").alias("doc")))
-    seen = (credits(documents_of(current, "albums"))
-            .unionByName(credits(documents_of(current, "tracks")))
-            .unionByName(credits(entry_items))
-            .filter(F.col("artist_id").isNotNull() & F.col("name").isNotNull())
-            .select("artist_id", "name").distinct())
+    seen = artist_mentions(current).select("artist_id", F.col("artist_name").alias("name")).distinct()
     return (seen.groupBy("artist_id")
             .agg(F.count(F.lit(1)).alias("names"), F.min("name").alias("first_name"))
             .filter(F.col("names") >= 2))

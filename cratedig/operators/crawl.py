@@ -46,6 +46,24 @@ def submitted_playlists(validation: DataFrame) -> DataFrame:
             .select("playlist_id").distinct())
 
 
+def crawl_fetch_plan(validation: DataFrame, album_ids: DataFrame, album_tracks: DataFrame, usable: DataFrame) -> DataFrame:
+    """Per crawl, the playlists, albums and tracks that it needs and nobody has fetched yet.
+
+    ``usable`` holds the (endpoint, resource_id) of every usable document, from any crawl.
+    Albums and tracks are made distinct per crawl at each step, so an album
+    on thousands of playlists is expanded once for each crawl.
+    """
+    lists = (validation.filter(F.col("verdict").isin(*VALID)).select("crawl_id", "playlist_id").distinct())
+    albums = lists.join(album_ids, "playlist_id").select("crawl_id", "album_id").distinct()
+    tracks = albums.join(album_tracks.select("album_id", "track_id"), "album_id").select("crawl_id", "track_id").distinct()
+    needed = [rows.select("crawl_id", F.lit(endpoint).alias("endpoint"), F.col(key).alias("resource_id"))
+              for endpoint, rows, key in (("playlists", lists, "playlist_id"), ("albums", albums, "album_id"),
+                                          ("tracks", tracks, "track_id"))]
+    wanted = needed[0].unionByName(needed[1]).unionByName(needed[2]).filter(F.col("resource_id") != "")
+    return wanted.join(usable.select("endpoint", "resource_id").distinct(), ["endpoint", "resource_id"], "left_anti").select(
+        "crawl_id", "endpoint", "resource_id")
+
+
 def submitter_activity(validation: DataFrame, submissions: DataFrame) -> DataFrame:
     """Submissions, accepted, duplicates and rejected per submitting team."""
     team = F.lower(F.regexp_replace(F.col("submitted_by"), "^\\s+|\\s+$", ""))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.functions import outcomes as oc
-from cratedig.operators import documents, playlists, responses
+from cratedig.operators import artists, documents, playlists, responses
 from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
 
@@ -125,6 +125,38 @@ class PlaylistSnapshots:
         return self.members.read().select(*SNAPSHOT_COLUMNS)
 
 
+class ArtistNames:
+    """One row per artist that a current document mentions, with the name in the latest of them.
+
+    ``heads`` holds the current response of every resource, ``mentions`` the artists
+    of those responses.  A newer document replaces all mentions of the one before it,
+    so an artist leaves the table with its last mention.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.heads = VersionedTable(spark, storage.join(path, "heads"))
+        self.mentions = VersionedTable(spark, storage.join(path, "mentions"))
+
+    def merge(self, batch: DataFrame) -> None:
+        current = responses.current_documents(responses.with_outcome(batch), with_versions=False)
+        heads = current.select("endpoint", "resource_id", "response_id", "requested_at")
+        mentions = artists.artist_mentions(current)
+        old_heads, old_mentions = self.heads.read(), self.mentions.read()
+        if old_heads is not None:
+            heads = old_heads.select(*heads.columns).unionByName(heads)
+        if old_mentions is not None:
+            mentions = old_mentions.select(*mentions.columns).unionByName(mentions)
+        newest = _newest(heads, ["endpoint", "resource_id"], ["requested_at", "response_id"])
+        version = self.heads.write(newest)
+        self.mentions.write(mentions.distinct().join(self.heads.read(version).select("response_id"), "response_id", "left_semi"))
+
+    def table(self) -> DataFrame:
+        latest = F.max(F.struct("requested_at", "response_id", "artist_name")).alias("latest")
+        return self.mentions.read().groupBy("artist_id").agg(latest).select(
+            "artist_id", "latest.artist_name", F.col("latest.response_id").alias("seen_response_id"),
+            F.col("latest.requested_at").alias("seen_requested_at"))
+
+
 def landed_between(raw: DataFrame, since: int | None, cutoff: int) -> DataFrame:
     """Records landed after ``since`` and up to ``cutoff``, in UTC microseconds; the range reaches the scan."""
     rows = raw.filter(F.col("landed_at") <= F.timestamp_micros(F.lit(cutoff)))
@@ -166,3 +198,8 @@ def track_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def playlist_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = storage.job_folder(spark, "playlist_snapshots", folder)
     return merge_new(PlaylistSnapshots(spark, path), tables.responses(spark, folder), path)
+
+
+def artist_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    path = storage.job_folder(spark, "artist_catalog", folder)
+    return merge_new(ArtistNames(spark, path), tables.responses(spark, folder), path)

@@ -76,3 +76,17 @@ def test_strict_modes_raise(spark):
     dates = spark.createDataFrame([("1999",)], "d string")
     with pytest.raises(PySparkException):
         dates.select(strict_release_year(F.col("d"))).collect()
+
+
+def test_fetch_plan_lists_what_no_crawl_has_fetched(spark):
+    validation = spark.createDataFrame(
+        [(1, "p1", "ok"), (1, "p1", "duplicate"), (1, "p2", "ok"), (2, "p1", "ok"), (2, None, "bad_ref"), (3, "p3", "ok")],
+        "crawl_id bigint, playlist_id string, verdict string")
+    album_ids = spark.createDataFrame([("p1", "a1"), ("p1", "a2"), ("p1", ""), ("p3", "a1")], "playlist_id string, album_id string")
+    album_tracks = spark.createDataFrame([("a1", "t1"), ("a1", "t2"), ("a1", None), ("a9", "t9")], "album_id string, track_id string")
+    usable = spark.createDataFrame(
+        [("playlists", "p1"), ("playlists", "p3"), ("albums", "a1"), ("albums", "a1"), ("tracks", "t1"), ("tracks", "a2")],
+        "endpoint string, resource_id string")
+    plan = crawl.crawl_fetch_plan(validation, album_ids, album_tracks, usable)
+    assert sorted(map(tuple, plan.collect())) == [
+        (1, "albums", "a2"), (1, "playlists", "p2"), (1, "tracks", "t2"), (2, "albums", "a2"), (2, "tracks", "t2"), (3, "tracks", "t2")]

@@ -8,7 +8,7 @@ from builders import album, responses_df, track
 from cratedig.plans.catalog import Catalog
 from cratedig.plans.incremental import IncrementalTrackDetails
 from cratedig.plans.landing import land
-from cratedig.plans.upserts import ALBUM_TABLE_COLUMNS, DocumentCatalog, PlaylistSnapshots
+from cratedig.plans.upserts import ALBUM_TABLE_COLUMNS, ArtistNames, DocumentCatalog, PlaylistSnapshots
 from cratedig.sources.storage import VersionedTable
 from cratedig.streaming.landing import response_stream, stream_landing, stream_outcome_counts
 
@@ -57,6 +57,25 @@ def test_playlist_snapshots_replace_whole_playlist(spark, scratch):
     assert rows == [(0, "t1"), (1, "t2")]
 
 
+def test_artist_names_follow_the_latest_mention(spark, scratch):
+    def credited(*artists):
+        return {"id": "x", "artists": [{"id": i, "name": n} for i, n in artists]}
+
+    raw = responses_df(spark, [
+        {"endpoint": "tracks", "resource_id": "t1", "body": credited(("a", "Ada"), ("b", "Bo"), ("c", None)), "minutes": 1},
+        {"endpoint": "albums", "resource_id": "l1", "body": credited(("a", "ADA "), ("a", "Ada B")), "minutes": 2},
+        {"endpoint": "tracks", "resource_id": "t1", "body": credited(("d", "Di")), "minutes": 3},
+        {"endpoint": "albums", "resource_id": "l1", "status": 500, "body": "busy", "minutes": 4},
+        {"endpoint": "playlists", "resource_id": "p", "body": {"items": [{"item": credited(("e", "Ed"))}, None, {"item": None}]}, "minutes": 5},
+    ])
+    parts = [raw.filter(F.col("response_id") == 1000 + i) for i in (4, 2, 0, 3, 1, 0)]
+    names = ArtistNames(spark, os.path.join(scratch, "artists"))
+    for part in parts:
+        names.merge(part)
+    rows = sorted((r.artist_id, r.artist_name, r.seen_response_id) for r in names.table().collect())
+    assert rows == [("a", "Ada B", 1001), ("d", "Di", 1002), ("e", "Ed", 1004)]
+
+
 def micros(moment):
     return int(moment.timestamp() * 1_000_000)
 
