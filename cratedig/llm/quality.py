@@ -1,50 +1,53 @@
 """Quality rules: document statistics and perplexity bands under an n-gram model of the corpus.
 
-The language model is a modified Kneser-Ney model over 4-grams of 32 character
-classes (letters without case, white space, digits, sentence marks, other
-symbols, two classes of non-ASCII bytes).  Spark counts the n-grams of all
-documents; as there are at most 32**4 of them, the counts fit anywhere, however
-large the corpus.  The model is kept as sorted arrays of n-gram codes with their
-log-probabilities.
+The language model is a modified Kneser-Ney model over 5-grams of 128 character
+classes (ASCII as it is, other bytes in 32 classes).  Spark counts the n-grams of
+all documents and turns the counts into probabilities, level by level; the table
+grows with the corpus.  Its most frequent n-grams, at most ``TABLE`` of them, go to
+the tasks as sorted arrays of codes and log-probabilities.  Documents list their
+other n-grams, which are looked up by a join.
 
 Two perplexities judge a document, per byte and per word.  Each language has its
 own lower and upper limits: the median of its documents plus and minus ``width``
-standard errors, which shrink with the document's length.  Symbols strung between words, shouting,
-word lists and repetition leave the band on one side or the other.
+standard errors, which shrink with the document's length.  Symbols strung between
+words, word lists and repetition leave the band on one side or the other.
 
 Defined results: NULL and empty texts have no words and fail the base rules;
 documents without a language share one band; a language whose documents all fail
-the base rules has no band, and nothing of it is rejected by perplexity.
+the base rules has no band, and nothing of it is rejected by perplexity; equal rows
+get equal verdicts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratedig.llm.blocks import (
-    NON_SPACE, RangeHash, arrow_schema, blocks, byte_table, joined, mix, once, word_bounds)
+    NON_SPACE, RangeHash, arrow_schema, blocks, joined, mix, once, word_bounds)
 from cratedig.sources import storage
 
-ORDER, BITS = 4, 5
-_SPACE = 26
+ORDER, BITS = 5, 7
+#: N-grams sent to every task, at 16 bytes each.
+TABLE = 2_000_000
+#: Distinct n-grams a counting task gathers before it hands them on.
+GATHERED = 4_000_000
+_SPACE = 32
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _classes() -> np.ndarray:
-    table = np.full(256, 29, np.int32)
+    table = np.arange(256, dtype=np.int64)
+    table[0x80:] &= 31
+    table[:32] = 31
     table[~NON_SPACE] = _SPACE
-    table[byte_table((0x30, 0x39))] = 27
-    table[list(b".,;:!?'\"()-")] = 28
-    table[0x80:] = 30 + (np.arange(0x80, 0x100) & 1)
-    for first in (0x41, 0x61):
-        table[first:first + 26] = np.arange(26)
     return table
 
 
@@ -73,47 +76,87 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     """How often each n-gram of character classes occurs in the corpus: code, n."""
     shape = arrow_schema("code bigint, n bigint")
 
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        codes, places = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([n for _, n in parts])).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], schema=shape)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
+        parts, size = [], 0
         for _, texts in blocks(batches):
             data, offsets = joined(texts, ORDER - 1)
-            total += np.bincount(_codes(data)[_inside(offsets)], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"code": seen, "n": total[seen]}, schema=shape)
+            parts.append(np.unique(_codes(data)[_inside(offsets)], return_counts=True))
+            size += len(parts[-1][0])
+            if size > GATHERED:
+                yield summed(parts)
+                parts, size = [], 0
+        if parts:
+            yield summed(parts)
 
     rows = docs.select(F.lit(0).alias("id"), F.col("text").cast("binary"))
     return rows.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted n-gram codes and their modified Kneser-Ney log-probabilities; the last entry is for unseen ones."""
-    order = np.argsort(codes)
-    grams = [(codes[order], counts[order])]
+def _suffix(length: int) -> Column:
+    return F.col("code").bitwiseAND(F.lit((1 << (BITS * length)) - 1))
+
+
+def _discount(grams: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes off a count, from how many n-grams occur once to four times."""
+    n1, n2, n3, n4 = (max(n, 1) for n in grams.agg(*[F.count_if(F.col("n") == c) for c in (1, 2, 3, 4)]).first())
+    y = n1 / (n1 + 2 * n2)
+    found = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    # Counts of counts of small corpora can give discounts outside their range.
+    one, two, more = (d if 0 < d < c else 0.5 for c, d in enumerate(found, 1))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """The n-grams with their modified Kneser-Ney probabilities: code, n, p.
+
+    A context has at most 128 successors, so no group of a window or join is large.
+    """
+    spark = counts.sparkSession
+    levels = [storage.materialized(spark, counts)]
     for length in range(ORDER - 1, 0, -1):
         # Below the highest order an n-gram counts once for each symbol seen before it.
-        grams.insert(0, np.unique(grams[0][0] & ((1 << (BITS * length)) - 1), return_counts=True))
-    lower_codes, lower = np.zeros(1, np.int64), np.full(1, 1 / (1 << BITS))
-    for length, (code, count) in enumerate(grams, 1):
-        n1, n2, n3, n4 = (max(int((count == c).sum()), 1) for c in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-        # Counts of counts of small corpora can give discounts outside their range.
-        usable = (discounts > 0) & (discounts < np.arange(4))
-        discount = np.where(usable, discounts, 0.5)[np.minimum(count, 3)]
-        _, context = np.unique(code >> BITS, return_inverse=True)
-        total = np.bincount(context, count)
-        spare = (np.bincount(context, discount) / total)[context]
-        shorter = np.searchsorted(lower_codes, code & ((1 << (BITS * (length - 1))) - 1))
-        lower_codes, lower = code, (count - discount) / total[context] + spare * lower[shorter]
-    unseen = lower.min() / 2 if len(lower) else 1 / (1 << BITS)
-    return lower_codes, np.log(np.append(lower, unseen))
-
-
-def fit_model(docs: DataFrame) -> Broadcast:
-    """The corpus model, sent to the tasks: at most 32**4 entries, whatever the input."""
-    rows = ngram_counts(docs).toPandas()
-    model = kneser_ney(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
-    return docs.sparkSession.sparkContext.broadcast(model)
+        levels.insert(0, storage.materialized(
+            spark, levels[0].groupBy(_suffix(length).alias("code")).agg(F.count(F.lit(1)).alias("n"))))
+    lower = None
+    context = Window.partitionBy(F.shiftright("code", BITS))
+    for length, grams in enumerate(levels, 1):
+        discount = _discount(grams)
+        total = F.sum("n").over(context)
+        rows = grams.select("code", "n", ((F.col("n") - discount) / total).alias("own"),
+                            (F.sum(discount).over(context) / total).alias("spare"), _suffix(length - 1).alias("suffix"))
+        if lower is None:
+            rows = rows.withColumn("shorter", F.lit(1 / (1 << BITS)))
+        else:
+            rows = rows.join(lower.select(F.col("code").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+        lower = storage.materialized(spark, rows.select("code", "n", F.expr("own + spare * shorter").alias("p")))
+    return lower
+
+
+class Model(NamedTuple):
+    """Log-probabilities: the frequent n-grams as sorted arrays in every task, the others as a table."""
+
+    frequent: Broadcast
+    others: DataFrame
+
+
+def fit_model(docs: DataFrame, table: int = TABLE) -> Model:
+    """The corpus model; at most ``table`` n-grams are sent to the tasks."""
+    grams = kneser_ney(ngram_counts(docs)).select("code", "n", F.log("p").alias("log"))
+    bits = F.length(F.bin("n"))
+    room, least = table, 64
+    for size, n in grams.groupBy(bits.alias("size")).count().orderBy(F.desc("size")).collect():
+        room -= n
+        if room < 0:
+            break
+        least = size
+    rows = grams.filter(bits >= least).select("code", "log").toPandas().sort_values("code")
+    arrays = rows["code"].to_numpy(np.int64), rows["log"].to_numpy(np.float64)
+    return Model(docs.sparkSession.sparkContext.broadcast(arrays), grams.filter(bits < least).select("code", "log"))
 
 
 def _per_text(owner: np.ndarray, n: int, weights: np.ndarray | None = None) -> np.ndarray:
@@ -131,8 +174,11 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return twice, later
 
 
-def statistics(texts: list[bytes], table: np.ndarray) -> dict[str, np.ndarray]:
-    """The base statistics of each text and its negative log-likelihood under a direct table of the model."""
+def statistics(texts: list[bytes], known: np.ndarray, logs: np.ndarray) -> dict[str, np.ndarray]:
+    """The base statistics of each text, its negative log-likelihood over the known n-grams, and its other n-grams.
+
+    The others come as one array for all texts, ``others``, with the number of each text in ``n_others``.
+    """
     n = len(texts)
     data, offsets = joined(texts, ORDER - 1)
     start, end = word_bounds(data, NON_SPACE)
@@ -164,32 +210,54 @@ def statistics(texts: list[bytes], table: np.ndarray) -> dict[str, np.ndarray]:
         again[at[twice] + step] = True
     out["n_repeat_words"] = _per_text(owner[again], n)
 
-    surprise = np.where(_inside(offsets), -table[_codes(data)], 0)
-    total = np.concatenate([[0], np.cumsum(surprise, dtype=np.float64)])
+    at = np.flatnonzero(_inside(offsets))
+    codes = _codes(data)[at]
+    place = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+    found = known[place] == codes if len(known) else np.zeros(len(codes), bool)
+    surprise = np.zeros(len(data) + 1)
+    surprise[at[found] + 1] = -logs[place[found]]
+    total = np.cumsum(surprise)
     out["n_bytes"] = np.diff(offsets) - (ORDER - 1)
     out["surprise"] = total[offsets[1:]] - total[offsets[:-1]]
+    out["others"] = codes[~found]
+    out["n_others"] = _per_text(np.searchsorted(offsets, at[~found], "right") - 1, n)
     return out
 
 
-def scored(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """The documents with one more column, ``quality_facts``: the statistics and the log-likelihood."""
-    fields = ", ".join(f"{name}: bigint" for name in (*STATISTICS, "n_bytes")) + ", surprise: double"
+def _mark() -> Column:
+    """Tells rows with the same doc_id apart by what their verdict depends on."""
+    return F.xxhash64("lang", "text").alias("mark")
+
+
+def scored(docs: DataFrame, model: Model) -> DataFrame:
+    """Per document: doc_id, lang, mark and ``quality_facts``, the statistics and the negative log-likelihood."""
+    counts = (*STATISTICS, "n_bytes")
+    fields = ", ".join(f"{name}: bigint" for name in counts) + ", surprise: double, others: array<bigint>"
     kind = arrow_schema(f"f struct<{fields}>").field("f").type
+    frequent = model.frequent
 
     @F.arrow_udf(f"struct<{fields}>")
     def measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codes, logs = model.value
-        table = np.full(1 << (BITS * ORDER), logs[-1], np.float32)
-        table[codes] = logs[:-1]
         for column in texts:
             batch = pa.RecordBatch.from_arrays([pa.nulls(len(column)), column], ["id", "text"])
-            parts = [statistics(part, table) for _, part in blocks([batch])]
-            names = [f.name for f in kind]
-            arrays = [np.concatenate([p[name] for p in parts]) if parts else [] for name in names]
-            yield pa.StructArray.from_arrays(
-                [pa.array(a, f.type) for a, f in zip(arrays, kind)], fields=list(kind))
-
-    return docs.withColumn("quality_facts", once(measure)(F.col("text").cast("binary")))
+            parts = [statistics(part, *frequent.value) for _, part in blocks([batch])]
+            whole = {name: np.concatenate([p[name] for p in parts]) if parts else np.zeros(0, np.int64)
+                     for name in (*counts, "surprise", "others", "n_others")}
+            ends = np.concatenate([[0], np.cumsum(whole["n_others"])]).astype(np.int32)
+            arrays = [pa.array(whole[name], kind.field(name).type) for name in (*counts, "surprise")]
+            others = pa.ListArray.from_arrays(pa.array(ends), pa.array(whole["others"], pa.int64()))
+            yield pa.StructArray.from_arrays([*arrays, others.cast(kind.field("others").type)], fields=list(kind))
+
+    facts = F.col("quality_facts")
+    # Written before the row numbers are used, so that they stay the same.
+    rows = storage.materialized(docs.sparkSession, docs.select(
+        "doc_id", "lang", _mark(), once(measure)(F.col("text").cast("binary")).alias("quality_facts"),
+        F.monotonically_increasing_id().alias("row")))
+    others = (rows.select("row", F.explode(facts["others"]).alias("code")).join(model.others, "code")
+              .groupBy("row").agg((-F.sum("log")).alias("more")))
+    whole = F.struct(*[facts[name].alias(name) for name in counts],
+                     (facts["surprise"] + F.coalesce("more", F.lit(0.0))).alias("surprise"))
+    return rows.join(others, "row", "left").select("doc_id", "lang", "mark", whole.alias("quality_facts"))
 
 
 def base_failed(fact: Column) -> Column:
@@ -221,9 +289,9 @@ def bands(rows: DataFrame) -> DataFrame:
     return storage.materialized(spark, centre.join(spread, "band_lang"))
 
 
-def judged(docs: DataFrame, width: float = 3.75) -> DataFrame:
-    """The documents with ``quality_facts``, ``base_failed`` and ``kept``."""
-    rows = scored(docs.select("doc_id", "lang", "text") if "quality_facts" in docs.columns else docs, fit_model(docs))
+def judged(docs: DataFrame, width: float = 4.0, table: int = TABLE) -> DataFrame:
+    """Per document: doc_id, lang, mark, ``quality_facts``, ``base_failed`` and ``kept``."""
+    rows = storage.materialized(docs.sparkSession, scored(docs, fit_model(docs, table)))
     fact = F.col("quality_facts")
     limits = bands(rows)
 
@@ -239,8 +307,8 @@ def judged(docs: DataFrame, width: float = 3.75) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & inside))
 
 
-def kept_documents(docs: DataFrame, width: float = 3.75) -> DataFrame:
+def kept_documents(docs: DataFrame, width: float = 4.0) -> DataFrame:
     """The documents that pass all rules, with their own columns only."""
-    names = docs.columns
-    plain = docs.select(F.struct(*[docs[c] for c in names]).alias("row"), "doc_id", "lang", "text")
-    return judged(plain, width).filter("kept").select("row.*")
+    bad = judged(docs, width).filter("not kept").select(F.col("doc_id").alias("bad_id"), F.col("mark").alias("bad_mark"))
+    bad = storage.materialized(docs.sparkSession, bad.distinct())
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]) & (_mark() == bad["bad_mark"]), "left_anti")

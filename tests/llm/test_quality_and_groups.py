@@ -30,15 +30,27 @@ def test_statistics_match_brute_force(spark):
         assert not (row.kept and row.base_failed)
 
 
-def test_probabilities_of_each_context_sum_to_one():
-    draw = np.random.default_rng(3)
-    codes, counts = np.unique(draw.integers(0, 4, 3000) * 1057 + draw.integers(0, 32, 3000) * 32 + draw.integers(0, 32, 3000), return_counts=True)
-    keys, logs = quality.kneser_ney(codes, counts)
-    assert (np.diff(keys) > 0).all() and len(logs) == len(keys) + 1
-    total = np.bincount(np.unique(keys >> quality.BITS, return_inverse=True)[1], np.exp(logs[:-1]))
+def test_probabilities_of_each_context_sum_to_one(spark):
+    texts = [prose(i, 200) for i in range(20)]
+    rows = quality.kneser_ney(quality.ngram_counts(frame(spark, texts))).toPandas()
+    assert rows["n"].sum() == sum(map(len, texts))
+    total = rows.groupby(rows["code"].to_numpy() >> quality.BITS)["p"].sum()
     assert (total <= 1 + 1e-9).all() and total.mean() > 0.5
 
 
+def test_ngrams_outside_the_sent_table_are_looked_up(spark):
+    docs = frame(spark, [*ODD, *[prose(i, 80) for i in range(30)], "a rare xylophone quintet " * 3])
+    docs = docs.unionByName(docs.filter("doc_id > 30"))
+
+    def surprises(table):
+        rows = quality.judged(docs, table=table).select("doc_id", "quality_facts.surprise", "kept").collect()
+        return sorted((r.doc_id, round(r.surprise, 6), r.kept) for r in rows)
+
+    whole = surprises(quality.TABLE)
+    assert len(whole) == docs.count()
+    assert surprises(50) == whole and surprises(0) == whole
+
+
 def test_perplexity_rejects_foreign_text_and_keeps_the_rest(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
