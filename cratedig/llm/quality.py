@@ -154,8 +154,10 @@ def fit_model(docs: DataFrame, table: int = TABLE) -> Model:
         if room < 0:
             break
         least = size
-    rows = grams.filter(bits >= least).select("code", "log").toPandas().sort_values("code")
-    arrays = rows["code"].to_numpy(np.int64), rows["log"].to_numpy(np.float64)
+    rows = grams.filter(bits >= least).select("code", "log").toArrow()
+    codes, logs = rows["code"].to_numpy(), rows["log"].to_numpy()
+    order = np.argsort(codes)
+    arrays = codes[order], logs[order]
     return Model(docs.sparkSession.sparkContext.broadcast(arrays), grams.filter(bits < least).select("code", "log"))
 
 
