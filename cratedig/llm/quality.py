@@ -7,6 +7,9 @@ grows with the corpus.  Its most frequent n-grams, at most ``TABLE`` of them, go
 the tasks as sorted arrays of codes and log-probabilities.  Documents list their
 other n-grams, which are looked up by a join.
 
+Copies of a text in one language count once, in the model and in the limits below, so
+however many there are, they don't change how other documents are judged.
+
 Two perplexities judge a document, per byte and per word.  Each language has its
 own lower and upper limits: the median of its documents plus and minus ``width``
 standard errors, which shrink with the document's length.  Symbols strung between
@@ -72,29 +75,40 @@ def _inside(offsets: np.ndarray) -> np.ndarray:
     return inside
 
 
+def _mark() -> Column:
+    """Tells rows apart by what their verdict depends on."""
+    return F.xxhash64("lang", "text").alias("mark")
+
+
 def ngram_counts(docs: DataFrame) -> DataFrame:
-    """How often each n-gram of character classes occurs in the corpus: code, n."""
-    shape = arrow_schema("code bigint, n bigint")
+    """How often each n-gram of character classes occurs in the distinct texts of the corpus: code, n."""
+    shape = arrow_schema("code bigint, n double")
 
     def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         codes, places = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([n for _, n in parts])).astype(np.int64)
+        counts = np.bincount(places, np.concatenate([n for _, n in parts]))
         return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], schema=shape)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for _, texts in blocks(batches):
-            data, offsets = joined(texts, ORDER - 1)
-            parts.append(np.unique(_codes(data)[_inside(offsets)], return_counts=True))
-            size += len(parts[-1][0])
+        for copies, texts in blocks(batches):
+            for times in set(copies):
+                data, offsets = joined([text for text, n in zip(texts, copies) if n == times], ORDER - 1)
+                codes, counts = np.unique(_codes(data)[_inside(offsets)], return_counts=True)
+                parts.append((codes, counts / times))
+                size += len(codes)
             if size > GATHERED:
                 yield summed(parts)
                 parts, size = [], 0
         if parts:
             yield summed(parts)
 
-    rows = docs.select(F.lit(0).alias("id"), F.col("text").cast("binary"))
-    return rows.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    # Each of n copies adds an n-th of its counts, so that no text is moved to find the first of them.
+    copied = storage.materialized(docs.sparkSession, docs.groupBy(_mark()).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
+    rows = (docs.select(_mark(), F.col("text").cast("binary")).join(copied, "mark", "left")
+            .select(F.coalesce("copies", F.lit(1)).alias("copies"), "text"))
+    return (rows.mapInArrow(count, "code bigint, n double").groupBy("code")
+            .agg(F.round(F.sum("n")).cast("bigint").alias("n")))
 
 
 def _suffix(length: int) -> Column:
@@ -226,11 +240,6 @@ def statistics(texts: list[bytes], known: np.ndarray, logs: np.ndarray) -> dict[
     return out
 
 
-def _mark() -> Column:
-    """Tells rows with the same doc_id apart by what their verdict depends on."""
-    return F.xxhash64("lang", "text").alias("mark")
-
-
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: doc_id, lang, mark and ``quality_facts``, the statistics and the negative log-likelihood."""
     counts = (*STATISTICS, "n_bytes")
@@ -272,12 +281,12 @@ def _language() -> Column:
 
 
 def bands(rows: DataFrame) -> DataFrame:
-    """Per language, the centre and the spread of both perplexities (as mean log-likelihoods)."""
+    """Per language, the centre and the spread of both perplexities (as mean log-likelihoods) over its distinct texts."""
     fact = F.col("quality_facts")
-    good = rows.filter(~base_failed(fact)).select(_language(), *[
+    good = rows.filter(~base_failed(fact)).select(_language(), "mark", *[
         x.alias(name) for name, x in {
             "byte_nll": fact["surprise"] / fact["n_bytes"], "word_nll": fact["surprise"] / fact["n_words"],
-            "n_bytes": fact["n_bytes"], "n_words": fact["n_words"]}.items()])
+            "n_bytes": fact["n_bytes"], "n_words": fact["n_words"]}.items()]).dropDuplicates(["band_lang", "mark"])
     spark = rows.sparkSession
     good = storage.materialized(spark, good)
     centre = storage.materialized(spark, good.groupBy("band_lang").agg(

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from texts import ODD, frame, prose
 
 from cratedig.llm import html_text, licenses, quality, simhash
@@ -60,6 +61,20 @@ def test_perplexity_rejects_foreign_text_and_keeps_the_rest(spark, data_root):
     assert sum(bad) < 0.35 * len(bad)
 
 
+def test_copies_of_a_text_do_not_change_the_verdicts(spark):
+    docs = frame(spark, [prose(i, 80 + i) for i in range(40)])
+    copies = docs.filter("doc_id = 7").withColumn("doc_id", F.explode(F.sequence(F.lit(100).cast("bigint"), F.lit(299).cast("bigint"))))
+
+    def verdicts(rows):
+        return {r.doc_id: (round(r.surprise, 6), r.kept) for r in
+                quality.judged(rows).select("doc_id", "quality_facts.surprise", "kept").collect()}
+
+    alone, crowded = verdicts(docs), verdicts(docs.unionByName(copies))
+    assert sum(kept for _, kept in alone.values()) > 30
+    assert {i: crowded[i] for i in alone} == alone
+    assert {crowded[i] for i in range(100, 300)} == {alone[7]}
+
+
 def test_kept_documents_have_their_own_columns(spark):
     docs = frame(spark, [*ODD, *[prose(i, 80) for i in range(40)]])
     kept = quality.kept_documents(docs)
