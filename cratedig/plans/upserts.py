@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions import outcomes as oc
 from cratedig.operators import artists, documents, playlists, responses
+from cratedig.plans.landing import append_new
 from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
 
@@ -171,17 +172,32 @@ def landing_months(raw: DataFrame, since: int | None) -> list[int]:
 
 
 def merge_new(target, raw: DataFrame, path: str) -> DataFrame:
-    """Merge what has landed since the last call, month by month, and return the table.
+    """Merge the responses that no call has merged yet, month by month, and return the table.
 
-    The marker moves after each merge.  A call that stops midway is resumed by the
-    next one, and a call without new records writes nothing.
+    The ids of merged responses are themselves a table, extended after each merge, so
+    records may arrive in any order and as late as they like.  A call that stops midway
+    is resumed by the next one, and a call without new records writes no version.
     """
-    progress = storage.Progress(raw.sparkSession, path)
-    since = progress.read().get("landed_through")
-    for cutoff in landing_months(raw, since):
-        target.merge(landed_between(raw, since, cutoff))
-        progress.write(landed_through=cutoff)
-        since = cutoff
+    spark, merged = raw.sparkSession, storage.join(path, "merged")
+    landed = F.col("landed_at")
+    fresh = raw.select("response_id", "endpoint", "landed_at")
+    resumed = storage.exists(spark, merged)
+    if resumed:
+        known = spark.read.schema("response_id bigint, endpoint string").parquet(merged)
+        fresh = fresh.join(known.select("response_id"), "response_id", "left_anti")
+    fresh = storage.materialized(spark, fresh)
+    months = fresh.groupBy(F.date_trunc("month", landed)).agg(F.min(F.unix_micros(landed)), F.max(F.unix_micros(landed)))
+    for _, start, end in sorted(months.collect(), key=lambda month: month[1] or 0):
+        # The range reaches the scan.
+        within = landed.isNull() if start is None else landed.between(
+            F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+        ids = fresh.filter(within).select("response_id", "endpoint").distinct()
+        batch = raw.filter(within)
+        if resumed:
+            new = ids.select(F.col("response_id").alias("new_id"))
+            batch = batch.join(new, F.col("response_id").eqNullSafe(F.col("new_id")), "left_semi")
+        target.merge(batch)
+        append_new(spark, ids, merged, partition_by=["endpoint"])
     return target.table()
 
 

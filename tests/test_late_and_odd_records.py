@@ -83,6 +83,15 @@ def test_a_second_merge_without_new_records_writes_nothing(spark, scratch):
     assert merge(raw) == (["50000"], 2)
 
 
+def test_records_that_arrive_after_newer_ones_are_merged(spark, scratch):
+    raw = responses_df(spark, [{"endpoint": "albums", "resource_id": i, "minutes": m, "body": {"id": i, "name": str(m)}}
+                               for i, m in (("a", 50_000), ("a", 10), ("b", 20), ("a", 49_000))])
+    target = upserts.DocumentCatalog(spark, scratch, "albums", upserts.ALBUM_TABLE_COLUMNS)
+    upserts.merge_new(target, raw.filter("response_id = 1000"), scratch)
+    rows = upserts.merge_new(target, raw, scratch).collect()
+    assert sorted((r.resource_id, r.album_name, r.versions) for r in rows) == [("a", "50000", 3), ("b", "20", 1)]
+
+
 def test_reports_on_times_read_no_bodies(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for report in (reports.late_landings, reports.hourly_request_volume, reports.landing_delay_quantiles, reports.heavy_hitter_albums):
