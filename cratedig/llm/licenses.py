@@ -68,12 +68,12 @@ FAMILIES = [
     ("odc-by", " odc by | open data ", "open data commons attribution licen[sc]e|odc by(?: 1 0)?"),
     ("pddl", " pddl | public domain ", "public domain dedication and licen[sc]e|pddl(?: 1 0)?"),
     ("cc0", " cc0 | cc zero | creative commons ", "cc0(?: 1 0)?(?: universal)?|cc zero|creative commons zero"),
-    ("cc-by", " cc by | creative commons ", "(?:cc|creative commons) (?:by|attribution)(?: [1-4] [05])?"),
-    ("cc-by-sa", " cc by | creative commons ", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nc", " cc by | creative commons ", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)(?: [1-4] [05])?"),
-    ("cc-by-nd", " cc by | creative commons ", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", " cc by | creative commons ", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", " cc by | creative commons ", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
+    ("cc-by", " cc by | cc attribution | creative commons ", "(?:cc|creative commons) (?:by|attribution)(?: [1-4] [05])?"),
+    ("cc-by-sa", " cc by | cc attribution | creative commons ", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?"),
+    ("cc-by-nc", " cc by | cc attribution | creative commons ", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)(?: [1-4] [05])?"),
+    ("cc-by-nd", " cc by | cc attribution | creative commons ", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", " cc by | cc attribution | creative commons ", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", " cc by | cc attribution | creative commons ", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?)(?: [1-4] [05])?"),
 ]
 
 #: Phrasing around a name, a word it always has, and its rank (1 is best).

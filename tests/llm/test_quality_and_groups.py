@@ -171,6 +171,40 @@ def test_each_licence_is_found_by_a_name_of_its_own(spark):
     assert {label: label in rows[i].labels for i, label in enumerate(NAMES)} == dict.fromkeys(NAMES, True)
 
 
+def spellings(pattern):
+    """Every text that a name pattern matches."""
+    def of(parts):
+        texts = [""]
+        for kind, value in parts:
+            kind = str(kind)
+            if kind == "LITERAL":
+                ways = [chr(value)]
+            elif kind == "IN":
+                ways = [chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))]
+            elif kind == "BRANCH":
+                ways = [text for branch in value[1] for text in of(branch)]
+            elif kind == "SUBPATTERN":
+                ways = of(value[-1])
+            else:
+                assert kind == "MAX_REPEAT" and value[:2] == (0, 1)
+                ways = ["", *of(value[2])]
+            texts = [text + way for text in texts for way in ways]
+        return texts
+
+    return of(re._parser.parse(pattern))
+
+
+def test_every_spelling_of_a_name_has_a_keyword():
+    missed = {(label, text) for label, keywords, name in licenses.FAMILIES for text in spellings(name)
+              if not any(keyword in f" {text} " for keyword in keywords.split("|"))}
+    assert not missed
+
+
+def test_attribution_licences_are_found_without_their_full_name(spark):
+    row = licenses.license_scan(frame(spark, ["Licensed under CC Attribution-ShareAlike 4.0"])).first()
+    assert (row.labels, row.score) == (["cc-by-sa"], 1.0)
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><header><a href="/">Home</a></header>
 <div class="sidebar"><p>Side words here.</p></div><{tag}><h1>The &amp; title</h1><p>First   line <b>bold<p>Second &eacute; line.<br>More.
 <div class="ad">Buy now</div><p>Third line of text.</{tag}><div class="comments"><p>I liked it very much.</p></div><footer>&copy; 2020</footer>"""
