@@ -9,7 +9,8 @@ their ids joined.  A document with a joint where the boundaries never agree (a
 run of one kind of character longer than the overlap) is encoded in one piece.
 
 Ids are stored as binary, four little-endian bytes each.  Decoding joins the raw
-bytes of the tokens.  NULL and empty texts have no ids.
+bytes of the tokens.  NULL and empty texts have no ids.  Every row has a result of
+its own, also where a doc_id is NULL or repeated.
 """
 
 from __future__ import annotations
@@ -72,35 +73,34 @@ def boundaries(text: str) -> list[int]:
 
 
 def _joints(long: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Per document the positions where it can be cut: doc_id, cuts (empty if a joint has none)."""
-    key = long.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, joint bigint, side int, places array<bigint>"
+    """Per row the positions where its text can be cut: row, cuts (empty if a joint has none)."""
+    schema = "row bigint, joint bigint, side int, places array<bigint>"
     shape = arrow_schema(schema)
-    chunks = long.select("doc_id", F.explode(F.sequence(F.lit(0), ((F.char_length("text") - 1) / chunk).cast("int"))).alias("c"), "text")
+    chunks = long.select("row", F.explode(F.sequence(F.lit(0), ((F.char_length("text") - 1) / chunk).cast("int"))).alias("c"), "text")
     start = F.greatest(F.col("c") * chunk - overlap, F.lit(0))
-    chunks = chunks.select("doc_id", F.col("c").cast("bigint").alias("c"), start.cast("bigint").alias("start"),
+    chunks = chunks.select("row", F.col("c").cast("bigint").alias("c"), start.cast("bigint").alias("start"),
                            F.substring("text", start + 1, (F.col("c") + 1) * chunk + overlap - start).alias("text"))
 
     def pretokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, c, start, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for row, c, start, text in zip(*(column.to_pylist() for column in batch.columns)):
                 places = [start + b for b in boundaries(text)]
                 for side, joint in ((1, c), (0, c + 1)):
                     if joint:
                         middle = joint * chunk
                         # A match that begins where the chunk was cut open says nothing about the text.
-                        out.append((doc, joint, side, [p for p in places if middle - overlap < p < middle + overlap]))
+                        out.append((row, joint, side, [p for p in places if middle - overlap < p < middle + overlap]))
             yield pa.RecordBatch.from_pydict(
-                dict(zip(("doc_id", "joint", "side", "places"), map(list, zip(*out)))) if out else
-                {"doc_id": [], "joint": [], "side": [], "places": []}, schema=shape)
+                dict(zip(("row", "joint", "side", "places"), map(list, zip(*out)))) if out else
+                {"row": [], "joint": [], "side": [], "places": []}, schema=shape)
 
-    both = (chunks.mapInArrow(pretokenise, schema).groupBy("doc_id", "joint")
+    both = (chunks.mapInArrow(pretokenise, schema).groupBy("row", "joint")
             .agg(F.max(F.when(F.col("side") == 0, F.col("places"))).alias("before"),
                  F.max(F.when(F.col("side") == 1, F.col("places"))).alias("after"))
             .filter(F.col("after").isNotNull()))
     place = F.array_min(F.array_intersect("before", "after"))
-    return both.groupBy("doc_id").agg(
+    return both.groupBy("row").agg(
         F.when(F.count(place) == F.count(F.lit(1)), F.array_sort(F.collect_list(place)))
         .otherwise(F.array().cast("array<bigint>")).alias("cuts"))
 
@@ -109,22 +109,25 @@ def encoded(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int
     """Per document: doc_id, ids and ``raw``, the bytes that the ids decode to."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = _with_ids(rows.filter(F.char_length("text") <= chunk), ranks)
-    long = rows.filter(F.char_length("text") > chunk)
+    # Written before the row numbers are used, so that they stay the same.
+    long = storage.materialized(docs.sparkSession, rows.filter(F.char_length("text") > chunk)
+                                .withColumn("row", F.monotonically_increasing_id()))
     cuts = storage.materialized(docs.sparkSession, _joints(long, chunk, overlap))
     if cuts.isEmpty():
         return short
     ends = F.concat("cuts", F.array(F.char_length("text").cast("bigint")))
-    pieces = (long.join(cuts, "doc_id").select(
-                  "doc_id", "text", F.posexplode(F.arrays_zip(
+    pieces = (long.join(cuts, "row").select(
+                  "row", "doc_id", "text", F.posexplode(F.arrays_zip(
                       F.concat(F.array(F.lit(0).cast("bigint")), "cuts").alias("s"), ends.alias("e"))).alias("piece", "at"))
-              .select("doc_id", "piece", F.substring("text", (F.col("at.s") + 1).cast("int"),
+              .select("row", "doc_id", "piece", F.substring("text", (F.col("at.s") + 1).cast("int"),
                                                      (F.col("at.e") - F.col("at.s")).cast("int")).alias("text")))
     parts = F.array_sort(F.collect_list(F.struct("piece", "ids", "raw")))
 
     def whole_column(name: str) -> Column:
         return F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part[name])).alias(name)
 
-    whole = _with_ids(pieces.repartition("doc_id", "piece"), ranks).groupBy("doc_id").agg(whole_column("ids"), whole_column("raw"))
+    whole = (_with_ids(pieces.repartition("row", "piece"), ranks).groupBy("row", "doc_id")
+             .agg(whole_column("ids"), whole_column("raw")).drop("row"))
     return short.unionByName(whole)
 
 

@@ -32,6 +32,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, chunk, overlap):
         assert bytes(row.raw) == again[row.doc_id] == text.encode()
 
 
+def test_long_rows_with_repeated_or_missing_ids_stay_apart(spark):
+    loaded = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = {1: [prose(1, 50)] * 2, 2: [prose(2, 60), prose(3, 40)], None: [prose(4, 50), prose(5, 70)]}
+    expected = [(i, text) for i, group in texts.items() for text in group]
+    rows = bpe.encoded(spark.createDataFrame(expected, "doc_id bigint, text string"), loaded, 64, 16).collect()
+    assert sorted((str(r.doc_id), bytes(r.raw).decode()) for r in rows) == sorted((str(i), text) for i, text in expected)
+
+
 def test_unigram_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
