@@ -7,11 +7,12 @@ shorter); overlapping matches merge into the longest verbatim runs, reported
 with their word positions.  Only suffixes that begin with a word pair of the
 benchmark enter an array: no other can match.
 
-The benchmark is sent to the tasks in slices of bounded size, one pass over the
-documents for each slice.
+The benchmark is sent to the tasks in slices of about ``SLICE_WORDS`` words, one at a
+time, with one pass over the documents for each slice.
 
 Defined results: NULL and empty texts have no words; an item without words never
-matches; repeated items each count; an empty benchmark leaves every document
+matches; repeated items each count; each row has a result of its own, also where a
+doc_id is NULL or repeated; an empty benchmark leaves every document
 clean.
 """
 
@@ -21,10 +22,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.llm.blocks import ALPHANUMERIC, LOWER, RangeHash, arrow_schema, blocks, joined, word_bounds
+from cratedig.sources import storage
 
 SLICE_WORDS = 2_000_000
 _BITS = 22
@@ -125,20 +128,6 @@ class TestSuffixes:
         return counts, runs, items
 
 
-def _slices(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
-    """The items, read one partition at a time, in lists of bounded size."""
-    part, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).cast("binary"))
-    for name, text in rows.toLocalIterator():
-        if part and size + len(text) > 6 * SLICE_WORDS:
-            yield part
-            part, size = [], 0
-        part.append((name or "", bytes(text)))
-        size += len(text)
-    if part:
-        yield part
-
-
 def _merged(runs: Column) -> Column:
     """Sorted runs with overlapping and touching ones joined."""
     def add(done: Column, run: Column) -> Column:
@@ -155,32 +144,44 @@ def _merged(runs: Column) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """Per document: doc_id, n_words, the matched word runs and the ids of the matched items."""
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.col("text").cast("binary"))
-    schema = _FOUND.format(id=docs.schema["doc_id"].dataType.simpleString())
-    shape = arrow_schema(schema)
-    found = []
-    for part in list(_slices(benchmark)) or [[]]:
-        sent = spark.sparkContext.broadcast(part)
-
-        def search(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            tests = TestSuffixes(sent.value, window)
+    # Written before the row numbers are used, here and below, so that they stay the same.
+    tests = storage.materialized(spark, benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.monotonically_increasing_id().alias("row")))
+    slices = (tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * SLICE_WORDS) + 1
+
+    def matches(rows: DataFrame, number: int) -> tuple[DataFrame, Broadcast]:
+        """What each of the rows (doc_id, text) has of one slice, and the slice as sent."""
+        part = tests.filter(F.pmod(F.xxhash64("row"), F.lit(slices)) == number).select("name", "text").collect()
+        sent = spark.sparkContext.broadcast([(name, bytes(text)) for name, text in part])
+        schema = _FOUND.format(id=rows.schema["doc_id"].dataType.simpleString())
+        shape = arrow_schema(schema)
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            suffixes = TestSuffixes(sent.value, window)
             for ids, texts in blocks(batches):
-                counts, runs, items = tests.find(texts)
+                counts, runs, items = suffixes.find(texts)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids, "n_words": counts.tolist(),
                     "runs": [[{"start": s, "end": e} for s, e in r] for r in runs], "items": items,
                 }, schema=shape)
 
-        found.append(rows.mapInArrow(search, schema))
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    ).withColumn("runs", _merged(F.col("runs")))
+        return rows.mapInArrow(search, schema), sent
+
+    rows = docs.select("doc_id", F.col("text").cast("binary"))
+    if slices == 1:
+        return matches(rows, 0)[0]
+    rows = storage.materialized(spark, rows.withColumn("row", F.monotonically_increasing_id()))
+    every = None
+    for number in range(slices):
+        found, sent = matches(rows.select(F.col("row").alias("doc_id"), "text"), number)
+        found = storage.materialized(spark, found)
+        sent.destroy()
+        every = found if every is None else every.unionByName(found)
+    whole = every.withColumnRenamed("doc_id", "row").groupBy("row").agg(
+        F.max("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("runs"))).alias("runs"),
+        F.flatten(F.collect_list("items")).alias("items"))
+    return rows.select("row", "doc_id").join(whole, "row").drop("row")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:

@@ -94,6 +94,20 @@ def test_benchmark_matches_match_brute_force(spark, monkeypatch, slice_words):
     assert {r.doc_id for r in clean.collect()} == {k for k, r in rows.items() if not r.contaminated}
 
 
+def test_repeated_ids_give_the_same_matches_in_one_slice_and_in_many(spark, monkeypatch):
+    items = spark.createDataFrame([("a", prose(1, 20)), ("a", prose(2, 20)), ("b", prose(3, 20))], "item_id string, text string")
+    docs = spark.createDataFrame([(1, prose(1, 20) + " " + prose(2, 20)), (1, prose(9, 50)), (None, prose(3, 20)), (None, "x")],
+                                 "doc_id bigint, text string")
+
+    def found():
+        return sorted((str(r.doc_id), r.n_words, r.n_hit, sorted(r["items"])) for r in decontamination.contamination(docs, items).collect())
+
+    whole = found()
+    assert whole == [("1", 40, 40, ["a", "a"]), ("1", 50, 0, []), ("None", 1, 0, []), ("None", 20, 20, ["b"])]
+    monkeypatch.setattr(decontamination, "SLICE_WORDS", 15)
+    assert found() == whole
+
+
 def test_empty_benchmark_leaves_documents_clean(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert decontamination.decontaminated(frame(spark, ODD), none).count() == len(ODD)
