@@ -179,7 +179,16 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, seed: i
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents with the smallest doc_id of each group, with all their columns."""
-    groups = simhash_groups(docs, shingle, distance)
-    gone = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group, with all its columns: that with the smallest doc_id.
+
+    Of rows that share it one stays; a row without a doc_id stays only if its group has no other.
+    """
+    # Written before the row numbers are used, so that they stay the same.
+    rows = storage.materialized(docs.sparkSession, docs.withColumn("near_row", F.monotonically_increasing_id()))
+    groups = simhash_groups(rows.select(F.col("near_row").alias("doc_id"), "text"), shingle, distance)
+    ids = rows.select("near_row", "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "near_row"))
+    kept = (ids.join(groups.select(F.col("doc_id").alias("near_row"), "component_id"), "near_row")
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first.near_row").alias("near_row")))
+    gone = storage.materialized(docs.sparkSession, ids.select("near_row").join(kept, "near_row", "left_anti"))
+    return rows.join(gone, "near_row", "left_anti").select(*docs.columns)

@@ -121,6 +121,13 @@ def test_simhash_groups_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected_groups(prints, 4).values())
 
 
+def test_one_row_of_each_group_stays_with_repeated_or_missing_ids(spark):
+    one, two, three = (prose(i, 60) for i in (1, 2, 3))
+    docs = spark.createDataFrame([(5, one), (5, one), (None, one), (None, two), (None, two), (7, three), (5, three)], "doc_id bigint, text string")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("5", one), ("None", two), ("5", three)])
+
+
 @pytest.mark.parametrize("cell", [simhash.CELL, 5])
 def test_links_connect_chains_and_crowds(spark, monkeypatch, cell):
     monkeypatch.setattr(simhash, "CELL", cell)
