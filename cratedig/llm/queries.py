@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.llm import (
-    bpe, decontamination, html_text, licenses, line_dedup, quality, sharding, simhash, suffix_dedup, token_counts)
+    bpe, clustering, decontamination, html_text, licenses, line_dedup, quality, ranked_search, sharding, simhash,
+    suffix_dedup, token_counts)
 from cratedig.sources import storage
 from cratedig.sources.storage import VersionedTable
 
@@ -103,3 +104,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.sharded(_table(spark, folder, "documents"), SHARDS, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding vector, its squared distance from the centroid, and how tight the clusters are."""
+    rows = storage.materialized(spark, clustering.clustered(_table(spark, folder, "embeddings")))
+    each = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = each.select(F.sum("cluster_inertia").alias("inertia"))
+    return rows.join(F.broadcast(each.crossJoin(total)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
