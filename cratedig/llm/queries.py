@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratedig.llm import (
     bpe, clustering, decontamination, html_text, licenses, line_dedup, quality, ranked_search, sharding, simhash,
-    suffix_dedup, token_counts)
+    suffix_dedup, token_counts, toxicity)
 from cratedig.sources import storage
 from cratedig.sources.storage import VersionedTable
 
@@ -119,3 +119,12 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return rows.join(F.broadcast(each.crossJoin(total)), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that never saw the labels of a fifth of them."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs, labels.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
