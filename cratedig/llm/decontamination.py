@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.llm.blocks import ALPHANUMERIC, LOWER, RangeHash, arrow_schema, blocks, joined, word_bounds
+from cratedig.llm.keys import document_key
 from cratedig.sources import storage
 
 SLICE_WORDS = 2_000_000
@@ -193,5 +194,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    bad = contamination(docs, benchmark, window, percent).filter("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    bad = (contamination(docs.select(document_key().alias("doc_id"), "text"), benchmark, window, percent)
+           .filter("contaminated").select(F.col("doc_id").alias("bad_key")).distinct())
+    return docs.join(bad, document_key() == bad["bad_key"], "left_anti")

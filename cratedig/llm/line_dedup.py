@@ -8,7 +8,8 @@ result is one compressed bitmap per document, not text: for each 32 lines with a
 dropped one, the number of the group and a word with a bit per dropped line.
 
 Defined results: NULL and empty texts are one empty line, which always stays; a
-document that loses all lines keeps an empty text; repeated doc_ids share one bitmap.
+document that loses all lines keeps an empty text; documents with a repeated or NULL doc_id
+are documents of their own, but rows equal in doc_id and text count as one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratedig.llm.keys import document_key
 from cratedig.operators.graph import spread_join
 from cratedig.sources import storage
 
@@ -41,7 +43,7 @@ def line_hashes(docs: DataFrame, min_chars: int = 1) -> DataFrame:
 
 
 def drop_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
-    """Per document that loses lines: doc_id, n_dropped and ``dropped``, its bitmap."""
+    """Per document that loses lines: doc_id, n_dropped and ``dropped``, its bitmap. The ids have to be unique."""
     spark = docs.sparkSession
     key = F.struct("hash", "check").alias("key")
     rows = storage.materialized(spark, line_hashes(docs, min_chars)
@@ -84,11 +86,11 @@ def deduplicated(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -
     ``line_facts`` holds n_lines (before) and n_dropped.
     """
     names = docs.columns
-    maps = drop_bitmaps(docs.select("doc_id", "text"), min_documents, min_chars).select(
-        F.col("doc_id").alias("map_doc_id"), F.col("n_dropped").alias("map_n_dropped"),
+    maps = drop_bitmaps(docs.select(document_key().alias("doc_id"), "text"), min_documents, min_chars).select(
+        F.col("doc_id").alias("map_key"), F.col("n_dropped").alias("map_n_dropped"),
         _drop_flags(F.col("dropped"), None).alias("map_flags"))
-    joined = docs.select(F.struct(*[docs[c] for c in names]).alias("row")).join(
-        maps, F.col("row.doc_id") == F.col("map_doc_id"), "left")
+    joined = docs.select(F.struct(*[docs[c] for c in names]).alias("row"), document_key().alias("row_key")).join(
+        maps, F.col("row_key") == F.col("map_key"), "left")
     text = F.col("row.text")
     cut = F.when(F.col("map_flags").isNull(), text).otherwise(kept_text(text, F.col("map_flags")))
     facts = F.struct(F.size(lines(text)).cast("bigint").alias("n_lines"),

@@ -16,7 +16,8 @@ passages: their bytes are fetched, and each window is compared by its own finger
 
 Fingerprints have 64 bits; an edge window must agree in two of them.  Defined
 results: texts shorter than a window, NULL and empty ones keep all their bytes; equal
-texts longer than a window lose everything, in each copy.
+texts longer than a window lose everything, in each copy; documents with a repeated or NULL doc_id
+are documents of their own.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.llm.blocks import RangeHash, arrow_schema, blocks, joined
+from cratedig.llm.keys import document_key
 from cratedig.operators.graph import spread_join
 from cratedig.sources import storage
 
@@ -209,7 +211,10 @@ def _edge_spans(docs: DataFrame, edges: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEED, batches: int = BATCHES, crowd: int = CROWD) -> DataFrame:
-    """Byte ranges of each document that a repeated window covers: doc_id, start, end; they may overlap."""
+    """Byte ranges of each document that a repeated window covers: doc_id, start, end; they may overlap.
+
+    Rows may share a doc_id only if their texts are equal.
+    """
     spark = docs.sparkSession
     rows = storage.materialized(spark, suffixes(docs, window, seed))
     index, matches = SuffixIndex(spark), None
@@ -242,7 +247,8 @@ def deduplicated(docs: DataFrame, window: int = WINDOW, **options: int) -> DataF
     """Per document: doc_id, n_bytes, n_spans and ``kept``, its remaining bytes."""
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, n_bytes bigint, n_spans bigint, kept binary"
-    spans = repeated_spans(docs, window, **options).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = (repeated_spans(docs.select(document_key().alias("doc_id"), "text"), window, **options)
+             .groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     shape = arrow_schema(schema)
 
@@ -256,7 +262,8 @@ def deduplicated(docs: DataFrame, window: int = WINDOW, **options: int) -> DataF
             columns = list(zip(*out)) if out else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, shape)], schema=shape)
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(spans, "doc_id", "left").mapInArrow(cut, schema)
+    rows = docs.select(document_key().alias("key"), "doc_id", F.col("text").cast("binary").alias("text"))
+    return rows.join(spans, "key", "left").drop("key").mapInArrow(cut, schema)
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
