@@ -212,3 +212,31 @@ def request_path_mismatches(attempts: DataFrame, labelled: DataFrame) -> DataFra
     return (joined.filter(F.col("expected_path").isNull()
                           | (F.col("request_path") != F.col("expected_path")))
             .select("attempt_id", "response_id", "request_path", "expected_path"))
+
+
+def response_fetch_replay(attempts: DataFrame, requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """What retrying only after a 429 would have given for each logged request, beside what the crawler did.
+
+    The rule takes a request's attempts in order, up to the first that isn't a 429 and
+    ``max_attempts`` at most.  A crawl without settings gets 3 attempts and 3 seconds.
+    """
+    logs = attempts.dropDuplicates(["attempt_id"]).groupBy("response_id").agg(
+        F.array_sort(F.collect_list(F.struct("attempt_no", "attempt_id", "status", "retry_after"))).alias("log"))
+    settings = runs.select("crawl_id", "max_attempts", "default_retry_after_s")
+    rows = (requests.select("response_id", "crawl_id", "attempts", "status").join(logs, "response_id", "left")
+            .join(settings, "crawl_id", "left")
+            .withColumn("most", F.coalesce("max_attempts", F.lit(3)))
+            .withColumn("default_s", F.coalesce("default_retry_after_s", F.lit(3)))
+            .withColumn("log", F.coalesce("log", F.array().cast(logs.schema["log"].dataType))))
+    limited = F.transform("log", lambda a: a["status"].eqNullSafe(429))
+    end = F.array_position(limited, False).cast("int")
+    rows = rows.withColumn("rule_attempts", F.least("most", F.when(end > 0, end).otherwise(F.size("log"))))
+    taken = F.slice("log", F.lit(1), F.col("rule_attempts"))
+    waited = F.slice("log", F.lit(1), F.greatest(F.col("rule_attempts") - 1, F.lit(0)))
+    rows = rows.select(
+        "response_id", "attempts", "status", "most", "rule_attempts", F.try_element_at(taken, F.lit(-1))["status"].alias("rule_status"),
+        F.aggregate(waited, F.lit(0).cast("bigint"), lambda total, a: total + wait_seconds(a["retry_after"], F.col("default_s"))).alias("rule_wait_s"))
+    ended = (F.col("rule_attempts") == 0) | ((F.col("rule_attempts") < F.col("most")) & F.col("rule_status").eqNullSafe(429))
+    same = F.col("rule_attempts").eqNullSafe(F.col("attempts")) & F.col("rule_status").eqNullSafe(F.col("status"))
+    return rows.select("response_id", "rule_attempts", "rule_status", "rule_wait_s",
+                       F.when(ended, "log_ended").when(same, "same").otherwise("different").alias("verdict"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.json import array, first_name, read_fields
 from cratedig.operators.responses import documents_of
+from cratedig.operators.structure import merged_schema, read_as
 
 # Album document: column, JSON path, type.
 ALBUM_FIELDS = [
@@ -79,22 +80,16 @@ def track_documents(current: DataFrame) -> DataFrame:
     return docs.select("resource_id", *track_fields(F.col("doc")))
 
 
-
 def json_documents(df: DataFrame, column: str = "body", schema: str | None = None,
                    alias: str = "doc") -> DataFrame:
     """Parse a JSON string column into nested rows.
 
     With ``schema`` (Spark DDL) the column is read with ``from_json``.
-    Without it, one schema merged over all documents is inferred with the
-    ``schema_of_variant_agg`` aggregate (a distributed pass whose result, a
-    single type string, is all that reaches the driver) and applied to the
-    parsed variants.  Unparsable text gives a NULL ``alias`` column.
+    Without it, one schema merged over all documents is worked out first (see
+    :func:`cratedig.operators.structure.merged_schema`).  Unparsable text gives a NULL ``alias`` column.
     """
     text = F.col(column)
     if schema is not None:
         return df.withColumn(alias, F.from_json(text, schema))
-    inferred = df.select(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
-    if inferred is None:
-        return df.withColumn(alias, F.lit(None).cast("string"))
-    ddl = inferred.replace("OBJECT<", "STRUCT<")
-    return df.withColumn(alias, F.try_variant_get(F.try_parse_json(text), "$", ddl))
+    documents = df.select(F.monotonically_increasing_id().alias("resource_id"), text.alias("body"))
+    return df.withColumn(alias, read_as(text, merged_schema(documents)))

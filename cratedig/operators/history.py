@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratedig.functions import outcomes as oc
 from cratedig.functions.json import typed
 from cratedig.functions.times import days
-from cratedig.operators.sequences import consecutive_pairs
+from cratedig.operators.sequences import consecutive_pairs, with_neighbour
 
 
 def ok_versions(rows: DataFrame, endpoint: str, fields) -> DataFrame:
@@ -68,3 +68,26 @@ def track_popularity_trend(rows: DataFrame) -> DataFrame:
         F.col("first.popularity").alias("first_popularity"),
         F.col("last.popularity").alias("last_popularity"),
         "slope_per_day")
+
+
+def document_history(rows: DataFrame) -> DataFrame:
+    """One row per unchanged span of each resource's document.
+
+    ``rows`` may hold redelivered copies.  Consecutive ok responses with the same
+    body form one version.  Bodies are compared by their SHA-256, so only the first
+    response of each version brings its body through a shuffle.
+    """
+    keys, order = ["endpoint", "resource_id"], ["requested_at", "response_id"]
+    ok = rows.filter((F.col("outcome") == oc.OK) & F.col("resource_id").isNotNull())
+    digests = ok.select(*keys, *order, F.sha2("body", 256).alias("digest")).dropDuplicates(["response_id"])
+    placed = with_neighbour(digests, keys, order, ["digest"])
+    starts = (placed.filter(F.col("neighbour").isNull() | (F.col("neighbour.digest") != F.col("digest")))
+              .select(*keys, *order, F.col("place").alias("first")))
+    totals = digests.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    spans = (with_neighbour(starts, keys, order, ["first"], ahead=True).join(totals, keys)
+             .select("response_id", F.col("place").cast("bigint").alias("version"),
+                     F.col("neighbour.requested_at").alias("valid_to"),
+                     (F.coalesce("neighbour.first", F.col("total") + 1) - F.col("first")).alias("responses")))
+    bodies = ok.select(*keys, *order, "body").join(spans, "response_id").dropDuplicates(["response_id"])
+    return bodies.select(*keys, "version", "response_id", F.col("requested_at").alias("valid_from"),
+                         "valid_to", "responses", "body")

@@ -214,8 +214,8 @@ def snapshot_sets(rows: DataFrame) -> DataFrame:
 def playlist_membership_changes(snapshots: DataFrame) -> DataFrame:
     """Track ids added to or removed from a playlist between consecutive snapshots.
 
-    Consecutive snapshots come from :func:`consecutive_pairs` (range
-    partitioned, so a much-fetched playlist is split over tasks); each
+    Consecutive snapshots come from :func:`consecutive_pairs` (a window
+    per day, so a much-fetched playlist is split over tasks); each
     snapshot holds one page of ids, so the sets are compared as arrays.
     """
     paired = consecutive_pairs(snapshots, "playlist_id", ["requested_at", "response_id"], ["tracks"])

@@ -1,18 +1,10 @@
-"""Consecutive pairs within ordered groups, safe for groups of any size.
+"""Rows beside their neighbours within ordered groups, safe for groups of any size.
 
-A window ``lag`` over ``partitionBy(key)`` sends each group to one task, so a
-resource re-fetched in a third of all rows would be sorted and buffered by a
-single task.  Here rows are instead range-partitioned on (key, order...):
-Spark samples the composite key, so a hot key is split over many tasks.  Each
-task pairs rows with their predecessor inside its partition, and the few pairs
-that straddle a partition boundary are stitched from one head and one tail row
-per partition, a relation bounded by the partition count.
-
-The pairing pass is checkpointed to the shared checkpoint folder before its
-two consumers read it: evaluated twice, the range partitioning could sample
-different bounds each time and lose the pairs on a boundary, and the Python
-pass would run twice.  Calling :func:`consecutive_pairs` therefore runs that
-one job eagerly.
+A window over a whole group sends it to one task, so a resource re-fetched in a
+third of all rows would be sorted by a single task.  Here a window covers one
+day of a group only.  What reaches over the edges of days (the last row of the day
+before, the number of rows until then) comes from one row per group and day, a
+table bounded by the number of days.
 """
 
 from __future__ import annotations
@@ -21,74 +13,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from cratedig.sources import storage
+from cratedig.functions.times import utc_date
+
 
+def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                   ahead: bool = False) -> DataFrame:
+    """Each row with ``neighbour`` and ``place``.
 
-def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
-                      partitions: int | None = None) -> DataFrame:
+    ``neighbour`` holds the ``order`` and ``values`` columns of the previous row of the
+    group, or of the next one if ``ahead``; NULL at the end.  ``place`` counts the
+    group's rows from 1.  The first column of ``order`` is a timestamp.  NULL keys form a group.
+    """
+    whole = F.struct(*order, *values)
+    day = utc_date(F.col(order[0]))
+    step, edge = (F.lead, F.min) if ahead else (F.lag, F.max)
+    rows = df.withColumn("seq_key", F.struct(*keys)).withColumn("seq_day", day)
+    by_day = Window.partitionBy("seq_key").orderBy("seq_day")
+    days = (rows.groupBy("seq_key", "seq_day").agg(F.count(F.lit(1)).alias("n"), edge(whole).alias("edge"))
+            .select("seq_key", "seq_day", step("edge").over(by_day).alias("seq_across"),
+                    F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("seq_before")))
+    within = Window.partitionBy("seq_key", "seq_day").orderBy(*order)
+    return (rows.withColumn("neighbour", step(whole).over(within))
+            .withColumn("place", F.row_number().over(within))
+            .join(days, ["seq_key", "seq_day"])
+            .withColumn("neighbour", F.coalesce("neighbour", "seq_across"))
+            .withColumn("place", F.col("place") + F.col("seq_before"))
+            .drop("seq_key", "seq_day", "seq_across", "seq_before"))
+
+
+def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each row with the previous row of its key, by ``order``.
 
     Returns ``key``, the current row's ``order`` and ``values`` columns, and
     ``prev_<c>`` for each ``order`` and ``values`` column of its predecessor.
     The first row of each key has no predecessor and gives no row.
     """
-    cols = [key, *order, *values]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.select(*cols).repartitionByRange(n, *[F.col(c) for c in [key, *order]]) \
-        .sortWithinPartitions(key, *order)
-    fields = {f.name: f for f in ordered.schema.fields}
-    prev = [StructField("prev_" + c, fields[c].dataType, True) for c in [*order, *values]]
-    pair_schema = StructType([fields[c] for c in cols] + prev)
-    edge_schema = StructType([StructField("pid", IntegerType(), False),
-                              StructField("edge", StringType(), False)]
-                             + [fields[c] for c in cols])
-    out_schema = StructType(pair_schema.fields + [StructField("pid", IntegerType(), True),
-                                                  StructField("edge", StringType(), True)])
     carried = [*order, *values]
-
-    def pair_up(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last = None
-        first = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if first is None:
-                first = pdf.iloc[:1]
-            shifted = pdf[cols].shift(1)
-            if last is not None:
-                shifted.iloc[0] = last.iloc[0]
-            same = (shifted[key] == pdf[key]).fillna(False).astype(bool)
-            if same.any():
-                out = pdf.loc[same, cols].copy()
-                for c in carried:
-                    out["prev_" + c] = shifted.loc[same, c].values
-                out["pid"] = None
-                out["edge"] = None
-                yield out
-            last = pdf.iloc[-1:][cols].reset_index(drop=True)
-        if first is not None:
-            for edge, row in (("head", first[cols].reset_index(drop=True)), ("tail", last)):
-                out = row.copy()
-                for c in carried:
-                    out["prev_" + c] = None
-                out["pid"] = pid
-                out["edge"] = edge
-                yield out[[f.name for f in out_schema.fields]]
-
-    storage.checkpoint_root(df.sparkSession)
-    mixed = ordered.mapInPandas(pair_up, out_schema).checkpoint()
-    inner = mixed.filter(F.col("edge").isNull()).select(*[f.name for f in pair_schema.fields])
-    edges = mixed.filter(F.col("edge").isNotNull()).select(*[f.name for f in edge_schema.fields])
-    # At most two rows per partition: a global window over them is tiny.
-    w = Window.orderBy("pid", F.when(F.col("edge") == "head", 0).otherwise(1))
-    stitched = edges.select(
-        "edge", *cols, *[F.lag(c).over(w).alias("prev_" + c) for c in [key, *carried]])
-    boundary = (stitched.filter((F.col("edge") == "head") & (F.col("prev_" + key) == F.col(key)))
-                .select(*[f.name for f in pair_schema.fields]))
-    return inner.unionByName(boundary)
-
+    rows = with_neighbour(df.filter(F.col(key).isNotNull()), [key], order, values)
+    return rows.filter(F.col("neighbour").isNotNull()).select(
+        key, *carried, *[F.col("neighbour")[c].alias("prev_" + c) for c in carried])

@@ -89,3 +89,24 @@ def similar_playlists_approx(tracks: DataFrame, threshold: float = 0.5, bands: i
                   .filter(F.col("playlist_a") < F.col("playlist_b"))
                   .select("playlist_a", "playlist_b").distinct())
     return _verify(candidates, sets, threshold).select("playlist_a", "playlist_b", "jaccard")
+
+
+def related_tracks(tracks: DataFrame, count: int = 5) -> DataFrame:
+    """For each track the ``count`` tracks whose sets of playlists overlap most with its own.
+
+    Pairs are counted playlist by playlist.  A playlist holds one page of tracks at most, so
+    the pairs grow with the number of playlists, however popular a track is.
+    """
+    members = tracks.filter(F.col("track_id").isNotNull()).select("playlist_id", "track_id").distinct()
+    reach = members.groupBy("track_id").agg(F.count(F.lit(1)).alias("playlists"))
+    on_list = members.groupBy("playlist_id").agg(F.collect_list("track_id").alias("tracks"))
+    pairs = (on_list.select(F.explode("tracks").alias("track_id"), "tracks")
+             .select("track_id", F.explode("tracks").alias("related_track_id"))
+             .filter(F.col("track_id") != F.col("related_track_id"))
+             .groupBy("track_id", "related_track_id").agg(F.count(F.lit(1)).alias("shared")))
+    other = reach.select(F.col("track_id").alias("related_track_id"), F.col("playlists").alias("other_playlists"))
+    scored = pairs.join(reach, "track_id").join(other, "related_track_id").withColumn(
+        "jaccard", F.col("shared") / (F.col("playlists") + F.col("other_playlists") - F.col("shared")))
+    best = Window.partitionBy("track_id").orderBy(F.desc("jaccard"), F.desc("shared"), "related_track_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)
+            .select("track_id", "rank", "related_track_id", "shared", "jaccard"))

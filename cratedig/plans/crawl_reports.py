@@ -53,3 +53,8 @@ def attempt_latency_by_status(spark: SparkSession, folder: str) -> DataFrame:
 def request_path_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_folder(spark, folder)
     return crawl.request_path_mismatches(tables.attempts(spark, folder), cat.requests)
+
+
+def response_fetch_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return crawl.response_fetch_replay(tables.attempts(spark, folder), Catalog.from_folder(spark, folder).requests,
+                                       tables.crawl_runs(spark, folder))

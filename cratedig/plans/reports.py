@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.operators import (
-    albums, artists, history, playlists, rankings, responses, similarity, sketches,
+    albums, artists, history, listings, playlists, rankings, responses, similarity, sketches, structure,
 )
 from cratedig.plans import enrichment
 from cratedig.plans.catalog import Catalog
@@ -239,3 +239,16 @@ def popularity_quantiles_by_album_type(spark: SparkSession, folder: str) -> Data
 def playlist_album_coverage(spark: SparkSession, folder: str) -> DataFrame:
     cat = _catalog(spark, folder)
     return albums.playlist_album_coverage(cat.expanded, cat.playlist_tracks)
+
+
+def document_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    return structure.document_schema_report(_catalog(spark, folder).rows)
+
+
+def album_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    pages = responses.with_outcome(tables.listing_pages(spark, folder))
+    return listings.album_listing_pages(_catalog(spark, folder).documents, pages)
+
+
+def related_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.related_tracks(_catalog(spark, folder).playlist_tracks)

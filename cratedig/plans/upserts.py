@@ -165,10 +165,10 @@ def landed_between(raw: DataFrame, since: int | None, cutoff: int) -> DataFrame:
 
 
 def landing_months(raw: DataFrame, since: int | None) -> list[int]:
-    """The last landing time of each month with records after ``since``, oldest first."""
+    """The last landing time of each month with records after ``since``, oldest first; records without one are left out."""
     fresh = raw if since is None else raw.filter(F.col("landed_at") > F.timestamp_micros(F.lit(since)))
     ends = fresh.groupBy(F.date_trunc("month", F.col("landed_at"))).agg(F.max(F.unix_micros("landed_at")))
-    return sorted(r[1] for r in ends.collect())
+    return sorted(r[1] for r in ends.collect() if r[1] is not None)
 
 
 def merge_new(target, raw: DataFrame, path: str) -> DataFrame:

@@ -47,6 +47,21 @@ ATTEMPTS = _schema(
     ("elapsed_ms", IntegerType()),
 )
 
+# One row per finished request of a page of a long listing.
+LISTING_PAGES = _schema(
+    ("page_id", LongType()),
+    ("crawl_id", LongType()),
+    ("endpoint", StringType()),
+    ("resource_id", StringType()),
+    ("followed_url", StringType()),
+    ("requested_at", TimestampType()),
+    ("landed_at", TimestampType()),
+    ("attempts", IntegerType()),
+    ("status", IntegerType()),
+    ("error", StringType()),
+    ("body", StringType()),
+)
+
 # Playlist references handed to a crawl.
 SUBMISSIONS = _schema(
     ("submission_id", LongType()),
@@ -76,6 +91,7 @@ LANDED = StructType(RESPONSES.fields + [
 SCHEMAS = {
     "catalog_responses": RESPONSES,
     "fetch_attempts": ATTEMPTS,
+    "listing_pages": LISTING_PAGES,
     "playlist_submissions": SUBMISSIONS,
     "crawl_runs": CRAWL_RUNS,
 }
@@ -98,6 +114,10 @@ def attempts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetch_attempts")
 
 
+def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "listing_pages")
+
+
 def submissions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "playlist_submissions")
 

@@ -61,9 +61,9 @@ def test_consecutive_pairs_match_window_lag(spark):
     rows = []
     for i in range(3000):
         key = "hot" if rnd.random() < 0.4 else f"k{rnd.randrange(60)}"
-        rows.append((key, base + dt.timedelta(minutes=rnd.randrange(500)), i, rnd.choice([None, 1, 2, 3])))
+        rows.append((key, base + dt.timedelta(minutes=rnd.randrange(9000)), i, rnd.choice([None, 1, 2, 3])))
     df = spark.createDataFrame(rows, "k string, t timestamp, id bigint, v bigint")
-    got = consecutive_pairs(df, "k", ["t", "id"], ["v"], partitions=7)
+    got = consecutive_pairs(df, "k", ["t", "id"], ["v"])
     w = Window.partitionBy("k").orderBy("t", "id")
     want = (df.select("k", "t", "id", "v", F.lag("t").over(w).alias("prev_t"),
                       F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))

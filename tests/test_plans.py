@@ -43,15 +43,14 @@ def test_current_documents_aggregate_before_the_shuffle(spark, data_root):
     assert any("partial_max(struct(requested_at" in line for line in lines[exchange:])
 
 
-def test_hot_key_is_split_by_range_partitioning(spark):
-    from pyspark.sql import functions as F
-
+def test_no_window_covers_a_whole_hot_key(spark):
     from cratedig.operators.sequences import consecutive_pairs
 
-    rows = [("hot", i, i) for i in range(3000)] + [(f"k{i}", i, i) for i in range(300)]
-    df = spark.createDataFrame(rows, "k string, t bigint, v bigint")
-    pairs = consecutive_pairs(df, "k", ["t"], ["v"], partitions=6)
-    assert pairs.filter(F.col("k") == "hot").count() == 2999
-    spread = (df.repartitionByRange(6, "k", "t").filter(F.col("k") == "hot")
-              .select(F.spark_partition_id().alias("p")).distinct().count())
-    assert spread > 1
+    df = spark.range(3000).selectExpr("if(id < 2000, 'hot', string(id)) AS k", "timestamp_seconds(id * 3600) AS t", "id AS v")
+    pairs = consecutive_pairs(df, "k", ["t"], ["v"])
+    assert pairs.filter("k = 'hot'").count() == 1999
+    assert pairs.filter("prev_v <> v - 1").count() == 0
+    plan = _plan(pairs, "simple")
+    assert "Python" not in plan and "Pandas" not in plan
+    # The rows themselves are dealt by key and day; only one row per key and day is dealt by key alone.
+    assert "hashpartitioning(seq_key" in plan and "seq_day" in plan

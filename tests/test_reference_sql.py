@@ -77,9 +77,14 @@ JOBS = {
     "response_stream_landing": streams.response_stream_landing,
     "dead_letter_stream": streams.dead_letter_stream,
     "outcome_counts_stream": streams.outcome_counts_stream,
+    "document_history": jobs.document_history,
+    "document_schema_report": reports.document_schema_report,
+    "related_tracks": reports.related_tracks,
+    "response_fetch_replay": crawl_reports.response_fetch_replay,
+    "album_listing_pages": reports.album_listing_pages,
 }
 
-TABLES = ["catalog_responses", "fetch_attempts", "playlist_submissions", "crawl_runs"]
+TABLES = ["catalog_responses", "fetch_attempts", "playlist_submissions", "crawl_runs", "listing_pages"]
 
 
 def _norm(v):
