@@ -36,7 +36,7 @@ SAMPLE = 2000
 SAMPLE_CHARS = 20_000
 LANDMARKS = 160
 #: Landmarks are compared in groups of similar ones, so that most words need no comparison with most of them.
-GROUP = 16
+GROUP = 8
 #: Letters that a subsequence may stretch over, and what each letter skipped within it multiplies its weight by.
 SPAN = 6
 DECAY = 0.5
@@ -124,6 +124,11 @@ def subsequences(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, number, value / np.sqrt(np.bincount(word, value ** 2, len(rows)))[word]
 
 
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
 def _groups(kernel: np.ndarray) -> np.ndarray:
     """Landmark numbers, one row per group of ``GROUP`` similar ones; the last group repeats its own to fill up."""
     left, groups = np.arange(len(kernel)), []
@@ -175,9 +180,9 @@ class Landmarks:
         for group, values in enumerate(self.values):
             at = np.flatnonzero(may[word, group])
             if len(at):
-                near, start = np.unique(word[at], return_index=True)
+                start = _run_starts(word[at])
                 alike = np.add.reduceat(values[place[at]] * value[at, None], start, axis=0)
-                yield group, near, np.where(alike >= LEAST, alike, 0) ** POWER
+                yield group, word[at[start]], np.where(alike >= LEAST, alike, 0) ** POWER
 
     def best(self, texts: list[str]) -> np.ndarray:
         """Per text the kernel of its most similar word with each landmark."""
@@ -190,9 +195,9 @@ class Landmarks:
             row[near] = np.arange(len(near))
             row = row[back]
             at = np.flatnonzero(row >= 0)
-            owner, first = np.unique(text[at], return_index=True)
-            result[owner[:, None], self.groups[group]] = np.maximum(
-                result[owner[:, None], self.groups[group]], np.maximum.reduceat(alike[row[at]], first, axis=0))
+            first = _run_starts(text[at])
+            place = text[at[first]][:, None], self.groups[group]
+            result[place] = np.maximum(result[place], np.maximum.reduceat(alike[row[at]], first, axis=0))
         return result
 
     def of_text(self, texts: list[bytes]) -> np.ndarray:
