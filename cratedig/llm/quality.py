@@ -39,8 +39,10 @@ from cratedig.sources import storage
 ORDER, BITS = 5, 7
 #: N-grams sent to every task, at 16 bytes each.
 TABLE = 2_000_000
-#: Distinct n-grams a counting task gathers before it hands them on.
-GATHERED = 4_000_000
+#: N-grams a counting task gathers before it adds up equal ones, and hands on the sums if half as many are left.
+GATHERED = 1_000_000
+#: Bytes of text handled at a time; each takes some 200 bytes of working memory.
+BLOCK = 1 << 17
 _SPACE = 32
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -91,15 +93,18 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for copies, texts in blocks(batches):
+        for copies, texts in blocks(batches, BLOCK):
             for times in set(copies):
                 data, offsets = joined([text for text, n in zip(texts, copies) if n == times], ORDER - 1)
                 codes, counts = np.unique(_codes(data)[_inside(offsets)], return_counts=True)
                 parts.append((codes, counts / times))
                 size += len(codes)
             if size > GATHERED:
-                yield summed(parts)
-                parts, size = [], 0
+                total = summed(parts)
+                parts, size = [(total.column(0).to_numpy(), total.column(1).to_numpy())], len(total)
+                if size > GATHERED // 2:
+                    yield total
+                    parts, size = [], 0
         if parts:
             yield summed(parts)
 
@@ -251,7 +256,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     def measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             batch = pa.RecordBatch.from_arrays([pa.nulls(len(column)), column], ["id", "text"])
-            parts = [statistics(part, *frequent.value) for _, part in blocks([batch])]
+            parts = [statistics(part, *frequent.value) for _, part in blocks([batch], BLOCK)]
             whole = {name: np.concatenate([p[name] for p in parts]) if parts else np.zeros(0, np.int64)
                      for name in (*counts, "surprise", "others", "n_others")}
             ends = np.concatenate([[0], np.cumsum(whole["n_others"])]).astype(np.int32)
@@ -302,7 +307,9 @@ def bands(rows: DataFrame) -> DataFrame:
 
 def judged(docs: DataFrame, width: float = 4.0, table: int = TABLE) -> DataFrame:
     """Per document: doc_id, lang, mark, ``quality_facts``, ``base_failed`` and ``kept``."""
-    rows = storage.materialized(docs.sparkSession, scored(docs, fit_model(docs, table)))
+    model = fit_model(docs, table)
+    rows = storage.materialized(docs.sparkSession, scored(docs, model))
+    model.frequent.destroy()
     fact = F.col("quality_facts")
     limits = bands(rows)
 
