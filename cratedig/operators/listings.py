@@ -6,32 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions import outcomes as oc
-from cratedig.functions.json import array, first_name, parse, read_fields, typed
+from cratedig.functions.json import array, first_name, is_object, parse, read_fields, typed
 from cratedig.operators.responses import documents_of
 
 _WALK = "struct<next: string, start: int, seen: array<struct<url: string, start: int>>>"
 
 
-def best_pages(pages: DataFrame, endpoint: str) -> DataFrame:
-    """The latest usable page behind each link: resource_id, url, doc. ``pages`` has outcomes and may hold copies."""
-    usable = pages.filter((F.col("endpoint") == endpoint) & (F.col("outcome") == oc.OK) & F.col("followed_url").isNotNull())
-    best = usable.groupBy("resource_id", F.col("followed_url").alias("url")).agg(
-        F.max(F.struct("requested_at", "page_id", "body")).alias("page"))
-    return best.select("resource_id", "url", F.explode(F.array(parse(F.col("page.body")))).alias("doc"))
+def _latest(pages: DataFrame, *keys: str) -> DataFrame:
+    """The latest page of each key, parsed into ``doc``."""
+    best = pages.groupBy(*keys).agg(F.max(F.struct("requested_at", "page_id", "body")).alias("page"))
+    return best.select(*keys, F.explode(F.array(parse(F.col("page.body")))).alias("doc"))
+
+
+def _usable(rows: DataFrame, endpoint: str) -> DataFrame:
+    return rows.filter((F.col("endpoint") == endpoint) & (F.col("outcome") == oc.OK) & F.col("resource_id").isNotNull())
+
+
+def further_pages(pages: DataFrame, endpoint: str, keys: list[str]) -> DataFrame:
+    """The latest usable page behind each link of a listing: keys, url, next, items. ``pages`` has outcomes and may hold copies."""
+    linked = _usable(pages, endpoint).filter(F.col("followed_url").isNotNull()).withColumnRenamed("followed_url", "url")
+    doc = F.col("doc")
+    return _latest(linked, *keys, "url").select(
+        *keys, "url", typed(doc, "$.next", "string").alias("next"), array(doc, "$.items").alias("items"))
 
 
 def _is_link(link: Column) -> Column:
     return F.coalesce(link != "", F.lit(False))
 
 
-def follow_links(firsts: DataFrame, links: DataFrame) -> DataFrame:
-    """Walk each listing from its first page's link: resource_id, pages (url and position of its first item), complete.
+def follow_links(firsts: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Walk each listing from its first page's link: keys, pages (url and position of its first item), complete.
 
-    ``firsts`` has resource_id, next and start (the items on the first page), ``links`` has
-    resource_id, url, next and size.  A missing page or a link already followed ends the walk.
+    ``firsts`` has the keys, next and start (the items on the first page), ``links`` has
+    the keys, url, next and size.  A missing page or a link already followed ends the walk.
     Only links are gathered per listing, never its items.
     """
-    known = links.groupBy("resource_id").agg(
+    known = links.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("url", F.struct("next", "size")))).alias("links"))
     here = F.col("walk")
 
@@ -44,35 +54,56 @@ def follow_links(firsts: DataFrame, links: DataFrame) -> DataFrame:
 
     begin = F.struct("next", "start", F.array().alias("seen")).cast(_WALK)
     walked = F.aggregate(F.map_keys("links"), begin, step)
-    return (firsts.join(known, "resource_id", "left")
-            .select("resource_id", F.when(F.col("links").isNull(), begin).otherwise(walked).alias("walk"))
-            .select("resource_id", here["seen"].alias("pages"), (~_is_link(here["next"])).alias("complete")))
+    return (firsts.join(known, keys, "left")
+            .select(*keys, F.when(F.col("links").isNull(), begin).otherwise(walked).alias("walk"))
+            .select(*keys, here["seen"].alias("pages"), (~_is_link(here["next"])).alias("complete")))
 
 
 def _size(items: Column) -> Column:
     return F.when(items.isNull(), 0).otherwise(F.size(items))
 
 
+def merged_items(firsts: DataFrame, further: DataFrame, keys: list[str]) -> DataFrame:
+    """The items of all pages of each listing in order: the columns of ``firsts`` but next and items, position, item, complete.
+
+    ``firsts`` has the keys, next and items of the first pages, ``further`` comes from :func:`further_pages`.
+    """
+    walks = follow_links(firsts.filter(_is_link(F.col("next"))).select(*keys, "next", _size(F.col("items")).alias("start")),
+                         further.select(*keys, "url", "next", _size(F.col("items")).alias("size")), keys)
+    whole = firsts.join(walks, keys, "left").withColumn("complete", F.coalesce("complete", F.lit(True)))
+    carried = [c for c in whole.columns if c not in ("next", "items", "pages")]
+    first = whole.select(*carried, F.posexplode("items").alias("position", "item"))
+    later = (whole.select(*carried, F.inline("pages")).join(further.select(*keys, "url", "items"), [*keys, "url"])
+             .select(*carried, "start", F.posexplode("items").alias("place", "item"))
+             .select(*carried, (F.col("start") + F.col("place")).alias("position"), "item"))
+    return first.unionByName(later)
+
+
 def album_listing_pages(current: DataFrame, pages: DataFrame) -> DataFrame:
     """The tracks of every page of each current album's listing, with the album's attributes."""
-    doc, items = F.col("doc"), F.col("items")
+    doc = F.col("doc")
     albums = documents_of(current, "albums").select(
         "resource_id", *read_fields(doc, [
             ("album_id", "$.id", "string"), ("album_name", "$.name", "string"), ("release_date", "$.release_date", "string"),
             ("type", "$.type", "string"), ("popularity", "$.popularity", "bigint"), ("next", "$.tracks.next", "string")]),
         first_name(doc, "$.artists").alias("artist_name"), array(doc, "$.tracks.items").alias("items"))
-    further = best_pages(pages, "albums").select(
-        "resource_id", "url", typed(doc, "$.next", "string").alias("next"), array(doc, "$.items").alias("items"))
-    walks = follow_links(albums.filter(_is_link(F.col("next"))).select("resource_id", "next", _size(items).alias("start")),
-                         further.select("resource_id", "url", "next", _size(items).alias("size")))
-
-    whole = albums.join(walks, "resource_id", "left").withColumn("complete", F.coalesce("complete", F.lit(True)))
-    attributes = ["album_id", "album_name", "release_date", "type", "artist_name", "popularity", "complete"]
-    first = whole.select("resource_id", *attributes, F.posexplode("items").alias("position", "item"))
-    later = (whole.select("resource_id", *attributes, F.inline("pages"))
-             .join(further.select("resource_id", "url", "items"), ["resource_id", "url"])
-             .select("resource_id", *attributes, "start", F.posexplode("items").alias("place", "item"))
-             .withColumn("position", F.col("start") + F.col("place")).drop("start", "place"))
-    return first.unionByName(later).select(
+    keys = ["resource_id"]
+    return merged_items(albums, further_pages(pages, "albums", keys), keys).select(
         "resource_id", "position", "album_id", "album_name", "release_date", "type", "artist_name",
         typed(F.col("item"), "$.id", "string").alias("track_id"), "popularity", "complete")
+
+
+def playlist_pages_merged(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """One snapshot of each playlist per crawl, over all its pages; entries without a track keep their position free.
+
+    A short playlist's only page is among the responses, a long one's first page among the listing pages.
+    """
+    keys, columns = ["resource_id", "crawl_id"], ["requested_at", "page_id", "body"]
+    short = _usable(rows, "playlists").withColumnRenamed("response_id", "page_id").select(*keys, *columns)
+    long = _usable(pages, "playlists").filter(F.col("followed_url").isNull()).select(*keys, *columns)
+    doc, item = F.col("doc"), F.col("item")
+    firsts = _latest(short.unionByName(long), *keys).select(
+        *keys, typed(doc, "$.next", "string").alias("next"), array(doc, "$.items").alias("items"))
+    return (merged_items(firsts, further_pages(pages, "playlists", keys), keys).filter(is_object(item, "$.item"))
+            .select(F.col("resource_id").alias("playlist_id"), "crawl_id", "position", typed(item, "$.item.id", "string").alias("track_id"),
+                    typed(item, "$.item.album.id", "string").alias("album_id"), "complete"))

@@ -250,5 +250,10 @@ def album_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return listings.album_listing_pages(_catalog(spark, folder).documents, pages)
 
 
+def playlist_pages_merged(spark: SparkSession, folder: str) -> DataFrame:
+    pages = responses.with_outcome(tables.listing_pages(spark, folder))
+    return listings.playlist_pages_merged(_catalog(spark, folder).rows, pages)
+
+
 def related_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.related_tracks(_catalog(spark, folder).playlist_tracks)

@@ -39,6 +39,20 @@ def test_listings_follow_links_through_chains_gaps_and_cycles(spark):
     assert got == {key: list(enumerate(tracks)) for key, tracks in expected.items()}
 
 
+def test_a_playlist_snapshot_starts_at_the_latest_first_page(spark):
+    def page(i, crawl, url, tracks, link):
+        items = [{"item": {"id": t, "album": {"id": "al"}}} if t else {"item": None} for t in tracks]
+        return (i, crawl, "playlists", "p", url, T0 + dt.timedelta(minutes=i), T0, 1, 200, None, json.dumps({"items": items, "next": link}))
+
+    short = responses_df(spark, [{"endpoint": "playlists", "resource_id": "p", "crawl_id": crawl, "minutes": 5, "body": {"items": [{"item": {"id": "short"}}]}}
+                                 for crawl in (1, 2)])
+    pages = spark.createDataFrame([page(9, 1, None, ["a", None], "u1"), page(3, 2, None, ["old"], "u1"), page(10, 1, "u1", ["b"], None),
+                                   page(11, 2, "u1", ["other crawl"], None)], LISTING_PAGES)
+    got = listings.playlist_pages_merged(with_outcome(short), with_outcome(pages)).orderBy("crawl_id", "position").collect()
+    assert [(r.crawl_id, r.position, r.track_id, r.album_id, r.complete) for r in got] == [
+        (1, 0, "a", "al", True), (1, 2, "b", "al", True), (2, 0, "short", None, True)]
+
+
 def test_a_body_that_returns_starts_a_new_version(spark):
     bodies = ["a", "a", None, "b", "b", "a", "a", "a"]
     rows = [{"endpoint": "albums", "resource_id": "x", "minutes": 700 * i, "status": 200 if b else 500, "body": {"v": b}} for i, b in enumerate(bodies)]

@@ -82,6 +82,7 @@ JOBS = {
     "related_tracks": reports.related_tracks,
     "response_fetch_replay": crawl_reports.response_fetch_replay,
     "album_listing_pages": reports.album_listing_pages,
+    "playlist_pages_merged": reports.playlist_pages_merged,
 }
 
 TABLES = ["catalog_responses", "fetch_attempts", "playlist_submissions", "crawl_runs", "listing_pages"]
