@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratedig.functions.json import array, node, typed
 from cratedig.functions.text import norm_name
-from cratedig.operators.graph import connected_components, spread_join
+from cratedig.operators.graph import component_sizes, spread_join
 from cratedig.operators.responses import documents_of
+from cratedig.sources import storage
 
 
 def credits(docs: DataFrame, artists_path: str = "$.artists", keys: tuple[str, ...] = ("resource_id",)) -> DataFrame:
@@ -31,6 +32,40 @@ def artist_mentions(current: DataFrame) -> DataFrame:
             .select("response_id", "requested_at", "artist_id", F.col("name").alias("artist_name")))
 
 
+def latest_names(mentions: DataFrame) -> DataFrame:
+    """One row per mentioned artist, with the name in the latest response that mentions it."""
+    latest = F.max(F.struct("requested_at", "response_id", "artist_name")).alias("latest")
+    return mentions.groupBy("artist_id").agg(latest).select(
+        "artist_id", "latest.artist_name", F.col("latest.response_id").alias("seen_response_id"),
+        F.col("latest.requested_at").alias("seen_requested_at"))
+
+
+def track_artists(current: DataFrame) -> DataFrame:
+    """Which artists each current track document credits, each pair once."""
+    return (credits(documents_of(current, "tracks")).filter(F.col("artist_id").isNotNull())
+            .select("resource_id", "artist_id").distinct())
+
+
+def artist_top_tracks(current: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most popular tracks of every artist, featured artists included.
+
+    Of several documents of one track the most popular counts.  Spark keeps only the first
+    ``k`` rows of an artist per task before it shuffles them for the final ranking.
+    """
+    doc, by = F.col("doc"), F.col("popularity").desc()
+    tracks = documents_of(current, "tracks").select(
+        "resource_id", typed(doc, "$.id", "string").alias("track_id"), typed(doc, "$.name", "string").alias("track_name"),
+        typed(doc, "$.popularity", "bigint").alias("popularity"),
+        F.explode(F.array_distinct(F.transform(array(doc, "$.artists"), lambda a: typed(a, "$.id", "string")))).alias("artist_id"))
+    best = (tracks.filter(F.col("artist_id").isNotNull() & F.col("track_id").isNotNull() & F.col("popularity").isNotNull())
+            .groupBy("artist_id", "track_id")
+            .agg(F.min(F.struct((-F.col("popularity")).alias("rest"), "resource_id", "track_name")).alias("best"))
+            .select("artist_id", "track_id", "best.track_name", (-F.col("best.rest")).alias("popularity")))
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("artist_id").orderBy(by, "track_id")))
+            .filter(F.col("rank") <= k)
+            .select("artist_id", "rank", "track_id", "track_name", "popularity"))
+
+
 def artist_credit_counts(current: DataFrame) -> DataFrame:
     """Per artist id: tracks crediting it, tracks where it comes first, distinct names."""
     rows = credits(documents_of(current, "tracks")).filter(F.col("artist_id").isNotNull())
@@ -49,8 +84,8 @@ def artist_name_variants(current: DataFrame) -> DataFrame:
             .filter(F.col("names") >= 2))
 
 
-def duplicate_track_candidates(current: DataFrame) -> DataFrame:
-    """Distinct track ids sharing a normalised name and first artist."""
+def _songs(current: DataFrame) -> DataFrame:
+    """Track ids with what makes two of them look like one recording: normalised name and first artist."""
     doc = F.col("doc")
     tracks = documents_of(current, "tracks").select(
         typed(doc, "$.id", "string").alias("track_id"),
@@ -58,12 +93,31 @@ def duplicate_track_candidates(current: DataFrame) -> DataFrame:
         typed(F.get(array(doc, "$.artists"), 0), "$.id", "string").alias("artist_id"),
     ).filter(F.col("track_id").isNotNull() & F.col("track_name").isNotNull()
              & F.col("artist_id").isNotNull())
-    keyed = tracks.select(norm_name(F.col("track_name")).alias("norm_name"), "artist_id", "track_id")
-    return (keyed.groupBy("norm_name", "artist_id")
+    return tracks.select(norm_name(F.col("track_name")).alias("norm_name"), "artist_id", "track_id")
+
+
+def duplicate_track_candidates(current: DataFrame) -> DataFrame:
+    """Distinct track ids sharing a normalised name and first artist."""
+    return (_songs(current).groupBy("norm_name", "artist_id")
             .agg(F.count_distinct("track_id").alias("tracks"), F.min("track_id").alias("min_track_id"))
             .filter(F.col("tracks") >= 2))
 
 
+def track_recordings(current: DataFrame) -> DataFrame:
+    """Every track id with its recording: the smallest id reachable over relinked tracks and like songs.
+
+    An id requested and the id answered are linked, and each song's ids to its smallest one.
+    """
+    answered = storage.materialized(current.sparkSession, documents_of(current, "tracks").select(
+        F.col("resource_id").alias("src"), typed(F.col("doc"), "$.id", "string").alias("dst")))
+    songs = storage.materialized(current.sparkSession, _songs(current).select(
+        F.struct("norm_name", "artist_id").alias("song"), F.col("track_id").alias("dst")).distinct())
+    alike = spread_join(songs, songs.groupBy("song").agg(F.min("dst").alias("src")), "song").select("src", "dst")
+    ids = answered.select(F.explode(F.array("src", "dst")).alias("node")).filter(F.col("node").isNotNull()).distinct()
+    return component_sizes(ids, answered.unionByName(alike)).select(
+        F.col("node").alias("track_id"), F.col("component").alias("recording_id"), F.col("size").alias("ids"))
+
+
 def _artist_sets(current: DataFrame) -> DataFrame:
     """Per current track document, its distinct non-NULL artist ids."""
     ids = F.transform(array(F.col("doc"), "$.artists"), lambda a: typed(a, "$.id", "string"))
@@ -95,8 +149,4 @@ def artist_components(current: DataFrame) -> DataFrame:
     sets = _artist_sets(current).filter(F.size("ids") > 0)
     star = sets.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst"))
     artists = star.select(F.col("dst").alias("node")).distinct()
-    found = connected_components(star)
-    labels = (artists.join(found, "node", "left")
-              .select(F.col("node").alias("artist_id"), F.coalesce("component", "node").alias("component")))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return spread_join(labels, sizes, "component").select("artist_id", "component", "size")
+    return component_sizes(artists, star).select(F.col("node").alias("artist_id"), "component", "size")

@@ -55,3 +55,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen == state:
             return current.select("node", F.col("other").alias("component"))
         state = seen
+
+
+def component_sizes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component and its size for each of ``nodes`` (one column, node), those without an edge included."""
+    labels = (nodes.join(connected_components(edges), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return spread_join(labels, sizes, "component").select("node", "component", "size")

@@ -15,7 +15,7 @@ _WALK = "struct<next: string, start: int, seen: array<struct<url: string, start:
 def _latest(pages: DataFrame, *keys: str) -> DataFrame:
     """The latest page of each key, parsed into ``doc``."""
     best = pages.groupBy(*keys).agg(F.max(F.struct("requested_at", "page_id", "body")).alias("page"))
-    return best.select(*keys, F.explode(F.array(parse(F.col("page.body")))).alias("doc"))
+    return best.select(*keys, "page.requested_at", F.explode(F.array(parse(F.col("page.body")))).alias("doc"))
 
 
 def _usable(rows: DataFrame, endpoint: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _is_link(link: Column) -> Column:
 
 
 def follow_links(firsts: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
-    """Walk each listing from its first page's link: keys, pages (url and position of its first item), complete.
+    """Walk each listing from its first page's link: keys, pages (url and position of its first item), the last page's link, complete.
 
     ``firsts`` has the keys, next and start (the items on the first page), ``links`` has
     the keys, url, next and size.  A missing page or a link already followed ends the walk.
@@ -56,7 +56,7 @@ def follow_links(firsts: DataFrame, links: DataFrame, keys: list[str]) -> DataFr
     walked = F.aggregate(F.map_keys("links"), begin, step)
     return (firsts.join(known, keys, "left")
             .select(*keys, F.when(F.col("links").isNull(), begin).otherwise(walked).alias("walk"))
-            .select(*keys, here["seen"].alias("pages"), (~_is_link(here["next"])).alias("complete")))
+            .select(*keys, here["seen"].alias("pages"), here["next"].alias("link"), (~_is_link(here["next"])).alias("complete")))
 
 
 def _size(items: Column) -> Column:
@@ -70,7 +70,7 @@ def merged_items(firsts: DataFrame, further: DataFrame, keys: list[str]) -> Data
     """
     walks = follow_links(firsts.filter(_is_link(F.col("next"))).select(*keys, "next", _size(F.col("items")).alias("start")),
                          further.select(*keys, "url", "next", _size(F.col("items")).alias("size")), keys)
-    whole = firsts.join(walks, keys, "left").withColumn("complete", F.coalesce("complete", F.lit(True)))
+    whole = firsts.join(walks.drop("link"), keys, "left").withColumn("complete", F.coalesce("complete", F.lit(True)))
     carried = [c for c in whole.columns if c not in ("next", "items", "pages")]
     first = whole.select(*carried, F.posexplode("items").alias("position", "item"))
     later = (whole.select(*carried, F.inline("pages")).join(further.select(*keys, "url", "items"), [*keys, "url"])
@@ -93,17 +93,53 @@ def album_listing_pages(current: DataFrame, pages: DataFrame) -> DataFrame:
         typed(F.col("item"), "$.id", "string").alias("track_id"), "popularity", "complete")
 
 
-def playlist_pages_merged(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """One snapshot of each playlist per crawl, over all its pages; entries without a track keep their position free.
+def _playlist_starts(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pages a playlist's listing may start with in a crawl.
 
     A short playlist's only page is among the responses, a long one's first page among the listing pages.
     """
-    keys, columns = ["resource_id", "crawl_id"], ["requested_at", "page_id", "body"]
-    short = _usable(rows, "playlists").withColumnRenamed("response_id", "page_id").select(*keys, *columns)
-    long = _usable(pages, "playlists").filter(F.col("followed_url").isNull()).select(*keys, *columns)
+    columns = ["resource_id", "crawl_id", "requested_at", "page_id", "body"]
+    short = _usable(rows, "playlists").withColumnRenamed("response_id", "page_id").select(*columns)
+    return short.unionByName(_usable(pages, "playlists").filter(F.col("followed_url").isNull()).select(*columns))
+
+
+def playlist_snapshots(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of :func:`playlist_pages_merged`, with the time its snapshot's first page was requested."""
+    keys = ["resource_id", "crawl_id"]
     doc, item = F.col("doc"), F.col("item")
-    firsts = _latest(short.unionByName(long), *keys).select(
-        *keys, typed(doc, "$.next", "string").alias("next"), array(doc, "$.items").alias("items"))
+    firsts = _latest(_playlist_starts(rows, pages), *keys).select(
+        *keys, "requested_at", typed(doc, "$.next", "string").alias("next"), array(doc, "$.items").alias("items"))
     return (merged_items(firsts, further_pages(pages, "playlists", keys), keys).filter(is_object(item, "$.item"))
             .select(F.col("resource_id").alias("playlist_id"), "crawl_id", "position", typed(item, "$.item.id", "string").alias("track_id"),
-                    typed(item, "$.item.album.id", "string").alias("album_id"), "complete"))
+                    typed(item, "$.item.album.id", "string").alias("album_id"), "complete", "requested_at"))
+
+
+def playlist_pages_merged(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """One snapshot of each playlist per crawl, over all its pages; entries without a track keep their position free."""
+    return playlist_snapshots(rows, pages).drop("requested_at")
+
+
+def listing_page_queue(current: DataFrame, rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """The link to request next for each listing that breaks off, and how often it has failed.
+
+    Looks at every current album and at the newest snapshot of each playlist.  A listing whose
+    last link leads back to one of its own pages has ended, not broken off.
+    """
+    page = F.col("page")
+    newest = (_playlist_starts(rows, pages).groupBy("resource_id")
+              .agg(F.max(F.struct("requested_at", "crawl_id", "page_id", "body")).alias("page"))
+              .select("resource_id", page["crawl_id"].alias("crawl_id"), F.explode(F.array(parse(page["body"]))).alias("doc"))
+              .select("resource_id", "crawl_id", typed(F.col("doc"), "$.next", "string").alias("next")))
+    albums = documents_of(current, "albums").select("resource_id", typed(F.col("doc"), "$.tracks.next", "string").alias("next"))
+    queues = []
+    for endpoint, firsts, keys in (("albums", albums, ["resource_id"]), ("playlists", newest, ["resource_id", "crawl_id"])):
+        links = further_pages(pages, endpoint, keys).select(*keys, "url", "next", _size(F.col("items")).alias("size"))
+        walks = follow_links(firsts.filter(_is_link(F.col("next"))).withColumn("start", F.lit(0)), links, keys)
+        broken = walks.filter(_is_link(F.col("link")) & ~F.exists("pages", lambda p: p["url"] == F.col("link")))
+        tried = (pages.filter(F.col("endpoint") == endpoint).groupBy(*keys, F.col("followed_url").alias("link"))
+                 .agg(F.count_distinct("page_id").alias("failures")))
+        crawl = F.col("crawl_id") if "crawl_id" in keys else F.lit(None).cast("bigint")
+        queues.append(broken.join(tried, [*keys, "link"], "left").select(
+            F.lit(endpoint).alias("endpoint"), "resource_id", crawl.alias("crawl_id"), F.col("link").alias("next_url"),
+            F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
+    return queues[0].unionByName(queues[1])

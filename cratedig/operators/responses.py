@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cratedig.functions import outcomes as oc
 from cratedig.functions.json import array, parse, typed
 from cratedig.functions.times import seconds_between, utc_date, utc_hour
+from cratedig.operators.graph import spread_join
 
 RESPONSE_COLUMNS = ["response_id", "crawl_id", "endpoint", "resource_id", "requested_at",
                     "landed_at", "attempts", "status", "error", "body"]
@@ -198,6 +199,21 @@ def stale_documents(current: DataFrame, requests: DataFrame, max_age_days: int =
             .select("endpoint", "resource_id", "requested_at", (age / 86_400.0).alias("age_days")))
 
 
+def withdrawn_resources(rows: DataFrame) -> DataFrame:
+    """Resources that were served once and have answered 404 since their last ok response.
+
+    ``rows`` may hold copies: they change neither the last ok response nor the first 404 after it.
+    """
+    keyed = rows.filter(F.col("resource_id").isNotNull()).select(
+        F.struct("endpoint", "resource_id").alias("resource"), F.struct("requested_at", "response_id").alias("at"), "outcome", "status")
+    last_ok = keyed.filter(F.col("outcome") == oc.OK).groupBy("resource").agg(F.max("at").alias("last_ok"))
+    return (spread_join(keyed.filter(F.col("status") == 404).select("resource", "at"), last_ok, "resource")
+            .filter(F.col("at") > F.col("last_ok"))
+            .groupBy("resource").agg(F.max("last_ok").alias("last_ok"), F.min("at").alias("gone"))
+            .select("resource.endpoint", "resource.resource_id", F.col("last_ok.requested_at").alias("last_ok_at"),
+                    F.col("gone.requested_at").alias("withdrawn_at")))
+
+
 def redelivered_records(raw: DataFrame) -> DataFrame:
     """Response ids landed more than once, and whether all copies agree.
 

@@ -257,3 +257,11 @@ def playlist_pages_merged(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.related_tracks(_catalog(spark, folder).playlist_tracks)
+
+
+def artist_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return artists.artist_top_tracks(_catalog(spark, folder).documents)
+
+
+def withdrawn_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.withdrawn_resources(_catalog(spark, folder).rows)

@@ -1,9 +1,7 @@
 """Tables kept current by merging batches of landed responses.
 
-Each table is a sequence of immutable versions (see
-:class:`cratedig.sources.storage.VersionedTable`); a merge that dies midway
-leaves the previous version in force.  A merge reads the latest version,
-combines it with the batch and writes the next one.  Merges are order-free and idempotent: the newest
+Each is a :class:`cratedig.sources.storage.MergedTable`: a merge writes little more than
+its own batch, and one that dies midway changes nothing.  Merges are order-free and idempotent: the newest
 version of a resource wins by (requested_at, response_id), the set of seen
 response ids is a set union, and failed responses never take part.
 """
@@ -17,7 +15,8 @@ from cratedig.functions import outcomes as oc
 from cratedig.operators import artists, documents, playlists, responses
 from cratedig.plans.landing import append_new
 from cratedig.sources import storage, tables
-from cratedig.sources.storage import VersionedTable
+from cratedig.sources.storage import MergedTable
+
 
 def _newest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order`` (partial aggregation, skew-safe)."""
@@ -26,20 +25,46 @@ def _newest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     return best.select(*key, *[F.col("m." + c).alias(c) for c in rest])
 
 
+class CurrentDocuments:
+    """The current document of every resource, with the number of ok responses it has had.
+
+    Holds two tables: ``docs`` (one row per resource) and ``seen`` (every distinct ok
+    response id per resource, for the version count).
+    """
+
+    keys = ["endpoint", "resource_id"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.docs = MergedTable(spark, storage.join(path, "docs"),
+                                lambda rows: _newest(rows, self.keys, ["requested_at", "response_id"]))
+        self.seen = MergedTable(spark, storage.join(path, "seen"), DataFrame.distinct)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch of raw landed records."""
+        rows = responses.with_outcome(batch)
+        ok = rows.filter((F.col("outcome") == oc.OK) & F.col("resource_id").isNotNull())
+        self.seen.merge(ok.select(*self.keys, "response_id"))
+        self.docs.merge(responses.current_documents(rows, with_versions=False))
+
+    def table(self) -> DataFrame:
+        versions = self.seen.read().groupBy(*self.keys).agg(F.count(F.lit(1)).alias("versions"))
+        return self.docs.read().join(versions, self.keys).select(
+            *self.keys, "response_id", "crawl_id", "requested_at", "body", "versions")
+
+
 class DocumentCatalog:
     """The newest successful version of every resource of one endpoint.
 
-    Holds two tables: ``docs`` (one row per resource with the parsed columns
-    of its current document and the response that carried it) and ``seen``
-    (every distinct ok response id per resource, for the version count).
+    Like :class:`CurrentDocuments`, but ``docs`` holds the parsed columns of each document
+    and the response that carried it.
     """
 
     def __init__(self, spark: SparkSession, path: str, endpoint: str, columns: list[str]):
-        self.spark = spark
         self.endpoint = endpoint
         self.columns = columns
-        self.docs = VersionedTable(spark, storage.join(path, "docs"))
-        self.seen = VersionedTable(spark, storage.join(path, "seen"))
+        self.docs = MergedTable(spark, storage.join(path, "docs"),
+                                lambda rows: _newest(rows, ["resource_id"], ["version_requested_at", "version_response_id"]))
+        self.seen = MergedTable(spark, storage.join(path, "seen"), DataFrame.distinct)
 
     def _parse(self, current: DataFrame) -> DataFrame:
         if self.endpoint == "albums":
@@ -56,23 +81,14 @@ class DocumentCatalog:
         """Merge one batch of raw landed records."""
         rows = responses.with_outcome(batch.filter(F.col("endpoint") == self.endpoint))
         ok = rows.filter((F.col("outcome") == oc.OK) & F.col("resource_id").isNotNull())
-        seen = ok.select("resource_id", "response_id")
-        old_seen = self.seen.read()
-        if old_seen is not None:
-            seen = old_seen.unionByName(seen)
-        self.seen.write(seen.distinct())
-        fresh = self._parse(responses.current_documents(rows))
-        old = self.docs.read()
-        if old is not None:
-            fresh = old.select(*fresh.columns).unionByName(fresh)
-        self.docs.write(_newest(fresh, ["resource_id"], ["version_requested_at", "version_response_id"]))
+        self.seen.merge(ok.select("resource_id", "response_id"))
+        self.docs.merge(self._parse(responses.current_documents(rows, with_versions=False)))
 
     def table(self) -> DataFrame:
         docs = self.docs.read()
-        seen = self.seen.read()
         if docs is None:
             raise ValueError("no batch has been merged yet")
-        counts = seen.groupBy("resource_id").agg(F.count(F.lit(1)).alias("versions"))
+        counts = self.seen.read().groupBy("resource_id").agg(F.count(F.lit(1)).alias("versions"))
         return docs.join(counts, "resource_id").select(
             *self.columns, "version_response_id", "version_requested_at", "versions")
 
@@ -90,72 +106,49 @@ SNAPSHOT_COLUMNS = ["playlist_id", "position", "track_id", "album_id", "snapshot
 class PlaylistSnapshots:
     """One membership table of all playlists, replaced per playlist by newer pages.
 
-    ``heads`` holds the current page of every playlist (response, time and
-    verdict), ``members`` the track entries of ok current pages.  A merge
-    picks the newest head per playlist and keeps only member rows of that
-    head, so a playlist's rows change all at once.
+    ``pages`` holds the current page of every playlist with its tracks in one row (a page
+    arrives as one response, so it is small), so a playlist's rows change all at once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.heads = VersionedTable(spark, storage.join(path, "heads"))
-        self.members = VersionedTable(spark, storage.join(path, "members"))
+        self.pages = MergedTable(spark, storage.join(path, "pages"),
+                                 lambda rows: _newest(rows, ["playlist_id"], ["snapshot_requested_at", "snapshot_response_id"]))
 
     def merge(self, batch: DataFrame) -> None:
         rows = responses.with_outcome(batch.filter(F.col("endpoint") == "playlists"))
-        pages = playlists.playlist_pages(responses.current_documents(rows))
-        heads = pages.select("playlist_id", F.col("response_id").alias("snapshot_response_id"),
-                             F.col("requested_at").alias("snapshot_requested_at"), "verdict")
-        entries = playlists.playlist_entries(pages)
-        members = playlists.playlist_tracks(entries).join(
-            entries.select("playlist_id", "position", F.col("response_id").alias("snapshot_response_id"),
-                           F.col("requested_at").alias("snapshot_requested_at")),
-            ["playlist_id", "position"]).select(
-            "playlist_id", "position", "track_id", "album_id", "snapshot_response_id",
-            "snapshot_requested_at")
-        old_heads, old_members = self.heads.read(), self.members.read()
-        if old_heads is not None:
-            heads = old_heads.unionByName(heads)
-            members = old_members.unionByName(members)
-        newest = _newest(heads, ["playlist_id"], ["snapshot_requested_at", "snapshot_response_id"])
-        keep = newest.filter(F.col("verdict") == "ok").select("playlist_id", "snapshot_response_id")
-        self.heads.write(newest)
-        self.members.write(members.join(keep, ["playlist_id", "snapshot_response_id"], "left_semi")
-                           .dropDuplicates(["playlist_id", "position", "snapshot_response_id"]))
+        pages = playlists.playlist_pages(responses.current_documents(rows, with_versions=False))
+        tracks = (playlists.playlist_tracks(playlists.playlist_entries(pages)).groupBy("playlist_id")
+                  .agg(F.collect_list(F.struct("position", "track_id", "album_id")).alias("tracks")))
+        self.pages.merge(pages.select("playlist_id", F.col("response_id").alias("snapshot_response_id"),
+                                      F.col("requested_at").alias("snapshot_requested_at"), "verdict")
+                         .join(tracks, "playlist_id", "left"))
 
     def table(self) -> DataFrame:
-        return self.members.read().select(*SNAPSHOT_COLUMNS)
+        return (self.pages.read().filter(F.col("verdict") == "ok")
+                .select("playlist_id", "snapshot_response_id", "snapshot_requested_at", F.inline("tracks"))
+                .select(*SNAPSHOT_COLUMNS))
 
 
 class ArtistNames:
     """One row per artist that a current document mentions, with the name in the latest of them.
 
-    ``heads`` holds the current response of every resource, ``mentions`` the artists
-    of those responses.  A newer document replaces all mentions of the one before it,
-    so an artist leaves the table with its last mention.
+    ``mentions`` holds the artists of every resource's current document in one row.  A newer
+    document replaces them all, so an artist leaves the table with its last mention.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.heads = VersionedTable(spark, storage.join(path, "heads"))
-        self.mentions = VersionedTable(spark, storage.join(path, "mentions"))
+        self.mentions = MergedTable(spark, storage.join(path, "mentions"),
+                                    lambda rows: _newest(rows, ["endpoint", "resource_id"], ["requested_at", "response_id"]))
 
     def merge(self, batch: DataFrame) -> None:
         current = responses.current_documents(responses.with_outcome(batch), with_versions=False)
-        heads = current.select("endpoint", "resource_id", "response_id", "requested_at")
-        mentions = artists.artist_mentions(current)
-        old_heads, old_mentions = self.heads.read(), self.mentions.read()
-        if old_heads is not None:
-            heads = old_heads.select(*heads.columns).unionByName(heads)
-        if old_mentions is not None:
-            mentions = old_mentions.select(*mentions.columns).unionByName(mentions)
-        newest = _newest(heads, ["endpoint", "resource_id"], ["requested_at", "response_id"])
-        version = self.heads.write(newest)
-        self.mentions.write(mentions.distinct().join(self.heads.read(version).select("response_id"), "response_id", "left_semi"))
+        named = (artists.artist_mentions(current).groupBy("response_id")
+                 .agg(F.collect_set(F.struct("artist_id", "artist_name")).alias("artists")))
+        self.mentions.merge(current.select("endpoint", "resource_id", "response_id", "requested_at")
+                            .join(named, "response_id", "left"))
 
     def table(self) -> DataFrame:
-        latest = F.max(F.struct("requested_at", "response_id", "artist_name")).alias("latest")
-        return self.mentions.read().groupBy("artist_id").agg(latest).select(
-            "artist_id", "latest.artist_name", F.col("latest.response_id").alias("seen_response_id"),
-            F.col("latest.requested_at").alias("seen_requested_at"))
+        return artists.latest_names(self.mentions.read().select("response_id", "requested_at", F.inline("artists")))
 
 
 def landed_between(raw: DataFrame, since: int | None, cutoff: int) -> DataFrame:
@@ -178,7 +171,7 @@ def merge_new(target, raw: DataFrame, path: str) -> DataFrame:
     records may arrive in any order and as late as they like.  A call that stops midway
     is resumed by the next one, and a call without new records writes no version.
     """
-    spark, merged = raw.sparkSession, storage.join(path, "merged")
+    spark, merged = raw.sparkSession, storage.join(path, "merged_responses")
     landed = F.col("landed_at")
     fresh = raw.select("response_id", "endpoint", "landed_at")
     resumed = storage.exists(spark, merged)

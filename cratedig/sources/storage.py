@@ -15,6 +15,8 @@ import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -173,3 +175,77 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._folder(version))
         return version
+
+
+class MergedTable:
+    """A table that grows by merging batches, kept as a few runs that a reader folds into one.
+
+    ``fold`` reduces rows to the ones that count (say, the newest per key).  Its result
+    must not depend on their order or repetition, so that a merge done twice changes nothing.
+
+    A merge writes its own batch as a new run.  Once more than ``FAN`` runs of like size have
+    gathered, they are folded into one: a small batch leaves the large runs alone, and over n
+    batches a row is rewritten about log(n) times.
+    One small file names the runs in force, so a merge that dies midway changes nothing.
+    """
+
+    FAN = 4
+
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
+        self.fold = fold
+        self.runs = VersionedTable(spark, join(path, "runs"))
+        self.in_force = Progress(spark, join(path, "in_force"))
+
+    def _folded(self, versions: list[int]) -> DataFrame:
+        runs = [self.runs.read(version) for version in versions]
+        return runs[0] if len(runs) == 1 else self.fold(reduce(DataFrame.unionByName, runs))
+
+    def sizes(self) -> dict[int, int]:
+        """Rows of each run in force, oldest run first."""
+        return {int(version): rows for version, rows in self.in_force.read().items()}
+
+    def merge(self, batch: DataFrame) -> None:
+        sizes = self.sizes()
+        version = self.runs.write(self.fold(batch))
+        rows = self.runs.read(version).count()
+        if sizes and not rows:
+            return
+        sizes[version] = rows
+        alike, total = [], 0
+        for run in reversed(sizes):
+            if alike and sizes[run] >= 2 * total:
+                break
+            alike.append(run)
+            total += sizes[run]
+        if len(alike) > self.FAN:
+            version = self.runs.write(self._folded(alike))
+            sizes = {run: n for run, n in sizes.items() if run not in alike}
+            sizes[version] = self.runs.read(version).count()
+        self.in_force.write(**{str(run): n for run, n in sizes.items()})
+
+    def read(self) -> DataFrame | None:
+        """The table as of the last merge, None before the first."""
+        sizes = self.sizes()
+        return self._folded(list(sizes)) if sizes else None
+
+
+class TableSet:
+    """Tables that are published together: readers find all of one publication or all of the one before.
+
+    Every table is first written as a new version; one small file then names the versions
+    that belong together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.published = Progress(spark, join(path, "published"))
+
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, join(self.path, name))
+
+    def publish(self, tables: dict[str, DataFrame]) -> None:
+        self.published.write(**{name: self._table(name).write(rows) for name, rows in tables.items()})
+
+    def read(self) -> dict[str, DataFrame]:
+        return {name: self._table(name).read(version) for name, version in self.published.read().items()}

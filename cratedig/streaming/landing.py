@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions import outcomes as oc
 from cratedig.plans.landing import append_new, landed_rows, read_landed
+from cratedig.plans.upserts import CurrentDocuments
 from cratedig.sources import storage, tables
 from cratedig.sources.storage import VersionedTable
 
@@ -79,6 +80,20 @@ def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str) -> Non
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
 
 
+def stream_current_documents(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep every resource's current document up to date in ``table`` while responses arrive.
+
+    Merging a batch twice or out of order changes nothing, so files may arrive in any order and as late as
+    they like, and a restarted stream may repeat its last batch.
+    """
+    documents = CurrentDocuments(stream.sparkSession, table)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        documents.merge(batch)
+
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+
+
 def stream_hourly_outcomes(stream: DataFrame, table: str, checkpoint: str,
                            lateness: str = "2 hours") -> None:
     """Outcome counts per hour of request time, dropping rows more than ``lateness`` late.
@@ -165,3 +180,8 @@ def hourly_outcomes_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     stream_hourly_outcomes(_folder_stream(spark, folder), table, checkpoint)
     return read_batches(spark, table, HOURLY_SCHEMA)
 
+
+def current_documents_stream(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "current_documents_stream", folder)
+    stream_current_documents(_folder_stream(spark, folder), table, checkpoint)
+    return CurrentDocuments(spark, table).table()

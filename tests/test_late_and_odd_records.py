@@ -77,7 +77,7 @@ def test_a_second_merge_without_new_records_writes_nothing(spark, scratch):
                                for m in (0, 50_000)])
     def merge(rows):
         target = upserts.DocumentCatalog(spark, scratch, "albums", upserts.ALBUM_TABLE_COLUMNS)
-        return [r.album_name for r in upserts.merge_new(target, rows, scratch).collect()], target.docs.latest()
+        return [r.album_name for r in upserts.merge_new(target, rows, scratch).collect()], target.docs.runs.latest()
     assert merge(raw.limit(1)) == (["0"], 1)
     assert merge(raw) == (["50000"], 2)
     assert merge(raw) == (["50000"], 2)

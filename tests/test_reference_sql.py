@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cratedig.operators.sql import reference_sql
-from cratedig.plans import crawl_reports, enrichment, incremental, jobs, landing, reports, upserts
+from cratedig.plans import crawl_reports, enrichment, incremental, jobs, landing, reports, upserts, warehouse
 from cratedig.streaming import landing as streams
 
 JOBS = {
@@ -83,6 +83,10 @@ JOBS = {
     "response_fetch_replay": crawl_reports.response_fetch_replay,
     "album_listing_pages": reports.album_listing_pages,
     "playlist_pages_merged": reports.playlist_pages_merged,
+    "artist_top_tracks": reports.artist_top_tracks,
+    "withdrawn_resources": reports.withdrawn_resources,
+    "catalog_warehouse_job": warehouse.catalog_warehouse_job,
+    "full_listing_enrichment_job": warehouse.full_listing_enrichment_job,
 }
 
 TABLES = ["catalog_responses", "fetch_attempts", "playlist_submissions", "crawl_runs", "listing_pages"]
@@ -119,3 +123,12 @@ def test_matches_reference(spark, data_root, folder, name):
     got = df.collect()
     assert len(df.columns) == len(con.description)
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_documents_match_the_batch_reference(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW catalog_responses AS SELECT * FROM read_parquet('{path}/catalog_responses.parquet')")
+    con.execute("SET TimeZone = 'UTC'")
+    assert _rows(streams.current_documents_stream(spark, path).collect()) == _rows(con.execute(reference_sql("batch_documents")).fetchall())
