@@ -22,7 +22,8 @@ def ok_versions(rows: DataFrame, endpoint: str, fields) -> DataFrame:
               .filter((F.col("endpoint") == endpoint) & (F.col("outcome") == oc.OK)
                       & F.col("resource_id").isNotNull())
               .select("resource_id", "response_id", "requested_at",
-                      F.explode(F.array(F.try_parse_json(F.col("body")))).alias("doc")))
+                      F.explode(F.array(F.try_parse_json(F.col("body")))).alias("doc"))
+              .hint("merge"))
     return (parsed.select("resource_id", "response_id", "requested_at", *fields(F.col("doc")))
             .dropDuplicates(["response_id"]))
 

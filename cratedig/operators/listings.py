@@ -15,7 +15,7 @@ _WALK = "struct<next: string, start: int, seen: array<struct<url: string, start:
 def _latest(pages: DataFrame, *keys: str) -> DataFrame:
     """The latest page of each key, parsed into ``doc``."""
     best = pages.groupBy(*keys).agg(F.max(F.struct("requested_at", "page_id", "body")).alias("page"))
-    return best.select(*keys, "page.requested_at", F.explode(F.array(parse(F.col("page.body")))).alias("doc"))
+    return best.select(*keys, "page.requested_at", F.explode(F.array(parse(F.col("page.body")))).alias("doc")).hint("merge")
 
 
 def _usable(rows: DataFrame, endpoint: str) -> DataFrame:
@@ -128,7 +128,7 @@ def listing_page_queue(current: DataFrame, rows: DataFrame, pages: DataFrame) ->
     page = F.col("page")
     newest = (_playlist_starts(rows, pages).groupBy("resource_id")
               .agg(F.max(F.struct("requested_at", "crawl_id", "page_id", "body")).alias("page"))
-              .select("resource_id", page["crawl_id"].alias("crawl_id"), F.explode(F.array(parse(page["body"]))).alias("doc"))
+              .select("resource_id", page["crawl_id"].alias("crawl_id"), F.explode(F.array(parse(page["body"]))).alias("doc")).hint("merge")
               .select("resource_id", "crawl_id", typed(F.col("doc"), "$.next", "string").alias("next")))
     albums = documents_of(current, "albums").select("resource_id", typed(F.col("doc"), "$.tracks.next", "string").alias("next"))
     queues = []

@@ -4,6 +4,8 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from cratedig.operators import rankings
 from cratedig.plans import reports
 from cratedig.plans.catalog import Catalog
@@ -54,3 +56,15 @@ def test_no_window_covers_a_whole_hot_key(spark):
     assert "Python" not in plan and "Pandas" not in plan
     # The rows themselves are dealt by key and day; only one row per key and day is dealt by key alone.
     assert "hashpartitioning(seq_key" in plan and "seq_day" in plan
+
+
+#: Reports that join tables read from documents; each such table grows with the catalog.
+JOINING = [
+    "track_features",
+]
+
+
+@pytest.mark.parametrize("name", JOINING)
+def test_tables_read_from_documents_are_not_broadcast(spark, data_root, name):
+    plan = _plan(getattr(reports, name)(spark, os.path.join(data_root, "sf0.01")), "simple")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
