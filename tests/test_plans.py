@@ -61,6 +61,7 @@ def test_no_window_covers_a_whole_hot_key(spark):
 #: Reports that join tables read from documents; each such table grows with the catalog.
 JOINING = [
     "track_features",
+    "related_tracks",
 ]
 
 
