@@ -62,6 +62,7 @@ def test_no_window_covers_a_whole_hot_key(spark):
 JOINING = [
     "track_features",
     "related_tracks",
+    "stage_counts",
 ]
 
 
