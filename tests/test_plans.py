@@ -63,6 +63,7 @@ JOINING = [
     "track_features",
     "related_tracks",
     "stage_counts",
+    "top_albums_per_playlist",
 ]
 
 
