@@ -64,6 +64,7 @@ JOINING = [
     "related_tracks",
     "stage_counts",
     "top_albums_per_playlist",
+    "playlist_album_coverage",
 ]
 
 
