@@ -25,13 +25,17 @@ QUARANTINE_COLUMNS = ["response_id", "crawl_id", "endpoint", "resource_id", "out
 
 
 def response_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
-    """Landed response records of ``source_dir`` as a stream, oldest files first."""
-    return (spark.readStream.schema(tables.RESPONSES)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(source_dir))
+                    files_per_batch: int | None = 1) -> DataFrame:
+    """Landed response records of ``source_dir`` as a stream, oldest files first.
+
+    With ``files_per_batch=None`` a batch takes all files that are there.
+    """
+    reader = (spark.readStream.schema(tables.RESPONSES)
+              .option("pathGlobFilter", pattern)
+              .option("latestFirst", "false"))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -154,6 +158,14 @@ def _stream_folders(spark: SparkSession, job: str, folder: str) -> tuple[str, st
 
 
 def _folder_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's response table as a stream, be it one file or a folder of files.
+
+    The files of one table are in no order of time, so they arrive in one batch: in
+    several, the first would close hours that the others still add to.
+    """
+    table = tables.table_path(folder, "catalog_responses")
+    if storage.is_folder(spark, table):
+        return response_stream(spark, table, pattern="*", files_per_batch=None)
     return response_stream(spark, folder, pattern="catalog_responses.parquet")
 
 
