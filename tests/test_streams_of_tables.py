@@ -9,6 +9,7 @@ from tests.builders import responses_df
 
 STREAMS = {
     "current_documents_stream": 2,
+    "dead_letter_stream": 1,
 }
 
 
