@@ -10,6 +10,8 @@ from tests.builders import responses_df
 STREAMS = {
     "current_documents_stream": 2,
     "dead_letter_stream": 1,
+    "outcome_counts_stream": 2,
+    "hourly_outcomes_watermarked": 3,
 }
 
 
