@@ -12,6 +12,7 @@ STREAMS = {
     "dead_letter_stream": 1,
     "outcome_counts_stream": 2,
     "hourly_outcomes_watermarked": 3,
+    "response_stream_landing": 4,
 }
 
 
