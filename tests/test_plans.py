@@ -65,6 +65,7 @@ JOINING = [
     "stage_counts",
     "top_albums_per_playlist",
     "playlist_album_coverage",
+    "track_ids",
 ]
 
 
