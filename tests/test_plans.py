@@ -66,6 +66,7 @@ JOINING = [
     "top_albums_per_playlist",
     "playlist_album_coverage",
     "track_ids",
+    "track_details",
 ]
 
 
