@@ -67,6 +67,7 @@ JOINING = [
     "playlist_album_coverage",
     "track_ids",
     "track_details",
+    "album_membership_conflicts",
 ]
 
 
