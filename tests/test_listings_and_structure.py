@@ -92,3 +92,13 @@ def test_report_names_every_path_and_type(spark):
     assert got["list[].k", "number"] == 1 and got["nulls[]", "null"] == 1 and got["none", "array"] == 2
     assert got["a.b", "string"] == got["a.b", "number"] == got['q"`', "boolean"] == 1
     assert got["id", "number"] == 3 and "none[]" not in {path for path, _ in got}
+
+
+def test_places_are_listed_once_per_document_in_one_pass(spark):
+    # Made-up bodies: repeated elements, a number beyond 64 bits, odd names, text behind the value, and no JSON at all.
+    bodies = ['{"a":[{"b.c":1},{"b.c":2},{"b.c":2.0}],"n":12345678901234567890}', ' {"é`":{},"m":-9223372036854775808,"x":null} tail', '{"a":', None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    found = structure.places(df, "id")
+    assert sorted((r.id, "".join(r.steps), r.type) for r in found.collect()) == sorted([
+        (0, ".a", "array"), (0, ".a[]", "object"), (0, ".a[].b.c", "bigint"), (0, ".a[].b.c", "double"), (0, ".n", "double"),
+        (1, ".é`", "object"), (1, ".m", "bigint"), (1, ".x", "null")])
