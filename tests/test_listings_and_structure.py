@@ -102,3 +102,9 @@ def test_places_are_listed_once_per_document_in_one_pass(spark):
     assert sorted((r.id, "".join(r.steps), r.type) for r in found.collect()) == sorted([
         (0, ".a", "array"), (0, ".a[]", "object"), (0, ".a[].b.c", "bigint"), (0, ".a[].b.c", "double"), (0, ".n", "double"),
         (1, ".é`", "object"), (1, ".m", "bigint"), (1, ".x", "null")])
+
+
+def test_repeated_elements_count_once_in_the_merged_schema(spark):
+    docs = spark.createDataFrame([("a", '{"t":[{"n":1},{"n":2}]}'), ("b", '{"t":[{"n":12345678901234567890}]}')], "resource_id string, body string")
+    assert structure.places(docs, "resource_id").count() == 6
+    assert structure.merged_schema(docs).rows() == [("t", "array", 2), ("t[]", "struct", 2), ("t[].n", "double", 2)]
