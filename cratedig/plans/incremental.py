@@ -44,7 +44,7 @@ class IncrementalTrackDetails:
         since = self.progress()["landed_through"]
         if since is not None and cutoff <= since:
             return self.table()
-        fresh = (responses.current_documents(responses.with_outcome(landed_between(raw, since, cutoff)))
+        fresh = (responses.current_documents(responses.with_outcome(landed_between(raw, since, cutoff)), with_versions=False)
                  .select(*CURRENT_COLUMNS))
         old = self.current.read()
         merged = fresh if old is None else old.select(*CURRENT_COLUMNS).unionByName(fresh)

@@ -75,3 +75,10 @@ JOINING = [
 def test_tables_read_from_documents_are_not_broadcast(spark, data_root, name):
     plan = _plan(getattr(reports, name)(spark, os.path.join(data_root, "sf0.01")), "simple")
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_details_of_a_table_of_current_documents_broadcast_nothing(spark, data_root, scratch):
+    current = Catalog.from_folder(spark, os.path.join(data_root, "sf0.001")).documents
+    current.write.parquet(os.path.join(scratch, "current"))
+    plan = _plan(Catalog.from_current(spark.read.parquet(os.path.join(scratch, "current"))).details, "simple")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
