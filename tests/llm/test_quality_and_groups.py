@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 from texts import ODD, frame, prose
 
-from cratedig.llm import html_text, licenses, quality, simhash
+from cratedig.llm import html_text, licenses, quality, queries, simhash
 
 
 def expected_statistics(text):
@@ -31,6 +31,13 @@ def test_statistics_match_brute_force(spark):
         assert not (row.kept and row.base_failed)
 
 
+def test_texts_without_words_have_no_perplexity(spark, scratch):
+    frame(spark, [None, "", prose(1, 80)]).write.parquet(os.path.join(scratch, "documents.parquet"))
+    rows = {r.doc_id: r for r in queries.quality_verdicts(spark, scratch).collect()}
+    assert [rows[i].byte_perplexity is None for i in (1, 2, 3)] == [True, True, False]
+    assert [rows[i].kept for i in (1, 2, 3)] == [False, False, True]
+
+
 def test_probabilities_of_each_context_sum_to_one(spark):
     texts = [prose(i, 200) for i in range(20)]
     rows = quality.kneser_ney(quality.ngram_counts(frame(spark, texts))).toPandas()
