@@ -10,6 +10,7 @@ from test_listings_and_structure import album_page, pages_df
 
 from cratedig.operators import artists, listings, responses
 from cratedig.operators.responses import current_documents, with_outcome
+from cratedig.sources import storage
 from cratedig.sources.storage import MergedTable, TableSet
 
 
@@ -71,3 +72,8 @@ def test_a_resource_is_withdrawn_until_it_answers_again(spark):
         for name, answers in statuses.items() for i, status in enumerate(answers)]))
     got = responses.withdrawn_resources(rows.unionByName(rows)).collect()
     assert [(r.resource_id, r.last_ok_at.minute, r.withdrawn_at.minute) for r in got] == [("gone", 0, 2)]
+
+
+def test_a_table_can_be_packed_with_another_codec(spark):
+    rows = storage.materialized(spark, spark.range(5), "zstd")
+    assert rows.count() == 5 and all(".zstd." in name for name in rows.inputFiles())
